@@ -118,16 +118,20 @@ def store_row_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def cleanse_store_sales(raw: DataFrame, store_directory: DataFrame) -> DataFrame:
+def cleanse_store_sales(raw: DataFrame, store_directory: DataFrame,
+                        per_load: bool = False) -> DataFrame:
     """Silver in-store sales: typed, imputed, valid, known store, one row per transaction.
 
     Row rules run first (they push into the scan's projection), then a semi
     join against the distinct store ids, then one survivor per transaction id.
+    With ``per_load`` the survivor is chosen within each load and ``load_date``
+    is kept: the form an incremental upsert applies.
     """
     kept = type_store_lines(raw).where(_none_of(store_row_rules()))
     kept = drop_orphans(kept, "store_id", store_directory, "store_id")
-    return first_by_order(kept, ["transaction_id"], STORE_SALES_ORDER,
-                          STORE_SALES_COLUMNS + ("load_date",)).select(*STORE_SALES_COLUMNS)
+    keys = ["load_date", "transaction_id"] if per_load else ["transaction_id"]
+    out = first_by_order(kept, keys, STORE_SALES_ORDER, STORE_SALES_COLUMNS + ("load_date",))
+    return out if per_load else out.select(*STORE_SALES_COLUMNS)
 
 
 def store_sales_with_load(raw: DataFrame, store_directory: DataFrame) -> DataFrame:
@@ -192,16 +196,17 @@ def online_row_rules() -> list[tuple[str, Column]]:
 
 
 def cleanse_online_sales(web_orders: DataFrame, api_records: DataFrame | None,
-                         product_master: DataFrame) -> DataFrame:
+                         product_master: DataFrame, per_load: bool = False) -> DataFrame:
     """Silver online sales from web orders and order-API records, one row per order.
 
     A bad order time is kept as a NULL time and date; returned orders stay.
-    Region and channel text pass unchanged.
+    Region and channel text pass unchanged.  ``per_load`` as for store sales.
     """
     kept = type_online_orders(web_orders, api_records).where(_none_of(online_row_rules()))
     kept = drop_orphans(kept, "product_id", product_master, "product_id")
-    return first_by_order(kept, ["order_id"], ONLINE_SALES_ORDER,
-                          ONLINE_SALES_COLUMNS + ("load_date",)).select(*ONLINE_SALES_COLUMNS)
+    keys = ["load_date", "order_id"] if per_load else ["order_id"]
+    out = first_by_order(kept, keys, ONLINE_SALES_ORDER, ONLINE_SALES_COLUMNS + ("load_date",))
+    return out if per_load else out.select(*ONLINE_SALES_COLUMNS)
 
 
 # --------------------------------------------------------------------------- master tables
@@ -244,30 +249,33 @@ def store_rows_with_region(store_sales: DataFrame, store_master: DataFrame) -> D
     return store_sales.join(regions, "store_id", "left")
 
 
-def conform_store(store_sales: DataFrame, store_master: DataFrame) -> DataFrame:
+def conform_store(store_sales: DataFrame, store_master: DataFrame,
+                  extra: Sequence[str] = ()) -> DataFrame:
     return store_rows_with_region(store_sales, store_master).select(
         F.col("transaction_id").alias("sale_id"), "store_id", "product_id", "quantity",
         "unit_price", "total_amount", "sale_date", F.lit(IN_STORE).alias("channel"),
-        "customer_id", "region")
+        "customer_id", "region", *extra)
 
 
-def conform_online(online_sales: DataFrame) -> DataFrame:
+def conform_online(online_sales: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return online_sales.select(
         F.col("order_id").alias("sale_id"), F.lit(None).cast(T.StringType()).alias("store_id"),
         "product_id", "quantity", "unit_price", F.col("order_total").alias("total_amount"),
         "sale_date", F.lit(ONLINE).alias("channel"), "customer_id",
-        F.col("shipping_region").alias("region"))
+        F.col("shipping_region").alias("region"), *extra)
 
 
 def build_sales_unified(store_sales: DataFrame, online_sales: DataFrame,
-                        store_master: DataFrame) -> DataFrame:
+                        store_master: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One fact row per sale of either channel, with its region; regionless rows dropped.
 
     Both channels are kept side by side (no dedupe across channels), so
     ``(sale_id, channel)`` is the key.  Web and app orders merge as 'Online'.
+    ``extra`` columns present on both inputs (such as ``load_date``) are kept.
     """
-    unified = conform_store(store_sales, store_master).unionByName(conform_online(online_sales))
-    return unified.where(~missing_region("region")).select(*FACT_COLUMNS)
+    unified = (conform_store(store_sales, store_master, extra)
+               .unionByName(conform_online(online_sales, extra)))
+    return unified.where(~missing_region("region")).select(*FACT_COLUMNS, *extra)
 
 
 def enrich_products(fact: DataFrame, catalog: DataFrame) -> DataFrame:
