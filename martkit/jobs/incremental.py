@@ -13,7 +13,7 @@ from martkit.sources.tables import RetailSources
 #: Loads before this date are taken as committed when the resume example starts.
 RESUME_FROM = dt.date(2025, 7, 1)
 #: Loads upserted per Spark job (the result does not depend on it).
-LOADS_PER_BATCH = 31
+LOADS_PER_BATCH = 128
 
 
 def merge_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
