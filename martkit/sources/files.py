@@ -8,6 +8,7 @@ they cover, so that rerunning a load never duplicates rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,10 +111,20 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str, fmt: str =
     return reader.load(f"{root.rstrip('/')}/{layer}/{name}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of ``path`` (scheme and authority included)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
 def _refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/").replace("file:", "")
+    target = urlparse(qualified(df.sparkSession, path))
+    prefix = target.path.rstrip("/") + "/"
     for f in df.inputFiles():
-        if f.replace("file:", "").startswith(target + "/"):
+        u = urlparse(f)
+        if u.scheme == target.scheme and u.path.startswith(prefix):
             raise ValueError(f"refusing to overwrite {path}: the same plan reads it")
 
 
