@@ -256,3 +256,41 @@ def daily_run_row(spark: SparkSession, result: DailyRunResult) -> DataFrame:
     values = dict(result.__dict__)
     values["load_date"] = dt.date.fromisoformat(values["load_date"])
     return one_row(spark, values, DAILY_RUN_SCHEMA)
+
+
+def run_full_refresh(spark: SparkSession, sources: RetailSources, root: str,
+                     history: DataFrame | None = None) -> DataFrame:
+    """Validate every load, log the results, rebuild silver, gold and the scorecard.
+
+    The whole-history form of the daily run (no gate stop): what a backfill
+    or a first deployment runs.  Returns the reconciliation row.
+    """
+    log_path = _path(root, "audit", "dq_check_log")
+    if history is not None and not _log_exists(spark, log_path):
+        append_log(history.select(*schemas.DQ_CHECK_LOG.fieldNames()), log_path)
+    results = quality.validate_sources(sources.store_pos_lines, sources.web_orders,
+                                       sources.store_directory, sources.product_master)
+    append_log(results.select(*schemas.DQ_CHECK_LOG.fieldNames()), log_path)
+    model = SalesModel(sources)
+    write_silver(model, root)
+    write_gold(spark, root)
+    log = spark.read.schema(schemas.DQ_CHECK_LOG).parquet(log_path)
+    overwrite_table(quality.dq_scorecard(log), _path(root, "gold", "dq_scorecard"))
+    fact = read_fact(spark, root)
+    m = _metrics({
+        "raw_store_rows": _count(sources.store_pos_lines),
+        "web_rows": _count(sources.web_orders),
+        "api_rows": _count(model.api_records),
+        "invalid_pages": _count(model.invalid_pages),
+        "clean_rows": _count(fact),
+        "regions": fact.agg(F.count_distinct("region").alias("value")),
+        "checks_run": _count(spark.read.schema(schemas.DQ_CHECK_LOG).parquet(log_path)
+                             .join(results.select("load_date").distinct(), "load_date", "left_semi")),
+    })
+    online = F.col("web_rows") + F.col("api_rows")
+    total = F.col("raw_store_rows") + online
+    return m.select(
+        F.lit(5).cast(T.IntegerType()).alias("sources"), "raw_store_rows",
+        online.alias("raw_online_rows"), total.alias("raw_total_rows"), "invalid_pages",
+        "clean_rows", (total - F.col("clean_rows")).alias("quarantined_rows"), "regions",
+        "checks_run")
