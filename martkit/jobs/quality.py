@@ -67,10 +67,13 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_check_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Seed a keyed log with the existing check log, append this run's results, read it back."""
+    """Store the existing check log as a keyed log, append this run's results, read it back.
+
+    Two writes on purpose: the log exists before the run, and the second
+    write must replace only the dates the run covers.
+    """
     path = run_folder(spark, "dq_check_log")
-    existing = read_check_log(spark, folder)
-    append_log(existing, path)
+    append_log(read_check_log(spark, folder), path)
     results = validate_sources(spark, folder).select(*schemas.DQ_CHECK_LOG.fieldNames())
     append_log(results, path)
     return spark.read.schema(schemas.DQ_CHECK_LOG).parquet(path)

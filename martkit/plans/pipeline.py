@@ -17,6 +17,8 @@ plan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,16 +57,31 @@ def one_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- silver
 
+def run_concurrently(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
+    """Run independent Spark writes as concurrent jobs; the cluster's free slots take them."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_silver(model: SalesModel, root: str) -> dict[str, str]:
-    """Write the five silver tables; the fact partitioned by ``sale_date``."""
-    paths = {
-        "store_sales": overwrite_table(model.store_sales, _path(root, "silver", "store_sales")),
-        "online_sales": overwrite_table(model.online_sales, _path(root, "silver", "online_sales")),
-        "product_catalog": overwrite_table(model.catalog, _path(root, "silver", "product_catalog")),
-        "store_master": overwrite_table(model.store_master, _path(root, "silver", "store_master")),
-        "sales_unified": write_partitioned(model.fact, _path(root, "silver", "sales_unified"),
-                                           ["sale_date"]),
-    }
+    """Write the five silver tables; the fact partitioned by ``sale_date``.
+
+    The four cleansed tables are written concurrently, then the fact is built
+    from them as stored, so the cleansing runs once and its lineage ends at
+    the silver files.
+    """
+    spark = model.sources.store_pos_lines.sparkSession
+    cleansed = {"store_sales": model.store_sales, "online_sales": model.online_sales,
+                "product_catalog": model.catalog, "store_master": model.store_master}
+    paths = run_concurrently({
+        name: (lambda df=df, name=name: overwrite_table(df, _path(root, "silver", name)))
+        for name, df in cleansed.items()})
+    fact = retail.build_sales_unified(read_silver(spark, root, "store_sales"),
+                                      read_silver(spark, root, "online_sales"),
+                                      read_silver(spark, root, "store_master"))
+    paths["sales_unified"] = write_partitioned(fact, _path(root, "silver", "sales_unified"),
+                                               ["sale_date"])
     return paths
 
 
@@ -105,8 +122,10 @@ def write_gold(spark: SparkSession, root: str) -> dict[str, str]:
         "regional_insights": marts.regional_insights,
         "regional_channel_mix": marts.regional_channel_mix,
     }
-    return {name: overwrite_table(build(enriched), _path(root, "gold", name))
-            for name, build in builders.items()}
+    return run_concurrently({
+        name: (lambda build=build, name=name: overwrite_table(build(enriched),
+                                                              _path(root, "gold", name)))
+        for name, build in builders.items()})
 
 
 def gold_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -186,6 +205,23 @@ DAILY_RUN_SCHEMA = ("load_date date, gate string, failed_checks bigint, checks_r
                     "quarantined_rows bigint, regions bigint")
 
 
+def log_results(spark: SparkSession, log_path: str, results: DataFrame,
+                history: DataFrame | None = None) -> None:
+    """Add check results to the log, replacing the load dates they cover.
+
+    The first time, ``history`` (earlier runs) seeds the log in the same
+    write: its rows for dates the results cover are replaced, the rest
+    (NULL dates included) are kept as they are.
+    """
+    cols = schemas.DQ_CHECK_LOG.fieldNames()
+    rows = results.select(*cols)
+    if history is not None and not _log_exists(spark, log_path):
+        covered = rows.select("load_date").distinct()
+        rows = history.select(*cols).join(covered, "load_date", "left_anti").select(*cols) \
+            .unionByName(rows)
+    append_log(rows, log_path)
+
+
 class QualityGateFailed(RuntimeError):
     """Raised by ``run_daily_load(..., raise_on_failure=True)`` when a check FAILED."""
 
@@ -219,11 +255,9 @@ def run_daily_load(spark: SparkSession, sources: RetailSources, root: str, load_
 
     # validate and log under the load date
     log_path = _path(root, "audit", "dq_check_log")
-    if history is not None and not _log_exists(spark, log_path):
-        append_log(history.select(*schemas.DQ_CHECK_LOG.fieldNames()), log_path)
     results = quality.validate_sources(this_load.store_pos_lines, this_load.web_orders,
                                        sources.store_directory, sources.product_master)
-    append_log(results.select(*schemas.DQ_CHECK_LOG.fieldNames()), log_path)
+    log_results(spark, log_path, results, history)
     logged = (spark.read.schema(schemas.DQ_CHECK_LOG).parquet(log_path)
               .where(F.col("load_date") == d))
     gate = quality.quality_gate(logged).collect()
@@ -266,11 +300,9 @@ def run_full_refresh(spark: SparkSession, sources: RetailSources, root: str,
     or a first deployment runs.  Returns the reconciliation row.
     """
     log_path = _path(root, "audit", "dq_check_log")
-    if history is not None and not _log_exists(spark, log_path):
-        append_log(history.select(*schemas.DQ_CHECK_LOG.fieldNames()), log_path)
     results = quality.validate_sources(sources.store_pos_lines, sources.web_orders,
                                        sources.store_directory, sources.product_master)
-    append_log(results.select(*schemas.DQ_CHECK_LOG.fieldNames()), log_path)
+    log_results(spark, log_path, results, history)
     model = SalesModel(sources)
     write_silver(model, root)
     write_gold(spark, root)
