@@ -14,12 +14,14 @@ from martkit.sources.tables import RetailSources
 RESUME_FROM = dt.date(2025, 7, 1)
 #: Loads upserted per Spark job (the result does not depend on it).
 LOADS_PER_BATCH = 128
+#: Batches between two snapshots of the fact.
+COMPACT_EVERY = 2
 
 
 def merge_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
     sources = RetailSources.from_folder(spark, folder)
     state = apply_loads_in_turn(spark, sources, run_folder(spark, "incremental"),
-                                loads_per_batch=LOADS_PER_BATCH)
+                                loads_per_batch=LOADS_PER_BATCH, compact_every=COMPACT_EVERY)
     return state.fact()
 
 
@@ -29,15 +31,17 @@ def resume_pending_loads(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "incremental")
     committed = [d for d in all_loads(sources) if d < RESUME_FROM]
     apply_loads_in_turn(spark, sources, root, committed, loads_per_batch=LOADS_PER_BATCH)
+    IncrementalFact(spark, root).compact()
     # a first run that stops after one batch, then a second run that finishes
     IncrementalFact(spark, root).apply_pending(sources, LOADS_PER_BATCH, max_batches=1)
     state = IncrementalFact(spark, root)
-    state.apply_pending(sources, LOADS_PER_BATCH)
+    state.apply_pending(sources, LOADS_PER_BATCH, compact_every=COMPACT_EVERY)
     return state.fact()
 
 
 def incremental_daily_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     sources = RetailSources.from_folder(spark, folder)
     state = apply_loads_in_turn(spark, sources, run_folder(spark, "incremental"),
-                                loads_per_batch=LOADS_PER_BATCH, refresh_mart=True)
+                                loads_per_batch=LOADS_PER_BATCH, refresh_mart=True,
+                                compact_every=COMPACT_EVERY)
     return state.mart()

@@ -5,9 +5,11 @@ Layout below a state folder:
 * ``increments/load_date=<d>`` -- the cleansed, conformed rows of load ``d``
   (one per key within the load), written with dynamic partition overwrite,
   so writing a load twice leaves one copy;
-* ``commits/load_date=<d>``    -- the commit record of load ``d``, written
-  only after its increment;
-* ``mart/sale_date=<d>``       -- the daily mart maintained from the fact.
+* ``commits/``                 -- commit records, one small file per batch of
+  loads, appended only after the batch's increments are written;
+* ``mart/sale_date=<d>``       -- the daily mart maintained from the fact;
+* ``base/through=<d>`` and ``base_mark`` -- an optional snapshot of the fact
+  after load ``d`` (see ``compact``), so reads merge only later increments.
 
 The fact is read by merging: for every key, the row of the latest committed
 load that holds it.  This equals applying the loads one by one as upserts
@@ -73,6 +75,7 @@ class IncrementalFact:
         self.increments_path = f"{self.root}/increments"
         self.commits_path = f"{self.root}/commits"
         self.mart_path = f"{self.root}/mart"
+        self.base_mark_path = f"{self.root}/base_mark"
 
     # ---------------------------------------------------------------- state
     def _exists(self, path: str) -> bool:
@@ -87,7 +90,7 @@ class IncrementalFact:
 
     def committed_loads(self) -> list[dt.date]:
         """Load dates already committed (one small row per load)."""
-        return sorted(r["load_date"] for r in self.commits().select("load_date").collect())
+        return sorted(r["load_date"] for r in self.commits().select("load_date").distinct().collect())
 
     def _increments(self) -> DataFrame:
         schema = T.StructType([*_fact_schema().fields, T.StructField("load_date", T.DateType())])
@@ -95,17 +98,63 @@ class IncrementalFact:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.increments_path)
 
+    def _committed_increments(self, after: dt.date | None = None) -> DataFrame:
+        committed = self.commits().select("load_date").distinct()
+        rows = self._increments()
+        if after is not None:
+            rows = rows.where(F.col("load_date") > F.lit(after))
+        # one row per committed day: bounded by the calendar, safe to broadcast
+        return rows.join(F.broadcast(committed), "load_date", "left_semi")
+
+    def base_mark(self) -> tuple[dt.date, str] | None:
+        """(last load folded into the base snapshot, its folder), if a snapshot exists."""
+        if not self._exists(self.base_mark_path):
+            return None
+        row = self.spark.read.parquet(self.base_mark_path).first()
+        return row["load_date"], row["path"]
+
     def fact(self) -> DataFrame:
-        """The fact after every committed load: the latest committed row of each key."""
-        committed = self.commits().select("load_date")
-        rows = self._increments().join(F.broadcast(committed), "load_date", "left_semi")
-        return latest_per_key(rows)
+        """The fact after every committed load: the latest committed row of each key.
+
+        Without a snapshot this merges all committed increments.  With one,
+        only loads after the snapshot are merged, and the snapshot's rows for
+        keys those loads carry are replaced (an anti join on the newer keys).
+        """
+        mark = self.base_mark()
+        if mark is None:
+            return latest_per_key(self._committed_increments())
+        newer = latest_per_key(self._committed_increments(after=mark[0]))
+        base = self.spark.read.parquet(mark[1]).select(*INCREMENT_COLUMNS)
+        kept = base.join(newer.select(*KEY), list(KEY), "left_anti").select(*INCREMENT_COLUMNS)
+        return kept.unionByName(newer)
+
+    def compact(self) -> dt.date | None:
+        """Fold every committed load into a new base snapshot; returns its last load.
+
+        The snapshot goes to a new folder named after its last load, and the
+        mark that points readers at it is written last, so a stop in between
+        leaves the previous snapshot in use.  Earlier snapshot folders are left
+        for the operator's retention policy.
+        """
+        committed = self.committed_loads()
+        if not committed:
+            return None
+        last = committed[-1]
+        mark = self.base_mark()
+        if mark is not None and mark[0] >= last:
+            return mark[0]
+        folder = f"{self.root}/base/through={last.isoformat()}"
+        self.fact().write.mode("overwrite").parquet(folder)
+        marker = self.spark.createDataFrame([(last, folder)], "load_date date, path string")
+        marker.coalesce(1).write.mode("overwrite").parquet(self.base_mark_path)
+        return last
 
     # ---------------------------------------------------------------- applying loads
     def _commit(self, loads: Sequence[dt.date]) -> None:
+        """Append one small file recording the batch's loads (a repeat is harmless)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         marks = self.spark.createDataFrame([(d, now) for d in loads], COMMIT_SCHEMA)
-        replace_partitions(marks.coalesce(1), self.commits_path, ["load_date"])
+        marks.coalesce(1).write.mode("append").parquet(self.commits_path)
 
     def apply(self, sources: RetailSources, loads: Sequence[dt.date],
               refresh_mart: bool = False) -> None:
@@ -121,21 +170,25 @@ class IncrementalFact:
         self._commit(loads)
 
     def apply_pending(self, sources: RetailSources, loads_per_batch: int = 31,
-                      max_batches: int | None = None, refresh_mart: bool = False) -> list[dt.date]:
+                      max_batches: int | None = None, refresh_mart: bool = False,
+                      compact_every: int | None = None) -> list[dt.date]:
         """Apply, in ascending order, every load of ``sources`` not yet committed.
 
         ``max_batches`` bounds the work of one invocation (the rest stays
-        pending for the next).  Returns the loads applied.
+        pending for the next); ``compact_every`` folds the committed loads into
+        a snapshot after that many batches.  Returns the loads applied.
         """
         done = set(self.committed_loads())
         pending = [d for d in all_loads(sources) if d not in done]
         applied: list[dt.date] = []
-        for i in range(0, len(pending), loads_per_batch):
-            if max_batches is not None and i // loads_per_batch >= max_batches:
+        for n, i in enumerate(range(0, len(pending), loads_per_batch), start=1):
+            if max_batches is not None and n > max_batches:
                 break
             batch = pending[i:i + loads_per_batch]
             self.apply(sources, batch, refresh_mart=refresh_mart)
             applied.extend(batch)
+            if compact_every and n % compact_every == 0:
+                self.compact()
         return applied
 
     # ---------------------------------------------------------------- the daily mart
@@ -151,7 +204,7 @@ class IncrementalFact:
         replaced = before.join(keys.select(*KEY), list(KEY), "left_semi").select("sale_date")
         touched = keys.select("sale_date").unionByName(replaced).distinct()
         committed = self.commits().select("load_date").unionByName(
-            self.spark.createDataFrame([(d,) for d in loads], "load_date date"))
+            self.spark.createDataFrame([(d,) for d in loads], "load_date date")).distinct()
         after = latest_per_key(self._increments().join(F.broadcast(committed), "load_date",
                                                        "left_semi"))
         scope = after.join(F.broadcast(touched), after["sale_date"].eqNullSafe(touched["sale_date"]),
@@ -200,10 +253,13 @@ def _mart_schema() -> T.StructType:
 
 def apply_loads_in_turn(spark: SparkSession, sources: RetailSources, root: str,
                         loads: Iterable[dt.date] | None = None, loads_per_batch: int = 31,
-                        refresh_mart: bool = False) -> IncrementalFact:
+                        refresh_mart: bool = False,
+                        compact_every: int | None = None) -> IncrementalFact:
     """Apply ``loads`` (default: all) in ascending batches and return the state."""
     state = IncrementalFact(spark, root)
     todo = sorted(loads) if loads is not None else all_loads(sources)
-    for i in range(0, len(todo), loads_per_batch):
+    for n, i in enumerate(range(0, len(todo), loads_per_batch), start=1):
         state.apply(sources, todo[i:i + loads_per_batch], refresh_mart=refresh_mart)
+        if compact_every and n % compact_every == 0:
+            state.compact()
     return state

@@ -109,3 +109,16 @@ def test_overwrite_refuses_its_own_input(spark):
         raise AssertionError("expected a refusal")
     except ValueError:
         pass
+
+
+def test_compaction_keeps_the_fact(spark):
+    s = RetailSources.from_folder(spark, os.path.join(data_root(), "sf0.001"))
+    loads = all_loads(s)
+    full = apply_loads_in_turn(spark, s, _fresh(), loads_per_batch=400).fact()
+    state = IncrementalFact(spark, _fresh())
+    state.apply(s, loads[:200])
+    assert state.compact() == loads[199]
+    state.apply(s, loads[200:])
+    assert _same(full, state.fact())
+    state.compact()
+    assert _same(full, state.fact())
