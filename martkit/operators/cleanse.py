@@ -141,3 +141,18 @@ def flag_orphans(df: DataFrame, column: str, parent: DataFrame, parent_column: s
 
 def not_blank(c: str | Column) -> Column:
     return ~is_blank(c)
+
+
+def quarantine(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into (clean, rejected) by named rules; a rule is true when the row breaks it.
+
+    Rejected rows keep their columns and gain ``reasons``, the names of every
+    rule they break in rule order.  A rule that evaluates to NULL counts as not
+    broken, so no row is lost between the two outputs by three-valued logic.
+    """
+    reasons = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
+                                        for name, cond in rules]))
+    marked = df.withColumn("reasons", reasons)
+    clean = marked.where(F.size("reasons") == 0).drop("reasons")
+    rejected = marked.where(F.size("reasons") > 0)
+    return clean, rejected

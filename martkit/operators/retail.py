@@ -243,10 +243,18 @@ def missing_region(c: str | Column = "region") -> Column:
     return missing_value(c)
 
 
-def store_rows_with_region(store_sales: DataFrame, store_master: DataFrame) -> DataFrame:
-    """Attach each line's region from the store master (NULL for an unknown store)."""
+def attach_region(sales: DataFrame, store_master: DataFrame) -> DataFrame:
+    """Attach each line's region from the store master (NULL for an unknown store).
+
+    The store master holds one row per store, so the join never multiplies
+    lines; it is small and bounded by the store count, and Spark broadcasts it
+    when its size allows.
+    """
     regions = store_master.select("store_id", "region")
-    return store_sales.join(regions, "store_id", "left")
+    return sales.join(regions, "store_id", "left")
+
+
+store_rows_with_region = attach_region
 
 
 def conform_store(store_sales: DataFrame, store_master: DataFrame,
@@ -257,24 +265,28 @@ def conform_store(store_sales: DataFrame, store_master: DataFrame,
         "customer_id", "region", *extra)
 
 
-def conform_online(online_sales: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def conform_online(online_sales: DataFrame, extra: Sequence[str] = (),
+                   keep_subchannel: bool = False) -> DataFrame:
+    channel = F.col("channel") if keep_subchannel else F.lit(ONLINE)
     return online_sales.select(
         F.col("order_id").alias("sale_id"), F.lit(None).cast(T.StringType()).alias("store_id"),
         "product_id", "quantity", "unit_price", F.col("order_total").alias("total_amount"),
-        "sale_date", F.lit(ONLINE).alias("channel"), "customer_id",
+        "sale_date", channel.alias("channel"), "customer_id",
         F.col("shipping_region").alias("region"), *extra)
 
 
 def build_sales_unified(store_sales: DataFrame, online_sales: DataFrame,
-                        store_master: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+                        store_master: DataFrame, extra: Sequence[str] = (),
+                        keep_subchannel: bool = False) -> DataFrame:
     """One fact row per sale of either channel, with its region; regionless rows dropped.
 
     Both channels are kept side by side (no dedupe across channels), so
-    ``(sale_id, channel)`` is the key.  Web and app orders merge as 'Online'.
-    ``extra`` columns present on both inputs (such as ``load_date``) are kept.
+    ``(sale_id, channel)`` is the key.  Web and app orders merge as 'Online'
+    unless ``keep_subchannel`` keeps their own channel text.  ``extra``
+    columns present on both inputs (such as ``load_date``) are kept.
     """
     unified = (conform_store(store_sales, store_master, extra)
-               .unionByName(conform_online(online_sales, extra)))
+               .unionByName(conform_online(online_sales, extra, keep_subchannel)))
     return unified.where(~missing_region("region")).select(*FACT_COLUMNS, *extra)
 
 

@@ -62,3 +62,23 @@ def invalid_order_pages(pages: DataFrame) -> DataFrame:
             .select("page_id", "load_date",
                     F.when(F.col("_is_json"), F.lit("no_orders_array"))
                     .otherwise(F.lit("invalid_json")).alias("reason")))
+
+
+def read_json_records(documents: DataFrame, collection: str, mapping: dict[str, str],
+                      body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unnest the array ``collection`` of each JSON document into one row per element.
+
+    ``mapping`` maps an output column to a field name of the element; values
+    are read as text (numbers and booleans keep their JSON spelling) and an
+    absent field is NULL.  ``keep`` columns of the document are carried along
+    and ``position`` is the element's 0-based index.  Documents that do not
+    parse, or whose ``collection`` is not an array, yield no rows.
+    """
+    fields = dict.fromkeys(mapping.values())
+    element = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+    schema = T.StructType([T.StructField(collection, T.ArrayType(element), True)])
+    items = F.from_json(F.col(body), schema).getField(collection)
+    parsed = documents.select(*keep, items.alias("_items"))
+    rows = parsed.select(*keep, F.posexplode("_items").alias("position", "_item"))
+    return rows.select(*keep, F.col("position").cast(T.IntegerType()).alias("position"),
+                       *[F.col("_item").getField(src).alias(out) for out, src in mapping.items()])

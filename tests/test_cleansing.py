@@ -113,3 +113,22 @@ def test_results_do_not_depend_on_partitioning(spark):
                              s.store_directory.repartition(2))
     b = marts.sales_performance_daily(SalesModel(shuffled).enriched)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_generic_quarantine_keeps_every_row(spark):
+    from martkit.operators.cleanse import quarantine
+    df = spark.createDataFrame([(1, None), (-1, 2), (None, -3), (4, 5)], "a int, b int")
+    clean, rejected = quarantine(df, [("negative_a", F.col("a") < 0), ("negative_b", F.col("b") < 0)])
+    assert clean.count() + rejected.count() == 4
+    got = {(r["a"], r["b"]): r["reasons"] for r in rejected.collect()}
+    assert got == {(-1, 2): ["negative_a"], (None, -3): ["negative_b"]}
+
+
+def test_json_records_by_field_name(spark):
+    from martkit.sources.order_api import read_json_records
+    # made-up API documents for the test; the second is cut off
+    docs = spark.createDataFrame([(1, '{"items":[{"id":"a","n":3,"x":{"y":1}},{"id":"b"}]}'),
+                                  (2, '{"items":[{"id":"c"}')], "doc int, body string")
+    rows = read_json_records(docs, "items", {"item_id": "id", "count": "n"}, keep=("doc",)).collect()
+    assert [(r["doc"], r["position"], r["item_id"], r["count"]) for r in rows] == [
+        (1, 0, "a", "3"), (1, 1, "b", None)]
