@@ -151,11 +151,16 @@ def product_measures(products: DataFrame) -> DataFrame:
 
 
 def top_n_products_revenue(products: DataFrame, n: int = 10) -> DataFrame:
-    """Revenue of the ``n`` best-selling product names, every name tied at the cut included."""
+    """Revenue of the ``n`` best-selling product names, every name tied at the cut included.
+
+    A name's tie-sharing rank is at most ``n`` exactly when its revenue is at
+    least the ``n``-th largest name revenue, so the cut is found with a top-k
+    (no global window over all names) and applied as a filter.
+    """
     names = products.groupBy("product_name").agg(F.sum("revenue").alias("_rev"))
-    ranked = names.withColumn("_rank", _rank_desc("_rev"))
-    return ranked.agg(money_to_double(F.sum(F.when(F.col("_rank") <= n, F.col("_rev"))))
-                      .alias("top_n_products_revenue"))
+    cut = names.orderBy(F.col("_rev").desc()).limit(n).agg(F.min("_rev").alias("_cut"))
+    kept = names.join(F.broadcast(cut), F.col("_rev") >= F.col("_cut"), "left_semi")
+    return kept.agg(money_to_double(F.sum("_rev")).alias("top_n_products_revenue"))
 
 
 def category_revenue_share(products: DataFrame) -> DataFrame:

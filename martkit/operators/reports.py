@@ -59,11 +59,21 @@ def revenue_vs_margin(daily: DataFrame, date_from, date_to) -> DataFrame:
                     ratio(F.coalesce("_margin", F.lit(0)), "_rev").alias("gross_margin_pct"))
 
 
+def _top(df: DataFrame, n: int, order: list) -> DataFrame:
+    """The first ``n`` rows in ``order`` with their position 1..n.
+
+    ``orderBy().limit()`` plans as a per-partition top-k merged at the end, so
+    no task ever holds more than ``n`` rows per partition; the positions are
+    then numbered over those ``n`` rows only.
+    """
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
 def top_regions(daily: DataFrame, n: int = 6) -> DataFrame:
     """The ``n`` regions with most revenue (ties by region text), with their position."""
     g = daily.groupBy("region").agg(F.sum("gross_revenue").alias("_rev"))
-    w = Window.orderBy(F.col("_rev").desc(), F.col("region").asc())
-    return (g.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
+    return (_top(g, n, [F.col("_rev").desc(), F.col("region").asc()])
             .select("position", "region", money_to_double("_rev").alias("revenue")))
 
 
@@ -78,9 +88,7 @@ def product_kpis(products: DataFrame) -> DataFrame:
 
 def top_products(products: DataFrame, n: int = 10) -> DataFrame:
     """Exactly ``n`` products by revenue (ties by product id); same-named products stay apart."""
-    w = Window.orderBy(F.col("revenue").desc(), F.col("product_id").asc())
-    return (products.withColumn("position", F.row_number().over(w))
-            .where(F.col("position") <= n)
+    return (_top(products, n, [F.col("revenue").desc(), F.col("product_id").asc()])
             .select("position", "product_id", "product_name",
                     money_to_double("revenue").alias("revenue")))
 
