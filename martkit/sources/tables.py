@@ -28,16 +28,17 @@ _DECLARED = {
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one source table, projecting its declared columns in order."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Scan one source table with its declared schema (columns in declared order).
+
+    Declaring the schema skips Parquet schema inference, which would run a
+    job over the file footers before any query is planned; a declared column
+    absent from the files reads as NULL.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = _DECLARED.get(name)
     if schema is None:
-        return df
-    present = set(df.columns)
-    return df.select(*[
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ])
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -122,3 +122,20 @@ def test_compaction_keeps_the_fact(spark):
     assert _same(full, state.fact())
     state.compact()
     assert _same(full, state.fact())
+
+
+def test_inferred_csv_round_trip(spark):
+    from martkit.sources.files import CSV_WRITE_OPTIONS, read_csv_inferred
+    # inference would read bare ids such as 'T1' as a time of day, so ids carry a prefix
+    rows = [("TXN-1", "3", "2.50", "2025-01-01 10:00:00"), ("TXN-2", "4", "NaN", "2025-01-02 11:30:00"),
+            ("TXN-3", "", "1.25", None)]
+    df = spark.createDataFrame(rows, "id string, quantity string, amount string, ts string")
+    path = _fresh() + "/csv"
+    df.coalesce(1).write.options(**CSV_WRITE_OPTIONS).csv(path)
+    back = read_csv_inferred(spark, path)
+    types = dict(back.dtypes)
+    assert types["quantity"] == "int" and types["amount"] == "double" and types["ts"] == "timestamp"
+    got = {r["id"]: r for r in back.collect()}
+    assert got["TXN-1"]["quantity"] == 3 and got["TXN-3"]["quantity"] is None
+    assert got["TXN-3"]["ts"] is None
+    assert got["TXN-2"]["amount"] != got["TXN-2"]["amount"]  # NaN
