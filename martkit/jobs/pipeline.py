@@ -31,3 +31,9 @@ def run_daily_load(spark: SparkSession, folder: str) -> DataFrame:
                                      run_folder(spark, "lake"), EXAMPLE_DAILY_LOAD,
                                      history=read_check_log(spark, folder))
     return pipeline.daily_run_row(spark, result)
+
+
+def run_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and log every load, rebuild silver, gold and the scorecard; reconciliation row."""
+    return pipeline.run_full_refresh(spark, RetailSources.from_folder(spark, folder),
+                                     run_folder(spark, "lake"), history=read_check_log(spark, folder))

@@ -61,3 +61,6 @@ SELECT DATE '2025-09-30' AS load_date,
          AS quarantined_rows,
        CASE WHEN failed = 0 THEN (SELECT count(DISTINCT region) FROM fact) END AS regions
 FROM gate, raw"""
+
+#: The full refresh reconciles exactly like the reconciliation of a whole run.
+RUN_FULL_REFRESH_SQL = RECONCILE_LOAD_METRICS_SQL
