@@ -123,8 +123,12 @@ def conform_columns(df: DataFrame, mapping: Mapping[str, str | Column],
 
 
 def drop_orphans(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Keep rows whose ``column`` equals some ``parent_column`` exactly (a semi join)."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
+    """Keep rows whose ``column`` equals some ``parent_column`` exactly (a semi join).
+
+    A semi join never multiplies rows, so repeated parent keys need no
+    de-duplication (and no shuffle) first.
+    """
+    keys = parent.select(F.col(parent_column).alias("_parent_key"))
     return df.join(keys, df[column] == keys["_parent_key"], "left_semi")
 
 

@@ -375,6 +375,10 @@ def dq_report(scorecard: DataFrame) -> DataFrame:
 
 
 def find_orphans(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows whose ``column`` is NULL or matches no ``parent_column`` exactly, unchanged."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
+    """Rows whose ``column`` is NULL or matches no ``parent_column`` exactly, unchanged.
+
+    An anti join keeps each input row at most once, so repeated parent keys
+    need no de-duplication first.
+    """
+    keys = parent.select(F.col(parent_column).alias("_parent_key"))
     return df.join(keys, df[column] == keys["_parent_key"], "left_anti")
