@@ -19,6 +19,7 @@ COMPACT_EVERY = 2
 
 
 def merge_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every load in ascending order into the fact; the fact after the last load."""
     sources = RetailSources.from_folder(spark, folder)
     state = apply_loads_in_turn(spark, sources, run_folder(spark, "incremental"),
                                 loads_per_batch=LOADS_PER_BATCH, compact_every=COMPACT_EVERY)
@@ -40,6 +41,7 @@ def resume_pending_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_daily_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the daily mart current load by load, rewriting only the sale dates touched."""
     sources = RetailSources.from_folder(spark, folder)
     state = apply_loads_in_turn(spark, sources, run_folder(spark, "incremental"),
                                 loads_per_batch=LOADS_PER_BATCH, refresh_mart=True,

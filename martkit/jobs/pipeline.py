@@ -13,20 +13,24 @@ EXAMPLE_DAILY_LOAD = "2025-09-30"
 
 
 def build_silver_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five silver tables; report their row counts."""
     return pipeline.build_silver_tables(spark, RetailSources.from_folder(spark, folder),
                                         run_folder(spark, "lake"))
 
 
 def build_gold_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver and the six marts; report their sizes and revenue totals."""
     return pipeline.build_gold_marts(spark, RetailSources.from_folder(spark, folder),
                                      run_folder(spark, "lake"))
 
 
 def reconcile_load_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One reconciliation row over the whole input."""
     return pipeline.reconcile_load_metrics(RetailSources.from_folder(spark, folder))
 
 
 def run_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run for 2025-09-30; returns its reconciliation row."""
     result = pipeline.run_daily_load(spark, RetailSources.from_folder(spark, folder),
                                      run_folder(spark, "lake"), EXAMPLE_DAILY_LOAD,
                                      history=read_check_log(spark, folder))
@@ -36,4 +40,5 @@ def run_daily_load(spark: SparkSession, folder: str) -> DataFrame:
 def run_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and log every load, rebuild silver, gold and the scorecard; reconciliation row."""
     return pipeline.run_full_refresh(spark, RetailSources.from_folder(spark, folder),
-                                     run_folder(spark, "lake"), history=read_check_log(spark, folder))
+                                     run_folder(spark, "lake"),
+                                     history=read_check_log(spark, folder))

@@ -19,6 +19,7 @@ def _sources(spark: SparkSession, folder: str) -> RetailSources:
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Required-columns check of both sales sources (schema only)."""
     s = _sources(spark, folder)
     return (quality.check_required_columns(s.store_pos_lines, "store_pos_lines",
                                            quality.STORE_REQUIRED)
@@ -27,6 +28,7 @@ def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-conformance check of both sales sources (schema only)."""
     s = _sources(spark, folder)
     return (quality.check_column_types(s.store_pos_lines, "store_pos_lines",
                                        quality.STORE_EXPECTED_TYPES)
@@ -41,28 +43,34 @@ def _one(spark: SparkSession, folder: str, which: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Mandatory-fields check per load of both sales sources."""
     return _one(spark, folder, "not_null")
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and product reference checks per load."""
     return _one(spark, folder, "foreign_keys")
 
 
 def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative or NaN quantity and amount check per load."""
     return _one(spark, folder, "non_negative")
 
 
 def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus rows per key, per load of both sales sources."""
     return _one(spark, folder, "duplicates")
 
 
 def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard eleven checks per load of both sales sources."""
     s = _sources(spark, folder)
     return quality.validate_sources(s.store_pos_lines, s.web_orders, s.store_directory,
                                     s.product_master)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load: FAILED checks and the verdict."""
     return quality.quality_gate(validate_sources(spark, folder))
 
 
@@ -80,19 +88,23 @@ def append_check_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorecard per load and dataset from the check log."""
     return quality.dq_scorecard(read_check_log(spark, folder))
 
 
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality tiles per load from the scorecard."""
     return quality.dq_report(quality.dq_scorecard(read_check_log(spark, folder)))
 
 
 def find_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Point-of-sale lines whose store is unknown, unchanged."""
     s = _sources(spark, folder)
     return quality.find_orphans(s.store_pos_lines, "store_id", s.store_directory, "store_id")
 
 
 def read_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The point-of-sale lines of the 2025-06-15 load."""
     return read_one_load(spark, f"{folder.rstrip('/')}/store_pos_lines.parquet", EXAMPLE_LOAD,
                          schema=schemas.STORE_POS_LINES)
 
