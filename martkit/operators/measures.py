@@ -33,8 +33,15 @@ def _rank_desc(value: str) -> F.Column:
 
 # --------------------------------------------------------------------------- sales measures
 
-def headline_measures(daily: DataFrame, by: Sequence[str] = ("region", "channel")) -> DataFrame:
-    """Revenue, units, transactions, average order value and margin fraction per group."""
+def headline_measures(daily: DataFrame, by: Sequence[str] = ("region", "channel"),
+                      where: F.Column | None = None) -> DataFrame:
+    """Revenue, units, transactions, average order value and margin fraction per group.
+
+    ``where`` filters the mart rows first (a date range, a region set ...);
+    the ratios are then recomputed from the filtered sums.
+    """
+    if where is not None:
+        daily = daily.where(where)
     g = daily.groupBy(*by).agg(
         F.sum("gross_revenue").alias("_rev"),
         F.sum("units_sold").cast(T.LongType()).alias("total_units_sold"),
@@ -141,8 +148,14 @@ def _by_category(products: DataFrame) -> DataFrame:
         F.sum("unique_customers").cast(T.LongType()).alias("_customers"))
 
 
-def product_measures(products: DataFrame) -> DataFrame:
-    """Per category: revenue, units, summed unique customers and revenue per customer."""
+def product_measures(products: DataFrame, where: F.Column | None = None) -> DataFrame:
+    """Per category: revenue, units, summed unique customers and revenue per customer.
+
+    ``where`` filters the product rows first (the product mart has no date or
+    region, so only product attributes can be filtered).
+    """
+    if where is not None:
+        products = products.where(where)
     g = _by_category(products)
     return g.select("category", money_to_double("_rev").alias("product_revenue"),
                     F.col("_units").alias("product_units_sold"),

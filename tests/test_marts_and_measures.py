@@ -118,3 +118,18 @@ def test_category_hierarchy_levels(spark):
                  for r in reports.category_hierarchy(products).collect())
     assert ("", "", 2, 7.0) in got and ("A", "", 1, 3.0) in got and ("B", "", 0, 4.0) in got
     assert ("B", "", 1, 4.0) in got
+
+
+def test_headline_measures_filter_then_recompute(spark):
+    f = fact(spark, [{"amount": 10, "region": "A", "date": D(2025, 1, 1)},
+                     {"amount": 30, "region": "A", "date": D(2025, 2, 1)},
+                     {"amount": 5, "region": "B", "date": D(2025, 2, 1)}])
+    daily = marts.sales_performance_daily_exact(retail.enrich_products(f, catalog(spark)))
+    from pyspark.sql import functions as F
+    got = {r["region"]: (r["total_revenue"], r["total_transactions"], r["avg_order_value"])
+           for r in measures.headline_measures(daily, by=("region",),
+                                               where=F.col("sale_date") >= F.lit("2025-02-01")).collect()}
+    assert got == {"A": (30.0, 1, 30.0), "B": (5.0, 1, 5.0)}
+    everything = {r["region"]: r["avg_order_value"]
+                  for r in measures.headline_measures(daily, by=("region",)).collect()}
+    assert everything["A"] == 20.0
