@@ -13,8 +13,10 @@ a broadcast variable; its size is that of the file (a few MB), whatever the data
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -25,9 +27,13 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies of this kind split a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: A text falls at white space into these runs first, which no word crosses.  Runs repeat
+#: often, so most are looked up whole.  The class lists what the pattern above calls space.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NEVER = np.int64(2**62)
-#: Words whose encoding a worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 400_000
+#: Runs whose encoding a worker remembers; beyond it the memory starts anew.
+REMEMBERED_RUNS = 1_000_000
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -56,12 +62,8 @@ class Vocabulary:
         self.bytes = [bytes(byte_of[c] for c in name) for name in names]
         self.left = np.array([-1] * 256 + [number[a] for a, _ in merges], np.int64)
         self.right = np.array([-1] * 256 + [number[b] for _, b in merges], np.int64)
-        self.merged = {(int(a), int(b)): i + 256 for i, (a, b) in
-                       reversed(list(enumerate(zip(self.left[256:], self.right[256:]))))}
-        keys = np.array([a * len(names) + b for a, b in self.merged], np.int64)
-        order = np.argsort(keys)
-        self.pair_keys = keys[order]
-        self.pair_tokens = np.array(list(self.merged.values()), np.int64)[order]
+        self.pair_keys, first = np.unique(self.left[256:] * len(names) + self.right[256:], return_index=True)
+        self.pair_tokens = first + 256
         self.first_edge, self.last_edge = self._edge(self.left), self._edge(self.right)
         self.special = {t["content"]: np.array([t["id"]], np.int32).tobytes() for t in spec["added_tokens"]}
         self.special_split = (regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
@@ -101,9 +103,7 @@ class Vocabulary:
             ea, eb, ia, ib = a[live], b[live], i[live], j[live]
             x, y = self.last_edge[ea, ia], self.first_edge[eb, ib]
             grow_a, grow_b = self.last_edge[ea, ia + 1], self.first_edge[eb, ib + 1]
-            key = x * len(self.bytes) + y
-            at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-            merge = np.where(self.pair_keys[at] == key, self.pair_tokens[at], NEVER)
+            merge = self.merge_of(x, y)
             hit = (merge < grow_a) & (merge <= grow_b) & (merge < NEVER)
             found[live[hit]] = merge[hit]
             left_grows = grow_a <= grow_b
@@ -121,31 +121,50 @@ class Vocabulary:
             own[k] &= own[self.left[k]] and own[self.right[k]]
         return own
 
-    def merge_exactly(self, raw: bytes) -> list[int]:
-        """Plain BPE: again and again the best-ranked pair, leftmost first."""
-        parts = list(raw)
-        while len(parts) > 1:
-            ranks = [self.merged.get(p, NEVER) for p in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == NEVER:
-                break
-            out, k = [], 0
-            while k < len(parts):
-                if k + 1 < len(parts) and ranks[k] == best and (parts[k], parts[k + 1]) in self.merged:
-                    out.append(int(best))
-                    k += 2
-                else:
-                    out.append(parts[k])
-                    k += 1
-            parts = out
-        return parts
-
-    def learn(self, words: list[str]) -> None:
-        """Encode words not met before and remember their ids as int32 bytes."""
+    def merge_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The token that merging each pair yields, or NEVER."""
+        key = a * len(self.bytes) + b
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == key, self.pair_tokens[at], NEVER)
+
+    def merge_exactly(self, words: list[bytes]) -> list[np.ndarray]:
+        """Plain BPE for non-empty words, all at once: each round merges the best-ranked
+        pair of every word, leftmost first, until no word has a pair left to merge."""
+        done: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
+        tokens = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        merge = np.full(len(tokens), NEVER)
+        inside = np.flatnonzero(owner[1:] == owner[:-1])
+        merge[inside] = self.merge_of(tokens[inside], tokens[inside + 1])
+        while len(tokens):
+            starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+            lengths = np.diff(np.r_[starts, len(tokens)])
+            best = np.minimum.reduceat(merge, starts)
+            ended = best == NEVER
+            for k in np.flatnonzero(ended).tolist():
+                done[owner[starts[k]]] = tokens[starts[k] : starts[k] + lengths[k]]
+            hit = (merge == np.repeat(best, lengths)) & (merge < NEVER)
+            place = np.arange(len(tokens))
+            since = place - np.maximum.accumulate(np.where(hit, -1, place))
+            hit &= since % 2 == 1  # of overlapping pairs, as in "aaa", every other one
+            tokens = np.where(hit, merge, tokens)
+            stale = hit.copy()  # pairs that start or end in a new token
+            stale[:-1] |= hit[1:]
+            keep = ~np.repeat(ended, lengths)
+            keep[1:] &= ~hit[:-1]
+            tokens, owner, merge, stale = tokens[keep], owner[keep], merge[keep], stale[keep]
+            last = np.r_[owner[1:] != owner[:-1], True] if len(owner) else np.zeros(0, bool)
+            merge[stale & last] = NEVER
+            again = np.flatnonzero(stale & ~last)
+            merge[again] = self.merge_of(tokens[again], tokens[again + 1])
+        return done
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each distinct word, as int32 bytes."""
         raws = [w.encode() for w in words]
         proposals = [[t for _, t in self.longest.iter_long(raw.decode("latin-1"))] for raw in raws]
         lengths = np.fromiter(map(len, proposals), np.int64, len(proposals))
-        flat = np.fromiter((t for p in proposals for t in p), np.int64, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(proposals), np.int64, int(lengths.sum()))
         owner = np.repeat(np.arange(len(words)), lengths)
         good = np.ones(len(words), bool)
         good[owner[~self.stable[flat]]] = False
@@ -153,23 +172,25 @@ class Vocabulary:
         pairs, which = np.unique(flat[inside] * len(self.bytes) + flat[inside + 1], return_inverse=True)
         clash = self.first_merge_across(pairs // len(self.bytes), pairs % len(self.bytes)) < NEVER
         good[owner[inside[clash[which]]]] = False
-        for k in np.flatnonzero(~good):
-            proposals[k] = self.merge_exactly(raws[k])
-        for word, proposal in zip(words, proposals):
-            self.known[word] = self.public[proposal].tobytes()
+        ends, ids = np.cumsum(lengths) * 4, self.public[flat].tobytes()
+        out = {word: ids[end - 4 * n : end] for word, end, n in zip(words, ends.tolist(), lengths.tolist())}
+        failed = np.flatnonzero(~good).tolist()
+        return out | {words[k]: self.public[tokens].tobytes()
+                      for k, tokens in zip(failed, self.merge_exactly([raws[k] for k in failed]))}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """For each text its ids as int32 bytes; a missing text has none."""
         cut = []
         for text in texts:
             pieces = self.special_split.split(text or "") if self.special_split else [text or ""]
-            cut.append([w for p in pieces for w in ([p] if p in self.special else WORDS.findall(p))])
-        if len(self.known) > REMEMBERED_WORDS:
+            cut.append([r for p in pieces for r in ([p] if p in self.special else RUNS.findall(p))])
+        if len(self.known) > REMEMBERED_RUNS:
             self.known = dict(self.special)
-        fresh = set().union(*cut) - self.known.keys()
+        fresh = {run: WORDS.findall(run) for run in set().union(*cut) if run not in self.known}
         if fresh:
-            self.learn(sorted(fresh))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+            ids = self.encode_words(list(set(chain.from_iterable(fresh.values()))))
+            self.known |= {run: b"".join(map(ids.__getitem__, words)) for run, words in fresh.items()}
+        return [b"".join(map(self.known.__getitem__, runs)) for runs in cut]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
