@@ -32,8 +32,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NEVER = np.int64(2**62)
-#: Runs whose encoding a worker remembers; beyond it the memory starts anew.
-REMEMBERED_RUNS = 1_000_000
+#: A worker remembers the encoding of this many runs, and of those used among as many before.
+REMEMBERED_RUNS = 300_000
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -74,8 +74,7 @@ class Vocabulary:
             self.longest.add_word(raw.decode("latin-1"), i)
         self.longest.make_automaton()
         self.known: dict[str, bytes] = dict(self.special)
-        self.text_of = {int(p): raw for p, raw in zip(self.public, self.bytes)}
-        self.text_of |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        self.older: dict[str, bytes] = {}
 
     def _edge(self, child: np.ndarray) -> np.ndarray:
         """For each token the pieces that ever form its outer edge, oldest first, then NEVER."""
@@ -185,27 +184,39 @@ class Vocabulary:
             pieces = self.special_split.split(text or "") if self.special_split else [text or ""]
             cut.append([r for p in pieces for r in ([p] if p in self.special else RUNS.findall(p))])
         if len(self.known) > REMEMBERED_RUNS:
-            self.known = dict(self.special)
-        fresh = {run: WORDS.findall(run) for run in set().union(*cut) if run not in self.known}
+            self.older, self.known = self.known, dict(self.special)
+        unseen = [run for run in set().union(*cut) if run not in self.known]
+        self.known |= {run: self.older[run] for run in unseen if run in self.older}
+        fresh = {run: WORDS.findall(run) for run in unseen if run not in self.older}
         if fresh:
             ids = self.encode_words(list(set(chain.from_iterable(fresh.values()))))
             self.known |= {run: b"".join(map(ids.__getitem__, words)) for run, words in fresh.items()}
         return [b"".join(map(self.known.__getitem__, runs)) for runs in cut]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+def token_texts(definition: str) -> dict[int, bytes]:
+    """The bytes that each id stands for."""
+    spec, byte_of = json.loads(definition), _byte_of_char()
+    return ({i: bytes(byte_of[c] for c in name) for name, i in spec["model"]["vocab"].items()}
+            | {t["id"]: t["content"].encode() for t in spec["added_tokens"]})
 
 
 @cache
-def _vocabulary(definition) -> Vocabulary:
+def _encoder(definition) -> Vocabulary:
     """One vocabulary for each Python worker and broadcast variable."""
     return Vocabulary(definition.value)
 
 
-def _slices(column: pa.Array, rows: int = 256) -> Iterator[pa.Array]:
-    """A batch in short runs of rows, so that little of it is held as Python objects."""
-    for start in range(0, len(column), rows):
-        yield column.slice(start, rows)
+@cache
+def _decoder(definition) -> dict[int, bytes]:
+    return token_texts(definition.value)
+
+
+def _slices(batches: Iterator[pa.Array], rows: int = 1024) -> Iterator[pa.Array]:
+    """The batches in short runs of rows, so that few rows are held as Python objects."""
+    for column in batches:
+        for start in range(0, len(column), rows):
+            yield column.slice(start, rows)
 
 
 class BytePairCodec:
@@ -217,16 +228,17 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in batches:
-                done = [x for part in _slices(column) for x in _vocabulary(definition).encode(part.to_pylist())]
+            for column in _slices(batches):
+                done = _encoder(definition).encode(column.to_pylist())
                 ends = np.cumsum([0, *(len(x) // 4 for x in done)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(done), np.int32)))
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in batches:
-                yield pa.array([None if ids is None else _vocabulary(definition).decode(ids.values.to_numpy(zero_copy_only=False))
-                                for ids in (x if x.is_valid else None for x in column)], pa.string())
+            for column in _slices(batches):
+                text_of = _decoder(definition).__getitem__
+                yield pa.array([None if ids is None else b"".join(map(text_of, ids)).decode("utf-8", "replace")
+                                for ids in column.to_pylist()], pa.string())
 
         self._encode, self._decode = encode, decode
 
