@@ -33,7 +33,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NEVER = np.int64(2**62)
 #: A worker remembers the encoding of this many runs, and of those used among as many before.
-REMEMBERED_RUNS = 300_000
+REMEMBERED_RUNS = 200_000
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -66,8 +66,7 @@ class Vocabulary:
         self.pair_tokens = first + 256
         self.first_edge, self.last_edge = self._edge(self.left), self._edge(self.right)
         self.special = {t["content"]: np.array([t["id"]], np.int32).tobytes() for t in spec["added_tokens"]}
-        self.special_split = (regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-                              if self.special else None)
+        self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.stable = self._stable()
         self.longest = ahocorasick.Automaton()
         for i, raw in reversed(list(enumerate(self.bytes))):
@@ -177,12 +176,15 @@ class Vocabulary:
         return out | {words[k]: self.public[tokens].tobytes()
                       for k, tokens in zip(failed, self.merge_exactly([raws[k] for k in failed]))}
 
+    def _runs(self, text: str) -> list[str]:
+        if not any(token in text for token in self.special):
+            return RUNS.findall(text)
+        return [run for piece in self.special_split.split(text)
+                for run in ([piece] if piece in self.special else RUNS.findall(piece))]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """For each text its ids as int32 bytes; a missing text has none."""
-        cut = []
-        for text in texts:
-            pieces = self.special_split.split(text or "") if self.special_split else [text or ""]
-            cut.append([r for p in pieces for r in ([p] if p in self.special else RUNS.findall(p))])
+        cut = [self._runs(text or "") for text in texts]
         if len(self.known) > REMEMBERED_RUNS:
             self.older, self.known = self.known, dict(self.special)
         unseen = [run for run in set().union(*cut) if run not in self.known]
@@ -212,7 +214,7 @@ def _decoder(definition) -> dict[int, bytes]:
     return token_texts(definition.value)
 
 
-def _slices(batches: Iterator[pa.Array], rows: int = 1024) -> Iterator[pa.Array]:
+def _slices(batches: Iterator[pa.Array], rows: int = 512) -> Iterator[pa.Array]:
     """The batches in short runs of rows, so that few rows are held as Python objects."""
     for column in batches:
         for start in range(0, len(column), rows):
@@ -235,10 +237,11 @@ class BytePairCodec:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            text_of = _decoder(definition).__getitem__
             for column in _slices(batches):
-                text_of = _decoder(definition).__getitem__
-                yield pa.array([None if ids is None else b"".join(map(text_of, ids)).decode("utf-8", "replace")
-                                for ids in column.to_pylist()], pa.string())
+                ids, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+                yield pa.array([b"".join(map(text_of, ids[start:end].tolist())).decode("utf-8", "replace") if there else None
+                                for start, end, there in zip(ends, ends[1:], column.is_valid().to_pylist())], pa.string())
 
         self._encode, self._decode = encode, decode
 

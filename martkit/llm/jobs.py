@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.llm import bpe
+from martkit.llm import (align_lines, bpe, decontaminate, main_text, pseudo_likelihood, quality_crf,
+                         quality_rules)
 
 
 def tokenizer_file() -> str:
@@ -21,6 +22,41 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, and whether fixed and learned rules keep it."""
+    docs = documents(spark, folder)
+    return quality_rules.judge(docs, quality_rules.fit(docs, labels(spark, folder)))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and verdict of every document, from its lines."""
+    return quality_crf.quality_table(documents(spark, folder), labels(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without its template."""
+    return main_text.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages an earlier document holds, and which lines went."""
+    return align_lines.drop_repeated_lines(documents(spark, folder).select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, literally or with other numbers, names or units."""
+    return decontaminate.benchmark_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a model of the whole corpus."""
+    return pseudo_likelihood.pseudo_likelihood(documents(spark, folder))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, as digests."""
     return bpe.round_trip_digests(documents(spark, folder), tokenizer_file())
