@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.llm import (align_lines, bpe, decontaminate, main_text, pseudo_likelihood, quality_crf,
-                         quality_rules)
+from martkit.llm import (align_lines, bpe, decontaminate, jaccard_join, licenses, main_text, pseudo_likelihood,
+                         quality_crf, quality_rules)
 
 
 def tokenizer_file() -> str:
@@ -60,3 +60,13 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, as digests."""
     return bpe.round_trip_digests(documents(spark, folder), tokenizer_file())
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 90 percent of their distinct three-word shingles."""
+    return jaccard_join.jaccard_components(documents(spark, folder), width=3, percent=90)
+
+
+def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with its family."""
+    return licenses.license_paragraphs(documents(spark, folder))
