@@ -243,7 +243,13 @@ class BytePairCodec:
                 yield pa.array([b"".join(map(text_of, ids[start:end].tolist())).decode("utf-8", "replace") if there else None
                                 for start, end, there in zip(ends, ends[1:], column.is_valid().to_pylist())], pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for column in _slices(batches):
+                ids = next(encode.func(iter([column])))
+                yield pa.StructArray.from_arrays([ids, next(decode.func(iter([ids])))], names=["ids", "decoded"])
+
+        self._encode, self._decode, self.there_and_back = encode, decode, there_and_back
 
     def ids(self, text: Column) -> Column:
         """Token ids of each text; a missing or empty text has an empty array."""
@@ -265,10 +271,8 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text", ids: str =
 def round_trip_digests(docs: DataFrame, path: str) -> DataFrame:
     """Digests that prove an encoding: per document the number of ids, SHA-256 of the
     comma-joined ids, and SHA-256 of the text decoded from them."""
-    codec = BytePairCodec(docs.sparkSession, path)
-    encoded = docs.select("doc_id", codec.ids(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", codec.text(F.col("ids")).alias("decoded"))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+    both = BytePairCodec(docs.sparkSession, path).there_and_back(F.col("text"))
+    return docs.select("doc_id", both.alias("both")).select(
+        "doc_id", F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("both.decoded"), 256).alias("decoded_sha256"))

@@ -3,14 +3,12 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a percentage.
 
 * Equal sets collapse to one class first, so copies cost nothing further.
-* Two similar sets share one of their rarest shingles: of n shingles, the first
-  ``n - ceil(share * n) + 1`` in any order common to all documents are enough.  The order
-  puts shingles of frequent buckets last; the bucket counts cover the whole corpus in a
-  table of fixed size.
-* All sets that share such a shingle meet at the smallest of them.  There a signature tree
-  finds the links: nodes hold OR-combined bitmaps and size ranges, and a pair of nodes is
-  followed only while its largest possible overlap would do and it can still join two
-  components.  Every surviving pair is compared exactly.
+* Shingles fall into parts by hash, one part more than two similar sets can differ in.  So
+  similar sets have an equal part, and sets that merely share a passage hardly ever do.
+* All sets with an equal part meet at the smallest of them.  There a signature tree finds
+  the links: nodes hold OR-combined bitmaps and size ranges, and a pair of nodes is followed
+  only while its largest possible overlap would do and it can still join two components.
+  Every surviving pair is compared exactly.
 * Links become components by passing on the smallest document id.
 """
 
@@ -26,8 +24,8 @@ from pyspark.sql import functions as F
 from martkit.llm.packed import Texts, chain, mix, pieces
 from martkit.session import run_folder
 
-BUCKETS = 1 << 17
 BITS, FANOUT = 2048, 8
+SPARE = 2
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,46 +48,97 @@ def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[fresh], text[fresh]
 
 
-def bucket_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles of all documents in each of BUCKETS hash buckets, on a doubling scale."""
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for batch in pieces(batches, "text"):
-            total += np.bincount((shingles(batch.column("text"), width)[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        seen = np.flatnonzero(total)
-        for start in range(0, len(seen), 50_000):
-            part = seen[start : start + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], names=["bucket", "n"])
+class Parts:
+    """Keys by which similar sets find each other.
 
-    rows = docs.select("text").mapInArrow(counts, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(BUCKETS)
-    out[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
-    return np.ceil(np.log2(out + 1)).astype(np.uint64)
+    Sizes fall into bands.  In a band every set is cut into the same number of parts: the
+    most shingles in which a set of the band and a similar larger one can differ, plus one,
+    plus SPARE.  A part without shingles gives no key, unless a set has more than SPARE such
+    parts; two sets that agree in nothing but empty parts would both have more.
+    """
 
+    def __init__(self, percent: int):
+        limits = [1]
+        while limits[-1] < 2**40:
+            limits.append(max(limits[-1] + 1, limits[-1] * 120 // percent))
+        self.limits = np.array(limits)
+        self.parts = (self.limits[1:] - 1) * (100 - percent) // percent + 1 + SPARE
+        self.percent = percent
+
+    def _in_band(self, hashes: np.ndarray, text: np.ndarray, band: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = np.where(wanted, self.parts[band], 0)
+        first = np.r_[0, np.cumsum(parts)]
+        held = wanted[text]
+        slot = first[text[held]] + (mix(hashes[held]) % parts[text[held]].astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(first[-1], np.uint64)
+        np.add.at(sums, slot, mix(hashes[held] + np.uint64(1)))
+        owner = np.repeat(np.arange(len(parts)), parts)
+        empty = np.bincount(slot, minlength=first[-1]) == 0
+        many = np.bincount(owner[empty], minlength=len(parts)) > SPARE
+        place = (np.arange(first[-1]) - first[owner]).astype(np.uint64) << np.uint64(8) | band[owner].astype(np.uint64)
+        kept = ~empty | many[owner]
+        return mix(sums + mix(place + np.uint64(1)))[kept], owner[kept]
+
+    def keys(self, hashes: np.ndarray, text: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys with text numbers, by text.  A set near the lower end of its band also has
+        the keys of the band below, where a smaller similar set may be."""
+        band = np.maximum(np.searchsorted(self.limits, n, "right") - 1, 0)
+        below = (n > 0) & (band > 0) & (self.percent * n <= 100 * (self.limits[band] - 1))
+        own, lower = self._in_band(hashes, text, band, n > 0), self._in_band(hashes, text, np.maximum(band - 1, 0), below)
+        key, owner = np.r_[own[0], lower[0]], np.r_[own[1], lower[1]]
+        order = np.argsort(owner, kind="stable")
+        return key[order], owner[order]
 
-def set_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, keys): the identity of each shingle set and its rarest shingles."""
-    scale = docs.sparkSession.sparkContext.broadcast(bucket_counts(docs, width))
 
+def set_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, set_id, keys): the identity of each shingle set and its keys."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = Parts(percent)
         for batch in pieces(batches, "text"):
             hashes, text = shingles(batch.column("text"), width)
             n = np.bincount(text, minlength=batch.num_rows)
-            first = np.r_[0, np.cumsum(n)]
             sums = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)]
-            key = scale.value[(hashes % np.uint64(BUCKETS)).astype(np.int64)] << np.uint64(57) | hashes >> np.uint64(7)
-            order = np.lexsort((key, text))
-            wanted = np.arange(len(key)) - first[text] <= n[text] - (percent * n[text] + 99) // 100
-            ends = np.r_[0, np.cumsum(np.bincount(text[wanted], minlength=batch.num_rows))].astype(np.int32)
+            first = np.r_[0, np.cumsum(n)]
+            key, owner = parts.keys(hashes, text, n)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n), pa.array(mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64)).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(key[order][wanted].view(np.int64)))],
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)), pa.array(key.view(np.int64)))],
                 names=["doc_id", "n_shingles", "set_id", "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sets, "doc_id long, n_shingles long, set_id long, keys array<long>")
 
 
+def meeting_points(sets: DataFrame) -> DataFrame:
+    """(set_id, hub): each set with every smallest set that has one of its keys.
+
+    Copies in a batch count once before the shuffle, so a hot set sends few rows.
+    """
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch.column("set_id").to_numpy(), return_index=True)
+            batch = batch.take(pa.array(first))
+            keys = batch.column("keys")
+            n = np.diff(keys.offsets.to_numpy())
+            yield pa.RecordBatch.from_arrays([keys.flatten(), pa.array(np.repeat(batch.column("set_id").to_numpy(), n))], names=["key", "set_id"])
+
+    def hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, last_hub = None, 0
+        for batch in batches:  # in order of key and set_id
+            key, ids = batch.column("key").to_numpy(), batch.column("set_id").to_numpy()
+            if not len(key):
+                continue
+            starts = np.flatnonzero(np.r_[key[0] != last_key, key[1:] != key[:-1]])
+            hub = np.r_[last_hub, ids[starts]][np.searchsorted(starts, np.arange(len(key)), "right")]
+            last_key, last_hub = key[-1], hub[-1]
+            pairs = np.unique(np.stack([ids, hub])[:, ids != hub], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["set_id", "hub"])
+
+    pairs = (sets.where("n_shingles > 0").select("set_id", "keys").mapInArrow(flat, "key long, set_id long")
+             .repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(hubs, "set_id long, hub long").distinct())
+    return pairs.union(pairs.select("hub", "hub").distinct())
+
+
 class SignatureTree:
     """Shingle sets in order of size, under nodes of FANOUT children each.
 
@@ -174,14 +223,10 @@ class SignatureTree:
                     self._link(i, j)
 
 
-def similar_pairs(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+def similar_pairs(docs: DataFrame, sets: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """Links (a, b) between documents with different sets, enough to connect each component."""
-    classes = sets.where("n_shingles > 0")
-    keys = classes.select("set_id", F.explode("keys").alias("key"))
-    meeting = (keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
-               .where("hub < last").select("key", "hub"))
-    members = keys.join(meeting, "key").select("set_id", "hub").distinct()
-    first = classes.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    members = _stored(meeting_points(sets), f"{folder}/meetings")
+    first = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = first.join(members.select("set_id").distinct(), "set_id")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +288,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     spark = docs.sparkSession
     folder = run_folder(spark, "jaccard-join")
     sets = _stored(set_table(docs, width, percent), f"{folder}/sets")
-    joined = components(spark, similar_pairs(docs, sets, width, percent), folder)
+    joined = components(spark, similar_pairs(docs, sets, width, percent, folder), folder)
     classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     reached = classes.join(joined, F.col("first") == F.col("doc_id"), "left").select(
         "set_id", F.coalesce("component_id", "first").alias("component_id"))
