@@ -33,7 +33,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NEVER = np.int64(2**62)
 #: A worker remembers the encoding of this many runs, and of those used among as many before.
-REMEMBERED_RUNS = 200_000
+REMEMBERED_RUNS = 350_000
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -189,7 +189,8 @@ class Vocabulary:
             self.older, self.known = self.known, dict(self.special)
         unseen = [run for run in set().union(*cut) if run not in self.known]
         self.known |= {run: self.older[run] for run in unseen if run in self.older}
-        fresh = {run: WORDS.findall(run) for run in unseen if run not in self.older}
+        fresh = {run: [run] if run.isalpha() or run[:1] == " " and run[1:].isalpha() else WORDS.findall(run)
+                 for run in unseen if run not in self.older}
         if fresh:
             ids = self.encode_words(list(set(chain.from_iterable(fresh.values()))))
             self.known |= {run: b"".join(map(ids.__getitem__, words)) for run, words in fresh.items()}

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.llm import (align_lines, bpe, decontaminate, jaccard_join, licenses, main_text, pseudo_likelihood,
-                         quality_crf, quality_rules)
+                         quality_crf, quality_rules, repeated_bytes)
 
 
 def tokenizer_file() -> str:
@@ -70,3 +70,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph of the documents that states a licence, with its family."""
     return licenses.license_paragraphs(documents(spark, folder))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier, as digests."""
+    return repeated_bytes.remove_repeated_bytes(documents(spark, folder)).drop("kept")
