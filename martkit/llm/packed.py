@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 #: Bytes of text handled at a time; a longer text is handled alone.
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 2**64)
 

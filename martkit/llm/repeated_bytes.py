@@ -30,7 +30,7 @@ from martkit.session import run_folder
 
 WIDTH, GRAM = 100, 32
 #: Suffixes sorted at a time, unless one trigger has more.
-SORTED_AT_ONCE = 400_000
+SORTED_AT_ONCE = 150_000
 
 
 def phrases(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
