@@ -3,8 +3,8 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a percentage.
 
 * Equal sets collapse to one class first, so copies cost nothing further.
-* Shingles fall into parts by hash, one part more than two similar sets can differ in.  So
-  similar sets have an equal part, and sets that merely share a passage hardly ever do.
+* Shingles fall into parts by hash, more parts than two similar sets can differ in.  So
+  similar sets have several equal parts, and sets that merely share a passage hardly ever do.
 * All sets with an equal part meet at the smallest of them.  There a signature tree finds
   the links: nodes hold OR-combined bitmaps and size ranges, and a pair of nodes is followed
   only while its largest possible overlap would do and it can still join two components.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.packed import Texts, chain, mix, pieces
+from martkit.llm.packed import Texts, chain, mix, pieces, whole_groups
 from martkit.session import run_folder
 
 BITS, FANOUT = 2048, 8
@@ -52,17 +52,19 @@ class Parts:
     """Keys by which similar sets find each other.
 
     Sizes fall into bands.  In a band every set is cut into the same number of parts: the
-    most shingles in which a set of the band and a similar larger one can differ, plus one,
-    plus SPARE.  A part without shingles gives no key, unless a set has more than SPARE such
-    parts; two sets that agree in nothing but empty parts would both have more.
+    most shingles in which a set of the band and a similar larger one can differ, and an
+    eighth more, plus SPARE.  Similar sets thus agree in at least ``shared`` parts that give
+    keys.  A part without shingles gives none, unless a set has more than SPARE such parts.
     """
 
     def __init__(self, percent: int):
         limits = [1]
         while limits[-1] < 2**40:
-            limits.append(max(limits[-1] + 1, limits[-1] * 120 // percent))
+            limits.append(max(limits[-1] + 1, limits[-1] * 102 // percent))
         self.limits = np.array(limits)
-        self.parts = (self.limits[1:] - 1) * (100 - percent) // percent + 1 + SPARE
+        differing = (self.limits[1:] - 1) * (100 - percent) // percent
+        self.shared = 1 + differing // 8
+        self.parts = differing + self.shared + SPARE
         self.percent = percent
 
     def _in_band(self, hashes: np.ndarray, text: np.ndarray, band: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,19 +81,20 @@ class Parts:
         kept = ~empty | many[owner]
         return mix(sums + mix(place + np.uint64(1)))[kept], owner[kept]
 
-    def keys(self, hashes: np.ndarray, text: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys with text numbers, by text.  A set near the lower end of its band also has
+    def keys(self, hashes: np.ndarray, text: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys with text numbers, by text, and how many of a set's keys a similar one has.  A set near the lower end of its band also has
         the keys of the band below, where a smaller similar set may be."""
         band = np.maximum(np.searchsorted(self.limits, n, "right") - 1, 0)
         below = (n > 0) & (band > 0) & (self.percent * n <= 100 * (self.limits[band] - 1))
         own, lower = self._in_band(hashes, text, band, n > 0), self._in_band(hashes, text, np.maximum(band - 1, 0), below)
         key, owner = np.r_[own[0], lower[0]], np.r_[own[1], lower[1]]
         order = np.argsort(owner, kind="stable")
-        return key[order], owner[order]
+        return key[order], owner[order], self.shared[np.where(below, band - 1, band)]
 
 
 def set_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, keys): the identity of each shingle set and its keys."""
+    """(doc_id, n_shingles, set_id, keys, shared): the identity of each shingle set, its keys,
+    and how many of them any similar set has too."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = Parts(percent)
         for batch in pieces(batches, "text"):
@@ -99,18 +102,18 @@ def set_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
             n = np.bincount(text, minlength=batch.num_rows)
             sums = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)]
             first = np.r_[0, np.cumsum(n)]
-            key, owner = parts.keys(hashes, text, n)
+            key, owner, shared = parts.keys(hashes, text, n)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n), pa.array(mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64)).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)), pa.array(key.view(np.int64)))],
-                names=["doc_id", "n_shingles", "set_id", "keys"])
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)), pa.array(key.view(np.int64))),
+                 pa.array(shared)], names=["doc_id", "n_shingles", "set_id", "keys", "shared"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sets, "doc_id long, n_shingles long, set_id long, keys array<long>")
+        sets, "doc_id long, n_shingles long, set_id long, keys array<long>, shared long")
 
 
 def meeting_points(sets: DataFrame) -> DataFrame:
-    """(set_id, hub): each set with every smallest set that has one of its keys.
+    """(set_id, hub, keys): each set with the smallest set that has the same keys, itself included.
 
     Copies in a batch count once before the shuffle, so a hot set sends few rows.
     """
@@ -123,20 +126,19 @@ def meeting_points(sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([keys.flatten(), pa.array(np.repeat(batch.column("set_id").to_numpy(), n))], names=["key", "set_id"])
 
     def hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_hub = None, 0
-        for batch in batches:  # in order of key and set_id
+        for batch in whole_groups(batches, "key"):  # in order of key and set_id
             key, ids = batch.column("key").to_numpy(), batch.column("set_id").to_numpy()
-            if not len(key):
-                continue
-            starts = np.flatnonzero(np.r_[key[0] != last_key, key[1:] != key[:-1]])
-            hub = np.r_[last_hub, ids[starts]][np.searchsorted(starts, np.arange(len(key)), "right")]
-            last_key, last_hub = key[-1], hub[-1]
-            pairs = np.unique(np.stack([ids, hub])[:, ids != hub], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["set_id", "hub"])
+            fresh = np.r_[True, (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])]
+            key, ids = key[fresh], ids[fresh]
+            new = np.r_[True, key[1:] != key[:-1]]
+            group = np.cumsum(new) - 1
+            several = np.bincount(group)[group] > 1
+            pairs, n = np.unique(np.stack([ids, ids[new][group]])[:, several], axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(n)], names=["set_id", "hub", "keys"])
 
-    pairs = (sets.where("n_shingles > 0").select("set_id", "keys").mapInArrow(flat, "key long, set_id long")
-             .repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(hubs, "set_id long, hub long").distinct())
-    return pairs.union(pairs.select("hub", "hub").distinct())
+    return (sets.where("n_shingles > 0").select("set_id", "keys").mapInArrow(flat, "key long, set_id long")
+            .repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(hubs, "set_id long, hub long, keys long")
+            .groupBy("set_id", "hub").agg(F.sum("keys").alias("keys")))
 
 
 class SignatureTree:
@@ -226,8 +228,9 @@ class SignatureTree:
 def similar_pairs(docs: DataFrame, sets: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """Links (a, b) between documents with different sets, enough to connect each component."""
     members = _stored(meeting_points(sets), f"{folder}/meetings")
-    first = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(members.select("set_id").distinct(), "set_id")
+    first = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("shared").alias("shared"))
+    wanted = (first.join(members.groupBy("set_id").agg(F.sum("keys").alias("keys")), "set_id")
+              .where("keys >= shared").select("set_id", "doc_id"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):

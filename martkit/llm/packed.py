@@ -147,3 +147,19 @@ def pieces(batches: Iterator[pa.Array | pa.RecordBatch], text: str | None = None
             start = end
         if not len(column):
             yield batch
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that none ends within a value of ``column``, by which rows are sorted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        key = batch.column(column).to_numpy()
+        if not len(key):
+            continue
+        last = int(np.searchsorted(key, key[-1], "left"))
+        if last or held and held[-1].column(column)[-1].as_py() != key[-1]:
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.packed import Texts, mix, pieces
+from martkit.llm.packed import Texts, mix, pieces, whole_groups
 from martkit.session import run_folder
 
 WIDTH, GRAM = 100, 32
@@ -77,25 +77,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["trigger", "phrase", "doc_id", "place"])
 
 
-def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches cut so that none ends within a trigger; rows come sorted by trigger."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        key = batch.column("trigger").to_numpy()
-        if not len(key):
-            continue
-        last = int(np.searchsorted(key, key[-1], "left"))
-        if last or held and held[-1].column("trigger")[-1].as_py() != key[-1]:
-            yield pa.concat_batches([*held, batch.slice(0, last)])
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _match_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep settled and repeated phrases, and those whose trigger has several phrases (open)."""
-    for batch in _whole_keys(batches):
+    for batch in whole_groups(batches, "trigger"):
         trigger, phrase, ids, place = (batch.column(k).to_numpy() for k in range(4))
         settled = (place & 1) == 1
         new_trigger = np.r_[True, trigger[1:] != trigger[:-1]]
@@ -124,7 +108,7 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.RecordBatch.from_arrays([pa.array(ids[row[same]]), pa.array((start[row] + offset)[same]), pa.array(np.ones(same.sum(), np.int64))],
                                           names=["doc_id", "start", "n"])
 
-    for batch in _whole_keys(batches):
+    for batch in whole_groups(batches, "trigger"):
         key, total = batch.column("trigger").to_numpy(), np.cumsum(batch.column("n").to_numpy())
         begin = 0
         while begin < len(key):
