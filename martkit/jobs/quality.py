@@ -15,7 +15,7 @@ EXAMPLE_LOAD = "2025-06-15"
 
 
 def _sources(spark: SparkSession, folder: str) -> RetailSources:
-    return RetailSources.from_folder(spark, folder)
+    return RetailSources.as_landed(spark, folder)
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:

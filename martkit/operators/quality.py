@@ -137,27 +137,37 @@ def attach_parent_flags(df: DataFrame, foreign_keys: Sequence[ForeignKey]) -> Da
 
 # --------------------------------------------------------------------------- schema checks
 
+@dataclass(frozen=True)
+class SchemaDifference:
+    """What a landed schema lacks of an expected one, and which columns have another type."""
+
+    expected: int
+    absent: tuple[str, ...]
+    retyped: tuple[str, ...]
+
+    @classmethod
+    def of(cls, landed: T.StructType, expected: Mapping[str, str | None]) -> "SchemaDifference":
+        """Compare by exact name; an expected type of None accepts any."""
+        types = {field.name: field.dataType.simpleString() for field in landed}
+        return cls(len(expected), tuple(name for name in expected if name not in types),
+                   tuple(f"{name} is {types[name]}, not {kind}" for name, kind in expected.items()
+                         if kind is not None and types.get(name, kind) != kind))
+
+    def graded(self, faults: Sequence[str], severity: str) -> tuple[str, int, int, str]:
+        """(status, checked, failed, details): ``severity`` if there is any fault."""
+        return severity if faults else PASSED, self.expected, len(faults), "; ".join(faults)
+
+
 def required_columns_row(df: DataFrame, required: Sequence[str]) -> tuple[str, int, int, str]:
-    """(status, checked, failed, details) of the required-columns check; schema only."""
-    present = set(df.columns)
-    absent = [c for c in required if c not in present]
-    status = PASSED if not absent else FAILED
-    details = ("all required columns present" if not absent
-               else "missing columns: " + ", ".join(absent))
-    return status, len(required), len(absent), details
+    """Outcome of the required-columns check; ``details`` names the absent columns."""
+    difference = SchemaDifference.of(df.schema, dict.fromkeys(required))
+    return difference.graded(difference.absent, FAILED)
 
 
 def column_types_row(df: DataFrame, expected: Mapping[str, str]) -> tuple[str, int, int, str]:
-    """(status, checked, failed, details) of the type-conformance check; schema only.
-
-    Absent columns count as checked but not failed; a mismatch is a WARNING.
-    """
-    actual = dict(df.dtypes)
-    mismatches = [f"{c}: expected {t}, found {actual[c]}" for c, t in expected.items()
-                  if c in actual and actual[c] != t]
-    status = PASSED if not mismatches else WARNING
-    details = "all column types conform" if not mismatches else "; ".join(mismatches)
-    return status, len(expected), len(mismatches), details
+    """Outcome of the type check; absent columns are the other check's business."""
+    difference = SchemaDifference.of(df.schema, expected)
+    return difference.graded(difference.retyped, WARNING)
 
 
 def _rate(failed: int, checked: int) -> float:

@@ -84,7 +84,7 @@ _REQ = [f"""SELECT a.dataset, 'required_columns_present' AS check_name, a.load_d
        CAST(r.needed AS BIGINT) AS records_checked,
        CAST(r.needed - r.present AS BIGINT) AS records_failed,
        {_RATE.format(f='(r.needed - r.present)', c='r.needed')} AS failure_rate_pct,
-       CASE WHEN r.needed = r.present THEN 'all required columns present'
+       CASE WHEN r.needed = r.present THEN ''
             ELSE 'missing columns' END AS details
 FROM (SELECT DISTINCT '{ds}' AS dataset, load_date FROM {ds}) a JOIN required r USING (dataset)"""
         for ds in ("store_pos_lines", "web_orders")]
@@ -136,7 +136,7 @@ cmp AS (
 g AS (
   SELECT dataset, count(*) AS n, count(*) FILTER (WHERE got IS NOT NULL AND got <> want) AS f,
          string_agg(CASE WHEN got IS NOT NULL AND got <> want
-                         THEN column_name || ': expected ' || want || ', found ' || got END,
+                         THEN column_name || ' is ' || got || ', not ' || want END,
                     '; ' ORDER BY pos) AS mismatches
   FROM cmp GROUP BY dataset)
 """
@@ -146,7 +146,7 @@ SELECT dataset, 'column_type_conformance' AS check_name,
        CASE WHEN f = 0 THEN 'PASSED' ELSE 'WARNING' END AS status,
        CAST(n AS BIGINT) AS records_checked, CAST(f AS BIGINT) AS records_failed,
        {_RATE.format(f='f', c='n')} AS failure_rate_pct,
-       COALESCE(mismatches, 'all column types conform') AS details
+       COALESCE(mismatches, '') AS details
 FROM g"""
 
 CHECK_REQUIRED_COLUMNS_SQL = PER_LOAD_CTES + f"""
@@ -154,7 +154,7 @@ SELECT dataset, 'required_columns_present' AS check_name,
        CASE WHEN needed = present THEN 'PASSED' ELSE 'FAILED' END AS status,
        CAST(needed AS BIGINT) AS records_checked, CAST(needed - present AS BIGINT) AS records_failed,
        {_RATE.format(f='(needed - present)', c='needed')} AS failure_rate_pct,
-       CASE WHEN needed = present THEN 'all required columns present' ELSE 'missing columns' END
+       CASE WHEN needed = present THEN '' ELSE 'missing columns' END
          AS details
 FROM required"""
 

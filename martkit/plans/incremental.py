@@ -98,56 +98,59 @@ class IncrementalFact:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.increments_path)
 
-    def _committed_increments(self, after: dt.date | None = None) -> DataFrame:
+    def _committed_increments(self, folded: DataFrame | None = None) -> DataFrame:
+        """Rows of every committed load, without the loads listed in ``folded``."""
         committed = self.commits().select("load_date").distinct()
         rows = self._increments()
-        if after is not None:
-            rows = rows.where(F.col("load_date") > F.lit(after))
+        if folded is not None:
+            committed = committed.join(folded, "load_date", "left_anti")
         # one row per committed day: bounded by the calendar, safe to broadcast
         return rows.join(F.broadcast(committed), "load_date", "left_semi")
 
-    def base_mark(self) -> tuple[dt.date, str] | None:
-        """(last load folded into the base snapshot, its folder), if a snapshot exists."""
+    def base_mark(self) -> tuple[set[dt.date], str] | None:
+        """(loads folded into the base snapshot, its folder), if a snapshot exists."""
         if not self._exists(self.base_mark_path):
             return None
-        row = self.spark.read.parquet(self.base_mark_path).first()
-        return row["load_date"], row["path"]
+        rows = self.spark.read.parquet(self.base_mark_path).collect()  # one row per load
+        return {r["load_date"] for r in rows}, rows[0]["path"]
 
     def fact(self) -> DataFrame:
         """The fact after every committed load: the latest committed row of each key.
 
-        Without a snapshot this merges all committed increments.  With one,
-        only loads after the snapshot are merged, and the snapshot's rows for
-        keys those loads carry are replaced (an anti join on the newer keys).
+        With a snapshot, only loads outside it are merged, whatever their date: a
+        load that arrives late still adds its keys.  Snapshot rows are compared
+        with the merged ones only for keys that those loads carry.
         """
         mark = self.base_mark()
         if mark is None:
             return latest_per_key(self._committed_increments())
-        newer = latest_per_key(self._committed_increments(after=mark[0]))
+        folded = self.spark.read.parquet(self.base_mark_path).select("load_date")
+        newer = latest_per_key(self._committed_increments(folded))
         base = self.spark.read.parquet(mark[1]).select(*INCREMENT_COLUMNS)
-        kept = base.join(newer.select(*KEY), list(KEY), "left_anti").select(*INCREMENT_COLUMNS)
-        return kept.unionByName(newer)
+        keys = newer.select(*KEY)
+        contested = base.join(keys, list(KEY), "left_semi").select(*INCREMENT_COLUMNS)
+        kept = base.join(keys, list(KEY), "left_anti").select(*INCREMENT_COLUMNS)
+        return kept.unionByName(latest_per_key(newer.unionByName(contested)))
 
     def compact(self) -> dt.date | None:
         """Fold every committed load into a new base snapshot; returns its last load.
 
-        The snapshot goes to a new folder named after its last load, and the
-        mark that points readers at it is written last, so a stop in between
-        leaves the previous snapshot in use.  Earlier snapshot folders are left
-        for the operator's retention policy.
+        The snapshot goes to a new folder, and the mark that lists its loads and
+        points readers at it is written last, so a stop in between leaves the
+        previous snapshot in use.  Earlier snapshot folders are left for the
+        operator's retention policy.
         """
         committed = self.committed_loads()
         if not committed:
             return None
-        last = committed[-1]
         mark = self.base_mark()
-        if mark is not None and mark[0] >= last:
-            return mark[0]
-        folder = f"{self.root}/base/through={last.isoformat()}"
+        if mark is not None and mark[0] == set(committed):
+            return committed[-1]
+        folder = f"{self.root}/base/through={committed[-1].isoformat()}-loads={len(committed)}"
         self.fact().write.mode("overwrite").parquet(folder)
-        marker = self.spark.createDataFrame([(last, folder)], "load_date date, path string")
+        marker = self.spark.createDataFrame([(d, folder) for d in committed], "load_date date, path string")
         marker.coalesce(1).write.mode("overwrite").parquet(self.base_mark_path)
-        return last
+        return committed[-1]
 
     # ---------------------------------------------------------------- applying loads
     def _commit(self, loads: Sequence[dt.date]) -> None:
@@ -212,13 +215,17 @@ class IncrementalFact:
         catalog = retail.cleanse_product_catalog(sources.product_master)
         enriched = retail.enrich_products(scope.select(*retail.FACT_COLUMNS), catalog)
         mart = marts.sales_performance_daily(enriched)
-        replace_partitions(mart, self.mart_path, ["sale_date"])
+        # a date whose last sale has moved away is overwritten with an empty marker row
+        sold = scope.select(F.col("sale_date").alias("_sold")).distinct()
+        emptied = touched.join(sold, F.col("sale_date").eqNullSafe(F.col("_sold")), "left_anti").select(
+            "sale_date", F.lit(0).cast(T.LongType()).alias("num_transactions"))
+        replace_partitions(mart.unionByName(emptied, allowMissingColumns=True), self.mart_path, ["sale_date"])
 
     def mart(self) -> DataFrame:
         if not self._exists(self.mart_path):
             return self.spark.createDataFrame([], _mart_schema())
-        return self.spark.read.schema(_mart_schema()).parquet(self.mart_path).select(
-            *marts.DAILY_COLUMNS)
+        return (self.spark.read.schema(_mart_schema()).parquet(self.mart_path)
+                .where(F.col("num_transactions") > 0).select(*marts.DAILY_COLUMNS))
 
 
 def all_loads(sources: RetailSources) -> list[dt.date]:

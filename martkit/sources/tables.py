@@ -41,6 +41,11 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan one source table with the schema its files really have, for checks of that schema."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
 @dataclass(frozen=True)
 class RetailSources:
     """The five retail inputs of one run (the quality log is read separately)."""
@@ -55,6 +60,11 @@ class RetailSources:
     def from_folder(cls, spark: SparkSession, folder: str) -> "RetailSources":
         return cls(*(read_source(spark, folder, n) for n in SALES_SOURCES + MASTER_SOURCES))
 
+    @classmethod
+    def as_landed(cls, spark: SparkSession, folder: str) -> "RetailSources":
+        """The sources for validation: a column absent from the files is absent here too."""
+        return cls(*(read_landed(spark, folder, n) for n in SALES_SOURCES + MASTER_SOURCES))
+
     def loads_until(self, load_date) -> "RetailSources":
         """Snapshot of the sales rows that arrived on or before ``load_date``."""
         d = F.lit(load_date).cast("date")

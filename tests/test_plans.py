@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -139,3 +140,35 @@ def test_inferred_csv_round_trip(spark):
     assert got["TXN-1"]["quantity"] == 3 and got["TXN-3"]["quantity"] is None
     assert got["TXN-3"]["ts"] is None
     assert got["TXN-2"]["amount"] != got["TXN-2"]["amount"]  # NaN
+
+
+def test_a_load_that_arrives_after_a_snapshot_is_merged(spark):
+    s = RetailSources.from_folder(spark, os.path.join(data_root(), "sf0.001"))
+    first, late, last = all_loads(s)[100:103]
+    state = IncrementalFact(spark, _fresh())
+    state.apply(s, [first, last])
+    state.compact()
+    state.apply(s, [late])
+    full = apply_loads_in_turn(spark, s, _fresh(), loads=[first, late, last]).fact()
+    assert _same(full, state.fact())
+    state.compact()
+    assert _same(full, state.fact())
+
+
+def test_a_date_that_loses_its_only_sale_leaves_the_daily_mart(spark):
+    s = RetailSources.from_folder(spark, os.path.join(data_root(), "sf0.001"))
+    store, product = s.store_directory.first()["store_id"], s.product_master.first()["product_id"]
+
+    def line(day, load):
+        row = {"transaction_id": "TXN-S-1", "store_id": store, "product_id": product, "quantity": "1", "unit_price": "5.00",
+               "discount_pct": "0", "total_amount": "5.00", "payment_method": "Cash", "transaction_ts": f"{day} 10:00:00",
+               "customer_id": "CUST-1", "load_date": load}
+        return tuple(row[c] for c in s.store_pos_lines.columns)
+
+    rows = [line("2025-03-01", dt.date(2025, 3, 2)), line("2025-03-02", dt.date(2025, 3, 3))]
+    moved = replace(s, store_pos_lines=spark.createDataFrame(rows, s.store_pos_lines.schema),
+                    web_orders=s.web_orders.limit(0), order_api_pages=s.order_api_pages.limit(0))
+    state = IncrementalFact(spark, _fresh())
+    for load in (dt.date(2025, 3, 2), dt.date(2025, 3, 3)):
+        state.apply(moved, [load], refresh_mart=True)
+    assert [(r["sale_date"], r["gross_revenue"]) for r in state.mart().collect()] == [(dt.date(2025, 3, 2), 5.0)]

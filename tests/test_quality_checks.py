@@ -151,3 +151,16 @@ def test_quality_gate_ignores_warnings(spark):
     got = {r["load_date"].isoformat(): (r["gate"], r["failed_checks"])
            for r in q.quality_gate(results).collect()}
     assert got == {"2025-01-02": ("PASSED", 0), "2025-01-03": ("FAILED", 1)}
+
+
+def test_a_column_absent_from_the_files_fails(spark, tmp_path, sf_tiny):
+    from martkit.jobs import quality as jobs
+    for name in ("web_orders", "order_api_pages", "product_master", "store_directory", "store_pos_lines"):
+        df = spark.read.parquet(f"{sf_tiny}/{name}.parquet")
+        df.drop(*(["quantity"] if name == "store_pos_lines" else [])).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r["dataset"]: r for r in jobs.check_required_columns(spark, str(tmp_path)).collect()}
+    assert (found["store_pos_lines"]["status"], found["store_pos_lines"]["records_failed"]) == ("FAILED", 1)
+    assert found["store_pos_lines"]["details"] == "quantity" and found["web_orders"]["status"] == "PASSED"
+    lines = spark.read.parquet(f"{tmp_path}/store_pos_lines.parquet").select("load_date").distinct()
+    gates = jobs.quality_gate(spark, str(tmp_path)).join(lines, "load_date").select("gate").distinct().collect()
+    assert [r["gate"] for r in gates] == ["FAILED"]
