@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.packed import Texts, chain, mix, pieces, whole_groups
@@ -52,8 +52,8 @@ class Parts:
     """Keys by which similar sets find each other.
 
     Sizes fall into bands.  In a band every set is cut into the same number of parts: the
-    most shingles in which a set of the band and a similar larger one can differ, and an
-    eighth more, plus SPARE.  Similar sets thus agree in at least ``shared`` parts that give
+    most shingles in which a set of the band and a similar larger one can differ, and a
+    third more, plus SPARE.  Similar sets thus agree in at least ``shared`` parts that give
     keys.  A part without shingles gives none, unless a set has more than SPARE such parts.
     """
 
@@ -63,7 +63,7 @@ class Parts:
             limits.append(max(limits[-1] + 1, limits[-1] * 102 // percent))
         self.limits = np.array(limits)
         differing = (self.limits[1:] - 1) * (100 - percent) // percent
-        self.shared = 1 + differing // 8
+        self.shared = 1 + differing // 3
         self.parts = differing + self.shared + SPARE
         self.percent = percent
 
@@ -229,8 +229,15 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, width: int, percent: int, fo
     """Links (a, b) between documents with different sets, enough to connect each component."""
     members = _stored(meeting_points(sets), f"{folder}/meetings")
     first = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("shared").alias("shared"))
-    wanted = (first.join(members.groupBy("set_id").agg(F.sum("keys").alias("keys")), "set_id")
-              .where("keys >= shared").select("set_id", "doc_id"))
+    # A similar pair has ``shared`` keys in common.  Each set may skip meetings that hold fewer
+    # than half of that many of its keys together, and the pair still meets at another.
+    total = Window.partitionBy("set_id")
+    members = (members.join(first, "set_id").withColumn("all_keys", F.sum("keys").over(total))
+               .withColumn("up_to", F.sum("keys").over(total.orderBy("keys", "hub").rowsBetween(Window.unboundedPreceding, 0)))
+               .where("all_keys >= shared and 2 * up_to >= shared").select("set_id", "hub"))
+    crowded = members.groupBy("hub").count().where("count > 1").select("hub")
+    members = _stored(members.join(crowded, "hub"), f"{folder}/members")
+    wanted = first.join(members.select("set_id").distinct(), "set_id").select("set_id", "doc_id")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
