@@ -125,14 +125,15 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per ``keys``: the first by ``order`` ascending, NULLs last.
 
-    Planned as an aggregate of ``min(struct(order..., payload...))``, so each
+    Planned as an aggregate of ``min(struct(order..., other columns...))``, so each
     map task reduces its rows to one per key before the shuffle.  A key that
     holds a large share of all rows therefore never lands whole in one task,
     which a window with ``row_number`` would do.  Rows that tie on every
     ordering column are identical in the output, so the pick is deterministic.
     """
     columns = list(columns) if columns is not None else list(df.columns)
-    payload = [c for c in columns if c not in keys]
-    best = F.min(F.struct(*nulls_last_key(order), F.struct(*payload).alias("_row")))
+    ordered = {c: f"_best._v{i}" for i, c in enumerate(order)}
+    others = [c for c in columns if c not in keys and c not in ordered]
+    best = F.min(F.struct(*nulls_last_key(order), *others))
     picked = df.groupBy(*keys).agg(best.alias("_best"))
-    return picked.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload]).select(*columns)
+    return picked.select(*[F.col(c if c in keys else ordered.get(c, f"_best.{c}")).alias(c) for c in columns])
