@@ -24,6 +24,7 @@ from martkit.functions.columns import (
     first_by_order,
     int_part,
     is_blank,
+    nulls_last_key,
     strict_timestamp,
     to_decimal,
     to_flag,
@@ -134,14 +135,6 @@ def cleanse_store_sales(raw: DataFrame, store_directory: DataFrame,
     return out if per_load else out.select(*STORE_SALES_COLUMNS)
 
 
-def store_sales_with_load(raw: DataFrame, store_directory: DataFrame) -> DataFrame:
-    """Like ``cleanse_store_sales`` but keeps the survivor's ``load_date``."""
-    kept = type_store_lines(raw).where(_none_of(store_row_rules()))
-    kept = drop_orphans(kept, "store_id", store_directory, "store_id")
-    return first_by_order(kept, ["transaction_id"], STORE_SALES_ORDER,
-                          STORE_SALES_COLUMNS + ("load_date",))
-
-
 # --------------------------------------------------------------------------- online orders
 
 def type_web_orders(raw: DataFrame) -> DataFrame:
@@ -254,12 +247,9 @@ def attach_region(sales: DataFrame, store_master: DataFrame) -> DataFrame:
     return sales.join(regions, "store_id", "left")
 
 
-store_rows_with_region = attach_region
-
-
 def conform_store(store_sales: DataFrame, store_master: DataFrame,
                   extra: Sequence[str] = ()) -> DataFrame:
-    return store_rows_with_region(store_sales, store_master).select(
+    return attach_region(store_sales, store_master).select(
         F.col("transaction_id").alias("sale_id"), "store_id", "product_id", "quantity",
         "unit_price", "total_amount", "sale_date", F.lit(IN_STORE).alias("channel"),
         "customer_id", "region", *extra)
@@ -314,23 +304,38 @@ def slice_by_dimensions(enriched: DataFrame, date_from=None, date_to=None,
 
 # --------------------------------------------------------------------------- quarantine
 
-def _duplicate_losers(candidates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Candidates that lose the one-row-per-key choice.
+#: Copies of a rejected row are written out in runs of this length.
+COPIES_PER_RUN = 100_000
 
-    Keys with more than one candidate are found with a partial aggregate, so
-    only those rows reach the ranking window.
-    """
-    repeated = (candidates.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1).select(key))
-    dups = candidates.join(repeated, key, "left_semi")
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return dups.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") > 1)
 
+def _rejected(typed: DataFrame, key: str, order: Sequence[str], region: str,
+              master: DataFrame | None = None) -> DataFrame:
+    """Rejected rows of one sales source, read once; ``typed`` has ``dataset`` and ``reasons``.
 
-def _quarantine_rows(df: DataFrame, dataset: str | Column, key: str, reasons: Column) -> DataFrame:
-    ds = F.lit(dataset) if isinstance(dataset, str) else dataset
-    return df.select(ds.alias("dataset"), F.col(key).alias("record_id"), "load_date",
-                     reasons.alias("reasons"))
+    Rows are counted per id, dataset, load and reasons before the shuffle.  The survivor of
+    an id is the first of its valid groups, so the ranking sees one row per load of an id and
+    never its copies.  ``region`` names the survivor's region or, with ``master``, its store.
+    """
+    others = [] if region in order else [region]
+    groups = (typed.groupBy(key, "dataset", "load_date", "reasons")
+              .agg(F.count(F.lit(1)).alias("copies"),
+                   F.min(F.struct(*nulls_last_key(order), *others)).alias("best")))
+    held = F.col(f"best._v{order.index(region)}" if region in order else f"best.{region}")
+    valid = F.size("reasons") == 0
+    place = F.row_number().over(Window.partitionBy(key, valid).orderBy("best", "dataset"))
+    ranked = groups.select("dataset", F.col(key).alias("record_id"), "load_date", "reasons", "copies",
+                           (valid & (place == 1)).alias("survives"), held.alias(region))
+    if master is not None:
+        ranked, region = attach_region(ranked, master), "region"
+    lost = F.struct(F.when(valid, F.array(F.lit("duplicate"))).otherwise(F.col("reasons")).alias("reasons"),
+                    (F.col("copies") - F.col("survives").cast("long")).alias("copies"))
+    regionless = F.struct(F.array(F.lit("missing_region")).alias("reasons"),
+                          (F.col("survives") & missing_region(region)).cast("long").alias("copies"))
+    counted = (ranked.select("dataset", "record_id", "load_date", F.inline(F.array(lost, regionless)))
+               .where(F.col("copies") > 0))
+    runs = counted.withColumn("start", F.explode(F.sequence(F.lit(1).cast("long"), "copies", F.lit(COPIES_PER_RUN).cast("long"))))
+    last = F.least(F.col("start") + (COPIES_PER_RUN - 1), F.col("copies"))
+    return runs.withColumn("copy", F.explode(F.sequence("start", last))).select(*QUARANTINE_COLUMNS)
 
 
 def quarantine_rejects(store_lines: DataFrame, web_orders: DataFrame,
@@ -342,38 +347,13 @@ def quarantine_rejects(store_lines: DataFrame, web_orders: DataFrame,
     'duplicate'; a survivor that the fact drops for lack of a region gets only
     'missing_region'.  Per dataset, raw rows = these rows + the fact's rows.
     """
-    # point-of-sale lines
-    store = flag_orphans(type_store_lines(store_lines), "store_id", store_directory, "store_id",
-                         "_orphan")
-    store_rules = store_row_rules() + [("orphan_store", F.col("_orphan"))]
-    store = store.withColumn("_reasons", _reasons(store_rules))
-    store_bad = _quarantine_rows(store.where(F.size("_reasons") > 0), "store_pos_lines",
-                                 "transaction_id", F.col("_reasons"))
-    store_ok = store.where(F.size("_reasons") == 0)
-    store_dup = _quarantine_rows(_duplicate_losers(store_ok, "transaction_id", STORE_SALES_ORDER),
-                                 "store_pos_lines", "transaction_id",
-                                 F.array(F.lit("duplicate")))
-    survivors = first_by_order(store_ok, ["transaction_id"], STORE_SALES_ORDER,
-                               STORE_SALES_COLUMNS + ("load_date",))
-    no_region = (store_rows_with_region(survivors, store_master)
-                 .where(missing_region("region")))
-    store_region = _quarantine_rows(no_region, "store_pos_lines", "transaction_id",
-                                    F.array(F.lit("missing_region")))
-
-    # online orders from both feeds
+    store = flag_orphans(type_store_lines(store_lines), "store_id", store_directory, "store_id", "_orphan")
+    store = store.withColumns({
+        "dataset": F.lit("store_pos_lines"),
+        "reasons": _reasons(store_row_rules() + [("orphan_store", F.col("_orphan"))])})
     online = flag_orphans(type_online_orders(web_orders, api_records), "product_id",
                           product_master, "product_id", "_orphan")
-    online_rules = online_row_rules() + [("orphan_product", F.col("_orphan"))]
-    online = online.withColumn("_reasons", _reasons(online_rules))
-    online_bad = _quarantine_rows(online.where(F.size("_reasons") > 0), F.col("dataset"),
-                                  "order_id", F.col("_reasons"))
-    online_ok = online.where(F.size("_reasons") == 0)
-    online_dup = _quarantine_rows(_duplicate_losers(online_ok, "order_id", ONLINE_SALES_ORDER),
-                                  F.col("dataset"), "order_id", F.array(F.lit("duplicate")))
-    online_survivors = first_by_order(online_ok, ["order_id"], ONLINE_SALES_ORDER,
-                                      ONLINE_SALES_COLUMNS + ("load_date", "dataset"))
-    online_region = _quarantine_rows(online_survivors.where(missing_region("shipping_region")),
-                                     F.col("dataset"), "order_id",
-                                     F.array(F.lit("missing_region")))
-    return (store_bad.unionByName(store_dup).unionByName(store_region)
-            .unionByName(online_bad).unionByName(online_dup).unionByName(online_region))
+    online = online.withColumn(
+        "reasons", _reasons(online_row_rules() + [("orphan_product", F.col("_orphan"))]))
+    return (_rejected(store, "transaction_id", STORE_SALES_ORDER, "store_id", store_master)
+            .unionByName(_rejected(online, "order_id", ONLINE_SALES_ORDER, "shipping_region")))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -84,6 +85,36 @@ def test_raw_rows_equal_clean_plus_rejected(spark):
                                      + clean_online)
 
 
+def test_quarantine_names_every_broken_rule_and_each_lost_copy(spark):
+    stores = spark.createDataFrame([("S1", "a", "North", "X", "Mall", "2020-01-01"), ("S2", "b", " ", "X", "Mall", "2020-01-01")],
+                                   schemas.STORE_DIRECTORY)
+    products = spark.createDataFrame([("P1", "n", "c", "s", "1.00", "2.00", "x", "2020-01-01")], schemas.PRODUCT_MASTER)
+    early, late = dt.date(2025, 1, 2), dt.date(2025, 1, 3)
+
+    def line(tid, store="S1", qty="1", total="2.00", ts="2025-01-01 10:00:00", load=early):
+        return (tid, store, "P1", qty, "2.00", "0", total, "Cash", ts, "C1", load)
+
+    def order(oid, product="P1", region="North", qty="1", total="2.00", load=early):
+        return (oid, product, qty, "2.00", region, "Web", total, "2025-01-01 10:00:00", "C1", "false", load)
+
+    lines = [line(None, "S9", "0", "-1.00", "never"), line(None, "S9", "0", "-1.00", "never"),
+             line("T1"), line("T1"), line("T1"), line("T1", load=late), line("T2", "S2"), line("T2", "S2"), line("T3")]
+    orders = [order(None, "P9", "", "0", "-1.00"), order("O1"), order("O1", load=late), order("O2")]
+    rejected = retail.quarantine_rejects(
+        spark.createDataFrame(lines, schemas.STORE_POS_LINES), spark.createDataFrame(orders, schemas.WEB_ORDERS), None,
+        stores, products, retail.cleanse_store_master(stores))
+    bad_line = ("store_pos_lines", None, early, ("missing_id", "bad_quantity", "negative_total", "bad_time", "orphan_store"))
+    assert Counter((r["dataset"], r["record_id"], r["load_date"], tuple(r["reasons"])) for r in rejected.collect()) == {
+        bad_line: 2,
+        ("store_pos_lines", "T1", early, ("duplicate",)): 2,
+        ("store_pos_lines", "T1", late, ("duplicate",)): 1,
+        ("store_pos_lines", "T2", early, ("duplicate",)): 1,
+        ("store_pos_lines", "T2", early, ("missing_region",)): 1,
+        ("web_orders", None, early, ("missing_id", "missing_region", "bad_quantity", "negative_total", "orphan_product")): 1,
+        ("web_orders", "O1", late, ("duplicate",)): 1,
+    }
+
+
 def test_fact_key_is_unique(spark):
     m = SalesModel.load(spark, os.path.join(data_root(), "odd"))
     assert m.fact.groupBy("sale_id", "channel").count().where("count > 1").count() == 0
