@@ -63,7 +63,13 @@ def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The standard eleven checks per load of both sales sources."""
+    """Log the standard eleven checks per load of both sales sources and return them."""
+    results, log = _standard_checks(spark, folder), run_folder(spark, "validation-log")
+    append_log(results, log)
+    return spark.read.schema(results.schema).parquet(log).select(*results.columns)
+
+
+def _standard_checks(spark: SparkSession, folder: str) -> DataFrame:
     s = _sources(spark, folder)
     return quality.validate_sources(s.store_pos_lines, s.web_orders, s.store_directory,
                                     s.product_master)
@@ -71,7 +77,7 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Per load: FAILED checks and the verdict."""
-    return quality.quality_gate(validate_sources(spark, folder))
+    return quality.quality_gate(_standard_checks(spark, folder))
 
 
 def append_check_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +88,7 @@ def append_check_log(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = run_folder(spark, "dq_check_log")
     append_log(read_check_log(spark, folder), path)
-    results = validate_sources(spark, folder).select(*schemas.DQ_CHECK_LOG.fieldNames())
+    results = _standard_checks(spark, folder).select(*schemas.DQ_CHECK_LOG.fieldNames())
     append_log(results, path)
     return spark.read.schema(schemas.DQ_CHECK_LOG).parquet(path)
 

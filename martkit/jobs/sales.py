@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators import approx, marts, measures, reports, retail
 from martkit.plans.model import SalesModel
+from martkit.session import run_folder
+from martkit.sources.files import overwrite_table
 
 #: Slice applied by the dashboard pages in the published example.
 SLICE_DATES = ("2025-03-01", "2025-05-31")
@@ -57,8 +59,8 @@ def flatten_order_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected sales row with all the rules it breaks."""
-    return _model(spark, folder).quarantine
+    """Write every rejected sales row, with all the rules it breaks, as a table and return it."""
+    return spark.read.parquet(overwrite_table(_model(spark, folder).quarantine, run_folder(spark, "quarantine")))
 
 
 def slice_by_dimensions(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ Tables live below a root folder as ``<root>/<layer>/<table>``:
 * ``silver/<table>``                 -- cleansed tables; the fact is
   partitioned by ``sale_date``;
 * ``gold/<mart>``                    -- the six marts and the scorecard;
+* ``quarantine/<table>``             -- rejected sales rows and order pages with reasons;
 * ``audit/dq_check_log``             -- check results, partitioned by load.
 
 Every write replaces what it covers, so rerunning a load leaves the same
@@ -32,6 +33,7 @@ from martkit.sources.files import (
     append_log,
     land_bronze,
     overwrite_table,
+    replace_partitions,
     write_partitioned,
 )
 from martkit.sources.tables import RetailSources
@@ -105,6 +107,14 @@ def build_silver_tables(spark: SparkSession, sources: RetailSources, root: str)
     return out
 
 
+def write_quarantine(model: SalesModel, root: str) -> dict[str, str]:
+    """Write the rejected sales rows and the unreadable order pages, each with its reasons."""
+    rejected = {"rejected_sales": model.quarantine, "invalid_order_pages": model.invalid_pages}
+    return run_concurrently({
+        name: (lambda df=df, name=name: overwrite_table(df, _path(root, "quarantine", name)))
+        for name, df in rejected.items()})
+
+
 # --------------------------------------------------------------------------- gold
 
 def write_gold(spark: SparkSession, root: str) -> dict[str, str]:
@@ -129,10 +139,10 @@ def write_gold(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def gold_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and total revenue of each written mart."""
+    """Rows and total revenue of each written mart; whole cents are summed, so equal marts agree."""
     parts = [spark.read.parquet(_path(root, "gold", m))
              .agg(F.count(F.lit(1)).cast(T.LongType()).alias("rows"),
-                  F.sum(MART_REVENUE[m]).cast(T.DoubleType()).alias("total_revenue"))
+                  F.sum(F.col(MART_REVENUE[m]).cast(T.DecimalType(38, 2))).cast(T.DoubleType()).alias("total_revenue"))
              .select(F.lit(m).alias("table_name"), "rows", "total_revenue") for m in GOLD_MARTS]
     out = parts[0]
     for p in parts[1:]:
@@ -278,8 +288,9 @@ def run_daily_load(spark: SparkSession, sources: RetailSources, root: str, load_
                               None, None, None)
 
     write_silver(model, root)
+    write_quarantine(model, root)
     write_gold(spark, root)
-    overwrite_table(quality.dq_scorecard(logged), _path(root, "gold", "dq_scorecard"))
+    replace_partitions(quality.dq_scorecard(logged), _path(root, "gold", "dq_scorecard"), ["load_date"])
     fact = read_fact(spark, root)
     out = fact.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("region").alias("r")).collect()[0]
     return DailyRunResult(str(load_date), verdict, failed, checks_run, raw_store, raw_online,
@@ -305,9 +316,10 @@ def run_full_refresh(spark: SparkSession, sources: RetailSources, root: str,
     log_results(spark, log_path, results, history)
     model = SalesModel(sources)
     write_silver(model, root)
+    write_quarantine(model, root)
     write_gold(spark, root)
     log = spark.read.schema(schemas.DQ_CHECK_LOG).parquet(log_path)
-    overwrite_table(quality.dq_scorecard(log), _path(root, "gold", "dq_scorecard"))
+    write_partitioned(quality.dq_scorecard(log), _path(root, "gold", "dq_scorecard"), ["load_date"])
     fact = read_fact(spark, root)
     m = _metrics({
         "raw_store_rows": _count(sources.store_pos_lines),

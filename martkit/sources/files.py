@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: CSV dialect of the drops: header, comma, double quote, backslash escape.
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": "\\"}
+#: CSV dialect of the drops: header, comma, double quote, backslash escape; quoted values may
+#: hold line breaks, so one task reads a whole file.
+CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": "\\", "multiLine": "true"}
+#: Landed CSV files stay this short, so that many tasks can read a large load.
+CSV_ROWS_PER_FILE = 1_000_000
 #: Writers keep values exactly as given (no trimming) and write NULL as empty.
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": "",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -87,7 +90,7 @@ def land_bronze(df: DataFrame, root: str, source: str, fmt: str = "csv",
     writer = (df.hint("rebalance", by).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy(by))
     if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS, quoteAll="true").csv(path)
+        writer.options(**CSV_WRITE_OPTIONS, quoteAll="true", maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
     else:
         writer.format(fmt).save(path)
     return path

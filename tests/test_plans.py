@@ -11,7 +11,8 @@ from martkit import schemas
 from martkit.operators import quality
 from martkit.plans import pipeline
 from martkit.plans.incremental import IncrementalFact, all_loads, apply_loads_in_turn, load_increment
-from martkit.sources.files import append_log, read_csv_raw, replace_partitions
+from martkit.plans.landing import read_bronze
+from martkit.sources.files import append_log, land_bronze, read_csv_raw, replace_partitions
 from martkit.sources.tables import RetailSources, read_check_log
 from tests.helpers import data_root
 
@@ -89,14 +90,14 @@ def test_incremental_resume_after_a_crash(spark):
 
 
 def test_drop_csv_round_trip_keeps_text(spark):
-    rows = [("T1", " STR-1", "P", "1", "2.00", "0", "2.00", None, "2025-01-01 10:00:00", "C,1", dt.date(2025, 1, 2)),
+    rows = [("T1", " STR-1", "P", "1", "2.00", "0", "2.00", None, "2025-01-01 10:00:00", "C,1\n2", dt.date(2025, 1, 2)),
             ("T2", "", "P", 'say "hi"', "", "0", "NaN", "Cash", "", None, dt.date(2025, 1, 3))]
     df = spark.createDataFrame(rows, schemas.STORE_POS_LINES)
     path = _fresh() + "/drop"
     from martkit.sources.files import CSV_WRITE_OPTIONS
     df.write.options(**CSV_WRITE_OPTIONS).partitionBy("load_date").csv(path)
     back = {r["transaction_id"]: r for r in read_csv_raw(spark, path, schemas.STORE_POS_LINES).collect()}
-    assert back["T1"]["store_id"] == " STR-1" and back["T1"]["customer_id"] == "C,1"
+    assert back["T1"]["store_id"] == " STR-1" and back["T1"]["customer_id"] == "C,1\n2" and len(back) == 2
     assert back["T1"]["payment_method"] is None and back["T2"]["store_id"] is None
     assert back["T2"]["quantity"] == 'say "hi"' and back["T2"]["load_date"] == dt.date(2025, 1, 3)
 
@@ -112,6 +113,13 @@ def test_overwrite_refuses_its_own_input(spark):
         pass
 
 
+def test_landed_csv_keeps_line_breaks(spark):
+    rows = [("T1", "S", "P", "1", "2.00", "0", "2.00", "Card\nor cash", "2025-01-01 10:00:00", "C", dt.date(2025, 1, 2))]
+    root = _fresh()
+    land_bronze(spark.createDataFrame(rows, schemas.STORE_POS_LINES), root, "store_pos_lines")
+    assert [tuple(r) for r in read_bronze(spark, root, "store_pos_lines").collect()] == rows
+
+
 def test_compaction_keeps_the_fact(spark):
     s = RetailSources.from_folder(spark, os.path.join(data_root(), "sf0.001"))
     loads = all_loads(s)
