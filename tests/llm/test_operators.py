@@ -1,5 +1,7 @@
 """Text operators on small rows made up for the tests, odd rows included."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from martkit.llm import align_lines, decontaminate, jaccard_join, licenses, main_text, pseudo_likelihood, quality_crf, quality_rules
@@ -61,3 +63,24 @@ def test_quality_statistics_and_scores_take_odd_rows(spark, odd):
 def test_pseudo_likelihood_scores_every_row(odd):
     rows = {r.doc_id: r for r in pseudo_likelihood.pseudo_likelihood(odd).collect()}
     assert len(rows) == 8 and rows[1].log_likelihood == 0 and rows[1].mean_log_likelihood is None and rows[4].log_likelihood < 0
+
+
+def test_made_up_words_with_usual_endings_score_low(spark):
+    stems = [a + b for a in ("bak", "cal", "dar", "far", "hol", "mar", "pac", "tur", "wal", "win") for b in ("", "d", "k", "l", "m", "n", "p", "r", "s", "t")]
+    real = [(i, " ".join(stems[(i * 31 + k * k * 7 + k) % 100] + "ing" for k in range(200))) for i in range(150)]
+    nonsense = " ".join("".join(chr(97 + (k * 7 + j * j * 5 + k // 26) % 26) for j in range(5)) + "ing" for k in range(200))  # made up for the test
+    docs = spark.createDataFrame([*real, (999, nonsense)], "doc_id long, text string")
+    mean = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.pseudo_likelihood(docs).collect()}
+    assert mean[999] < min(mean[i] for i, _ in real) - 3
+
+
+def test_tokens_hold_the_whole_text():
+    texts = pa.array(["The cat-flap cost 12.50 euros", None, "", "  Straße\n"])
+    token, owner, words = pseudo_likelihood.Vocabulary(np.zeros(0, np.uint64)).encode(texts)
+    spelled = bytes(((token - pseudo_likelihood.RUNS) % 256).tolist())
+    assert spelled == "Thecat-flapcost12.50eurosStraße".encode() and words.tolist() == [5, 0, 0, 1] and owner[-1] == 3
+    assert np.flatnonzero(token < pseudo_likelihood.RUNS + 256).tolist() == [0, 3, 11, 15, 20, 25]
+    net = pseudo_likelihood.untrained(np.array([5, 3]))
+    every = np.arange(pseudo_likelihood.TOKENS)
+    around = pseudo_likelihood.neighbours(every[:1], every[:1]).repeat(len(every), axis=0)
+    assert np.exp(pseudo_likelihood.predict(net, around, every).astype(float)).sum() == pytest.approx(1, abs=1e-4)
