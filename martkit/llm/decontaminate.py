@@ -2,10 +2,12 @@
 
 Every text becomes a template: numbers, units after numbers and capitalised names inside
 a sentence turn into typed placeholders; other words lose outer punctuation and case.
-Windows of template words are joined by hash with those of the benchmark.  Matches that
-line up are then checked slot by slot: a value of the item must always meet the same
-value in the document, and the other way round.  A document leaks an item if consistent
-windows make up at least half of the item.
+Windows of template words are joined by hash with those of the benchmark; windows with more
+slots than plain words must match literally.  Matches near each other are then checked slot
+by slot: a value of the item must always meet the same value in the document, and the other
+way round.  What consistent windows cover is added up, so inserted, dropped or changed words
+only cost the windows they touch.  A document leaks an item if as many words are covered as
+half of the item's windows in a row would cover.
 
 The benchmark's windows go to the tasks in blocks of bounded size, and each block is
 matched against all documents.  Documents themselves are never shuffled.
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 from martkit.llm.packed import WHITE, Texts, byte_set, chain, pieces
 
-#: Template words in a window; an item with fewer is one window.
+#: Template words in a window.  An item with no more is one window; one with up to twice as many
+#: has shorter windows, so that some fit on either side of a changed word.
 WINDOW = 8
 #: Benchmark words sent to the tasks at a time.
 BLOCK_WORDS = 1_000_000
@@ -62,69 +65,98 @@ class Template:
         unit = after_number & np.isin(self.values, _hashes_of(UNITS))
         name = CAPITALS[raw.data[starts]] & ~opens & ~number & ~unit if len(starts) else first
         self.slot = number * 1 + unit * 2 + name * 3
-        self.words = np.where(self.slot > 0, self.slot.astype(np.uint64), self.values)
         self.first = np.searchsorted(self.owner, np.arange(raw.n + 1))
-
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and place of the windows that have at least as many plain words as slots."""
-        joined = chain(self.words, width)
-        plain = np.r_[0, np.cumsum(self.slot == 0)]
+        #: The slots if each text went on after a word that ends no sentence, as below a heading.
+        self.continued = np.where(first & (self.slot == 0) & CAPITALS[raw.data[starts]], 3, self.slot) if len(starts) else self.slot
+
+    def windows(self, width: int, slot: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and place of all windows; those with more slots than plain words have the hash of their values."""
+        slot = self.slot if slot is None else slot
+        joined = chain(np.where(slot > 0, slot.astype(np.uint64), self.values), width)
+        plain = np.r_[0, np.cumsum(slot == 0)]
         n = len(joined)
-        place = np.flatnonzero((self.owner[:n] == self.owner[width - 1 :][:n])
-                               & (2 * (plain[width:][:n] - plain[:n]) >= width)) if n else np.zeros(0, np.int64)
+        place = np.flatnonzero(self.owner[:n] == self.owner[width - 1 :][:n]) if n else np.zeros(0, np.int64)
+        literal = 2 * (plain[place + width] - plain[place]) < width
+        if literal.any():
+            joined[place[literal]] = chain(self.values, width)[place[literal]]
         return joined[place], place
 
 
 class BenchmarkBlock:
     """The windows of some benchmark items, ready for lookup."""
 
-    def __init__(self, items: list[int], texts: list[str]):
+    def __init__(self, items: list[int], texts: list[str], least_share: float):
         self.items = items
         self.template = Template(pa.array(texts, pa.string()))
-        sizes = np.diff(self.template.first)
+        self.sizes = np.diff(self.template.first)
+        widths = np.where(self.sizes > WINDOW, np.minimum((self.sizes - 1) // 2, WINDOW), self.sizes)
+        self.total = self.sizes - widths + 1
+        self.least_words = least_share * np.maximum(self.sizes - WINDOW + 1, 1) + np.minimum(self.sizes, WINDOW) - 1
         self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self.total = np.zeros(len(items), np.int64)
-        for width in np.unique(np.minimum(sizes[sizes > 0], WINDOW)).tolist():
+        for width in np.unique(widths[self.sizes > 0]).tolist():
             hashes, place = self.template.windows(width)
-            fits = np.minimum(sizes, WINDOW)[self.template.owner[place]] == width
+            others, _ = self.template.windows(width, self.template.continued)
+            changed = others != hashes
+            hashes, place = np.r_[hashes, others[changed]], np.r_[place, place[changed]]
+            fits = widths[self.template.owner[place]] == width
             order = np.argsort(hashes[fits], kind="stable")
             self.tables[width] = hashes[fits][order], place[fits][order]
-            self.total += np.bincount(self.template.owner[place[fits]], minlength=len(items))
 
-    def _consistent(self, width: int, document: Template, pairs: list[tuple[int, int]]) -> tuple[int, bool]:
-        """Item windows found with one-to-one slot values, and whether all values are equal."""
-        there, back = {}, {}
-        kept, equal = set(), True
+    def _agreeing(self, width: int, document: Template, pairs: list[tuple[int, int]], there: dict, back: dict) -> list[tuple[int, int]]:
+        """The matches whose slot values agree one to one with those in ``there`` and ``back``, which grow."""
+        kept = []
         for at, own in pairs:
-            slots = [(int(self.template.values[own + k]), int(document.values[at + k]))
+            slots = [(int(self.template.values[own + k]), int(document.values[at + k]), self.template.slot[own + k] > 0)
                      for k in range(width) if document.slot[at + k]]
-            if all(there.get(a, b) == b and back.get(b, a) == a for a, b in slots):
-                there |= dict(slots)
-                back |= {b: a for a, b in slots}
-                kept.add(own)
-                equal = equal and all(a == b for a, b in slots)
-        return len(kept), equal
-
-    def leaks(self, column: pa.Array, least_share: float) -> list[tuple[int, int, int, int, bool]]:
+            if all(there.get(a, b) == b and back.get(b, a) == a and (free or a == b) for a, b, free in slots):
+                there |= {a: b for a, b, _ in slots}
+                back |= {b: a for a, b, _ in slots}
+                kept.append((at, own))
+        return kept
+
+    def _consistent(self, width: int, document: Template, pairs: list[tuple[int, int]]) -> tuple[int, int, bool]:
+        """Item words and windows found with one-to-one slot values, and whether all values are equal.
+
+        Matches at the same distance are one alignment; the longest decides on the values first.
+        """
+        lines: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for at, own in pairs:
+            lines[at - own].append((at, own))
+        there, back, kept = {}, {}, set()
+        for line in sorted((self._agreeing(width, document, x, {}, {}) for x in lines.values()), key=len, reverse=True):
+            kept |= {own for _, own in self._agreeing(width, document, line, there, back)}
+        return _covered(kept, width), len(kept), all(a == b for a, b in there.items())
+
+    def leaks(self, column: pa.Array) -> list[tuple[int, int, int, int, bool]]:
         """(text number, item, windows found, windows of the item, whether literal) for each leak."""
         document, out = Template(column), []
         for width, (known, places) in self.tables.items():
             hashes, place = document.windows(width)
             low, high = np.searchsorted(known, hashes, "left"), np.searchsorted(known, hashes, "right")
-            runs: dict[tuple[int, int, int], list[tuple[int, int]]] = defaultdict(list)
+            near: dict[tuple[int, int], list[list[tuple[int, int]]]] = defaultdict(list)
             for k in np.flatnonzero(high > low):
                 at = int(place[k])
-                for own in places[low[k] : high[k]].tolist():  # same item and same distance: one alignment
-                    runs[int(document.owner[at]), int(self.template.owner[own]), at - own].append((at, own))
-            best: dict[tuple[int, int], tuple[int, bool]] = {}
-            for (text, item, _), pairs in runs.items():
-                if len(pairs) >= least_share * self.total[item]:
-                    best[text, item] = max(best.get((text, item), (0, False)), self._consistent(width, document, pairs))
-            out += [(text, self.items[item], n, int(self.total[item]), equal) for (text, item), (n, equal) in best.items()
-                    if n >= least_share * self.total[item]]
+                for own in places[low[k] : high[k]].tolist():
+                    item = int(self.template.owner[own])
+                    groups = near[int(document.owner[at]), item]
+                    if not groups or at - groups[-1][-1][0] > self.sizes[item]:  # too far to be the same copy
+                        groups.append([])
+                    groups[-1].append((at, own))
+            for (text, item), groups in near.items():
+                least = self.least_words[item]
+                found = [self._consistent(width, document, pairs) for pairs in groups if _covered({own for _, own in pairs}, width) >= least]
+                words, n, equal = max(found, default=(0, 0, False))
+                if found and words >= least:
+                    out.append((text, self.items[item], n, int(self.total[item]), equal))
         return out
 
 
+def _covered(windows: set[int], width: int) -> int:
+    """How many words lie in at least one of the windows."""
+    starts = sorted(windows)
+    return sum(min(width, b - a) for a, b in zip(starts, starts[1:])) + (width if starts else 0)
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
     """Items in blocks of about BLOCK_WORDS words, one block at a time on the driver."""
     items, texts, words = [], [], 0
@@ -143,15 +175,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     """One row for each document and benchmark item whose passage it holds.
 
     Columns: doc_id, item_id, n_windows (found), item_windows (in the item), literal (no slot
-    differs).  NULL and empty texts hold nothing; an empty benchmark gives no rows.  Edits
-    that shift words start a new alignment; the best one counts.
+    differs).  NULL and empty texts hold nothing; an empty benchmark gives no rows.
     """
     found = None
     for items, texts in _blocks(benchmark):
         def leaks(batches: Iterator[pa.RecordBatch], items=items, texts=texts) -> Iterator[pa.RecordBatch]:
-            block = BenchmarkBlock(items, texts)
+            block = BenchmarkBlock(items, texts, least_share)
             for batch in pieces(batches, "text"):
-                rows = block.leaks(batch.column("text"), least_share)
+                rows = block.leaks(batch.column("text"))
                 ids = batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64()))
                 rest = [pa.array([r[k] for r in rows], kind) for k, kind in ((1, pa.int64()), (2, pa.int64()), (3, pa.int64()), (4, pa.bool_()))]
                 yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), *rest],

@@ -40,6 +40,18 @@ def test_changed_numbers_and_names_still_leak(spark):
     assert sorted((r.doc_id, r.item_id, r.literal) for r in found) == [(1, 5, True), (2, 5, False)]
 
 
+def test_edited_short_and_slot_heavy_items_leak(spark):
+    long = " ".join(f"{a}{b}" for b in ("en", "ow", "ish") for a in WORDS)[:240].rsplit(" ", 1)[0].split()
+    short, units, question = [word[::-1] for word in long[:20]], "Convert 12 km 300 m to mm", "What is the largest lake of northern Finland"
+    docs = [(1, " ".join([*long[:19], "inserted", *long[19:]])), (2, " ".join([*short[:10], "changed", *short[11:]])),
+            (3, f"Exercise. {units}"), (4, f"A heading\n{question}"), (5, "A heading\nWhere is the largest lake of northern Finland"),
+            (6, " ".join(long[:8])), (7, "Convert 15 km 200 m to mm")]
+    items = [(1, " ".join(long)), (2, " ".join(short)), (3, units), (4, question)]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3), (4, 4)}
+
+
 def test_licence_families(spark):
     docs = [(1, "Text\nReleased under the MIT License."), (2, "He renewed his driving license."), (3, None), (4, "Licensed under CC BY-NC 4.0.")]
     found = licenses.license_paragraphs(spark.createDataFrame(docs, "doc_id long, text string")).collect()
