@@ -7,7 +7,8 @@ text found on every page has entropy one.  Branches of low importance are remove
 
 Some branches need no statistics: elements and labels that never hold the article (menus,
 footers, forms, adverts, reader comments, ...) go, and text inside ``article`` or ``main``
-stays.  That also serves hosts with too few pages to compare.
+stays.  That also serves hosts with too few pages to compare.  A label around the only article
+of a page, as in ``layout has-sidebar``, describes the layout and removes nothing.
 """
 
 from __future__ import annotations
@@ -38,15 +39,16 @@ NOISE = set("ad ads advert adverts advertisement advertising sponsor sponsored b
 LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.5
 
 
-def page_blocks(page: str) -> list[tuple[str, bool, str]]:
+def page_blocks(page: str, wrapped: bool = False) -> list[tuple[str, bool, str]]:
     """Blocks of text in page order as (element path, inside the article, text).
 
     Branches that never hold content are left out.  White space within a block is one space.
+    ``wrapped`` ignores the labels of elements around an article; it is set where no article is found without.
     """
     stack: list[tuple[str, str, bool, bool]] = []  # tag, path, noise, inside the article
     blocks: list[tuple[str, bool, str]] = []
     parts: list[str] = []
-    at = 0
+    at, hidden = 0, False
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -87,11 +89,16 @@ def page_blocks(page: str) -> list[tuple[str, bool, str]]:
         _, path, noise, inside = stack[-1] if stack else ("", "", False, False)
         labels = {w for x in LABELS.findall(found[4]) for w in re.findall("[a-z]+", x.lower())} if found[4] else set()
         named = "." + "-".join(sorted(labels)) if labels else ""
+        if noise and tag in CONTENT:
+            hidden = True
+            noise = not wrapped or any(outer in NEVER_CONTENT for outer, *_ in stack)
         noise = noise or tag in NEVER_CONTENT or tag not in ("html", "body", "main") and not NOISE.isdisjoint(labels)
         stack.append((tag, path if tag in INLINE else f"{path}/{tag}{named}", noise, inside or tag in CONTENT))
     if not (stack and stack[-1][2]):
         parts.append(page[at:])
     flush()
+    if hidden and not wrapped and not any(inside for _, inside, _ in blocks):
+        return page_blocks(page, wrapped=True)
     return blocks
 
 
@@ -106,12 +113,12 @@ def _blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def template_paths(blocks: DataFrame) -> DataFrame:
     """The style tree's verdict: for each host the paths of low importance, as (host, paths).
 
-    ``blocks`` has host, page_id and an array ``blocks`` of (path, article, text).
+    ``blocks`` has host and an array ``blocks`` of (path, article, text).  Copies count as one page.
     """
-    text = (blocks.select("host", "page_id", F.explode("blocks").alias("b")).where(~F.col("b.article"))
-            .select("host", "page_id", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("text")))
-    pages = text.groupBy("host", "path", "text").agg(F.count_distinct("page_id").alias("pages"))
-    seen = text.groupBy("host", "path").agg(F.count_distinct("page_id").alias("all_pages"))
+    text = (blocks.select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b")).where(~F.col("b.article"))
+            .select("host", "page", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("text")))
+    pages = text.groupBy("host", "path", "text").agg(F.count_distinct("page").alias("pages"))
+    seen = text.groupBy("host", "path").agg(F.count_distinct("page").alias("all_pages"))
     importance = (pages.groupBy("host", "path").agg((F.sum(F.col("pages") * F.log("pages")) / F.sum("pages")).alias("entropy"))
                   .join(seen, ["host", "path"]).where(F.col("all_pages") >= LEAST_PAGES)
                   .where(1 - F.col("entropy") / F.log("all_pages") < LEAST_IMPORTANCE))
@@ -127,7 +134,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
     parsed = pages.select("page_id", "url", host.alias("host"),
                           F.arrow_udf(_blocks, "array<struct<path:string,article:boolean,text:string>>")("html").alias("blocks"))
-    judged = parsed.join(template_paths(parsed.select("host", "page_id", "blocks")), "host", "left")
+    judged = parsed.join(template_paths(parsed.select("host", "blocks")), "host", "left")
     kept = F.filter("blocks", lambda b: b["article"] | F.col("paths").isNull() | ~F.array_contains("paths", b["path"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return judged.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -65,6 +65,19 @@ def test_main_text_of_a_page():
     assert [text for _, _, text in main_text.page_blocks(page)] == ["A & B", "One two", "Three four"]
 
 
+def test_label_around_the_only_article_keeps_it():
+    wrapped = "<body><div class='layout has-sidebar'><p>Tags</p><article><p>Story</article></div>"
+    assert [text for _, _, text in main_text.page_blocks(wrapped)] == ["Story"]
+    assert [text for _, _, text in main_text.page_blocks(wrapped + "<article>Other</article>")] == ["Other"]
+    assert main_text.page_blocks("<aside><article>Teaser</article></aside>") == []
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    rows = [(i, "http://a.example/x", f"<body><div><p>{'Copy' if i < 8 else f'Text {i}'}</p></div>") for i in range(10)]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in out} == {i: "Copy" if i < 8 else f"Text {i}" for i in range(10)}
+
+
 def test_quality_statistics_and_scores_take_odd_rows(spark, odd):
     none = spark.createDataFrame([], "doc_id long, quality int")
     rows = {r.doc_id: r for r in quality_rules.judge(odd, quality_rules.fit(odd, none)).collect()}
