@@ -10,12 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.llm import (align_lines, bpe, decontaminate, jaccard_join, licenses, main_text, pseudo_likelihood,
-                         quality_crf, quality_rules, repeated_bytes)
+                         quality_crf, quality_rules, repeated_bytes, repeated_windows, token_alignment)
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE vocabulary below the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level BPE, below the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +75,13 @@ def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 100-byte strings that occur earlier, as digests."""
     return repeated_bytes.remove_repeated_bytes(documents(spark, folder)).drop("kept")
+
+
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 13 words that an earlier one holds, as digests."""
+    return repeated_windows.kept_digests(repeated_windows.remove_repeated_windows(documents(spark, folder)))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the sentencepiece tokens of every document match, as digests."""
+    return token_alignment.alignment_digests(documents(spark, folder), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
