@@ -28,7 +28,7 @@ from martkit.llm.repeated_bytes import packed_texts
 from martkit.llm.word_text import Words, least_of
 from martkit.session import run_folder
 
-WIDTH, GRAM = 13, 3
+WIDTH, GRAM = 13, 2
 #: Windows that travel together at most; more only occur in texts that repeat themselves.
 LONGEST_STRETCH = 100
 #: Stretches sorted at a time.
@@ -50,7 +50,11 @@ def stretches(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(minimiser, words, doc_id, start, n); words are NULL where all windows are repeats."""
+    """(minimiser, words, doc_id, place); words are NULL where all windows are repeats.
+
+    Four bytes of the minimiser are enough to find the bucket, and ``place`` holds the first
+    word and the number of windows, so that little besides the words is shuffled.
+    """
     known, holder = np.zeros(REMEMBERED, np.uint64), np.zeros(REMEMBERED, np.int64)
     for batch in pieces(batches, "text"):
         words = Words(batch.column("text"))
@@ -68,9 +72,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, begin, end = words.data.tobytes(), words.at[first], words.at[last] + words.size[last]
         packed = [None if gone else data[b:e] for gone, b, e in zip(repeat.tolist(), begin.tolist(), end.tolist())]
         spread = np.where(repeat, mix(first.astype(np.uint64)), minimiser)  # repeats may go anywhere
-        yield pa.RecordBatch.from_arrays([pa.array(spread.view(np.int64)), pa.array(packed, pa.binary()), pa.array(ids),
-                                          pa.array(first - words.first[words.owner[first]]), pa.array(n)],
-                                         names=["minimiser", "words", "doc_id", "start", "n"])
+        place = (first - words.first[words.owner[first]]) << 8 | n
+        yield pa.RecordBatch.from_arrays([pa.array(spread.astype(np.uint32).view(np.int32)), pa.array(packed, pa.binary()),
+                                          pa.array(ids), pa.array(place)], names=["minimiser", "words", "doc_id", "place"])
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -120,7 +124,8 @@ def _same_windows(words: pa.Array, first: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, start, n, window): repeated windows in runs, and with their words those still open."""
     for batch, crowded in _parts(batches):
-        ids, start, n = (batch.column(k).to_numpy() for k in ("doc_id", "start", "n"))
+        ids, packed_place = (batch.column(k).to_numpy() for k in ("doc_id", "place"))
+        start, n = packed_place >> 8, packed_place & 255
         gone = batch.column("words").is_null().to_numpy(zero_copy_only=False)
         key = batch.column("minimiser").to_numpy()
         alone = np.r_[True, key[1:] != key[:-1]] & np.r_[key[1:] != key[:-1], True] if len(key) else gone
@@ -157,7 +162,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, start, n): first words, in runs, of the windows that an earlier document holds."""
     folder = run_folder(docs.sparkSession, "repeated-windows")
     (docs.select(F.col("doc_id").cast("long"), "text")
-     .mapInArrow(_pack, "minimiser long, words binary, doc_id long, start long, n long").repartition("minimiser")
+     .mapInArrow(_pack, "minimiser int, words binary, doc_id long, place long").repartition("minimiser")
      .sortWithinPartitions("minimiser")
      .mapInArrow(_count, "doc_id long, start long, n long, window string").write.parquet(folder))
     found = docs.sparkSession.read.parquet(folder)
