@@ -69,10 +69,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earliest = np.where(known[slot] == key, np.minimum(holder[slot], earliest[group]), earliest[group])
         known[slot], holder[slot] = key, earliest
         repeat = ids > earliest
+        new = np.flatnonzero(~repeat | ~np.r_[False, repeat[:-1]] | np.r_[True, first[1:] != (first + n)[:-1]])
+        if len(new):  # neighbouring repeats make one row
+            minimiser, first, last, ids, repeat, n = minimiser[new], first[new], last[np.r_[new[1:], len(n)] - 1], ids[new], repeat[new], np.add.reduceat(n, new)
         data, begin, end = words.data.tobytes(), words.at[first], words.at[last] + words.size[last]
         packed = [None if gone else data[b:e] for gone, b, e in zip(repeat.tolist(), begin.tolist(), end.tolist())]
         spread = np.where(repeat, mix(first.astype(np.uint64)), minimiser)  # repeats may go anywhere
-        place = (first - words.first[words.owner[first]]) << 8 | n
+        place = (first - words.first[words.owner[first]]) << 24 | n
         yield pa.RecordBatch.from_arrays([pa.array(spread.astype(np.uint32).view(np.int32)), pa.array(packed, pa.binary()),
                                           pa.array(ids), pa.array(place)], names=["minimiser", "words", "doc_id", "place"])
 
@@ -125,7 +128,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, start, n, window): repeated windows in runs, and with their words those still open."""
     for batch, crowded in _parts(batches):
         ids, packed_place = (batch.column(k).to_numpy() for k in ("doc_id", "place"))
-        start, n = packed_place >> 8, packed_place & 255
+        start, n = packed_place >> 24, packed_place & 0xFFFFFF
         gone = batch.column("words").is_null().to_numpy(zero_copy_only=False)
         key = batch.column("minimiser").to_numpy()
         alone = np.r_[True, key[1:] != key[:-1]] & np.r_[key[1:] != key[:-1], True] if len(key) else gone

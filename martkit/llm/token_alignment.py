@@ -16,7 +16,8 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,47 +27,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martkit.llm.bpe import WORDS, token_texts
+from martkit.llm.bpe import SPACE, WORDS, token_texts
 from martkit.llm.packed import pieces
 from martkit.session import run_folder
 
 #: White space of this length goes to the slower library; it overflows the stack of the faster one.
 LONG_SPACE = re.compile(r"\s{20000}")
+#: White space and the word after it; only a space or line break after a word starts a new part.
+PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:(?![ \n])[{SPACE}]+[^{SPACE}]*)*|[{SPACE}]+")
+#: A worker remembers the alignment of about this many parts.
+REMEMBERED_PARTS = 200_000
+#: Tokens looked at together, unless one document has more.
+TOKENS_AT_ONCE = 500_000
 GROUPS = "doc_id long, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>"
 
 
 class Pair:
-    """Both tokenizers, from the text of a ``tokenizer.json`` and the bytes of a model file."""
+    """Both tokenizers, from the text of a ``tokenizer.json`` and the bytes of a model file.
+
+    No token of either crosses from a word to a space or line break after it.  A text is therefore
+    aligned in parts of white space and the word that follows, and frequent parts are looked up.
+    """
 
     def __init__(self, definition: str, model: bytes):
         spec = json.loads(definition)
         special = {t["id"] for t in spec["added_tokens"]}
-        self.a_texts = token_texts(definition)
-        ranks = {raw: i for i, raw in self.a_texts.items() if i not in special}
+        a_texts = token_texts(definition)
+        ranks = {raw: i for i, raw in a_texts.items() if i not in special}
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         order = [spec["model"]["vocab"][left + right] for left, right in merges]
         if order != sorted(order):
             raise ValueError("the ids of the byte-level vocabulary must rise in the order of its merges")
+        self.definition = definition
         self.fast = tiktoken.Encoding("byte level", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
-        self.slow = Tokenizer.from_str(definition)
-        self.slow.encode_special_tokens = True
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        if any(re.search(f"[^▁{SPACE}][▁\n]", name) for name in names):
+            raise ValueError("pieces must not hold a space or line break after other characters")
         self.b_texts = [bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
-        self.a_size = np.zeros(max(self.a_texts) + 1, np.int64)
-        self.a_size[list(self.a_texts)] = [len(raw) for raw in self.a_texts.values()]
+        self.space = self.model.piece_to_id("▁")
+        self.a_size = np.zeros(max(a_texts) + 1, np.int64)
+        self.a_size[list(a_texts)] = [len(raw) for raw in a_texts.values()]
         self.b_size = np.array([len(raw) for raw in self.b_texts])
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """The ids of both for each text after one space; none where B doesn't keep its bytes."""
-        for text, b in zip(texts, self.model.encode(texts, num_threads=1)):
-            if not text or b"".join(map(self.b_texts.__getitem__, b)) != b" " + text.encode():
-                yield [], []
-            elif len(text) >= 20_000 and LONG_SPACE.search(text):
-                yield self.slow.encode(" " + text, add_special_tokens=False).ids, b
-            else:
-                yield self.fast.encode_ordinary(" " + text), b
+        self.known: dict[str, tuple[bytes, ...] | None] = {}
+
+    @cached_property
+    def slow(self) -> Tokenizer:
+        slow = Tokenizer.from_str(self.definition)
+        slow.encode_special_tokens = True
+        return slow
+
+    def _learn(self, parts: list[str]) -> None:
+        """Align each part by itself; None if B doesn't keep its bytes."""
+        # B puts a space before what it is given
+        for part, b in zip(parts, self.model.encode([part.removeprefix(" ") for part in parts], num_threads=1)):
+            b = b if part[0] == " " and part != " " else [self.space] if part == " " else b[1:]
+            if b"".join(map(self.b_texts.__getitem__, b)) != part.encode():
+                self.known[part] = None
+                continue
+            a = self.fast.encode_ordinary(part) if len(part) < 20_000 or not LONG_SPACE.search(part) else self.slow.encode(part, add_special_tokens=False).ids
+            a_cut, b_cut = common_cuts(np.cumsum(self.a_size[a]).tolist(), np.cumsum(self.b_size[b]).tolist())
+            self.known[part] = tuple(np.array(x, np.int32).tobytes() for x in (a, b, np.diff(a_cut, prepend=0), np.diff(b_cut, prepend=0)))
+
+    def align(self, texts: list[str]) -> list[tuple[bytes, ...]]:
+        """Ids of A and of B, and how many of each every group takes, for each text after one space."""
+        cut = [PARTS.findall(" " + text) if text else [] for text in texts]
+        new = list(set(chain.from_iterable(cut)) - self.known.keys())
+        self._learn(new)
+        out = []
+        for parts in cut:
+            found = list(map(self.known.__getitem__, parts))
+            out.append(tuple(map(b"".join, zip(*found))) if found and None not in found else (b"",) * 4)
+        if len(self.known) > REMEMBERED_PARTS:
+            self.known = {}
+        for part in new:
+            if len(part) > 100:
+                self.known.pop(part, None)
+        return out
 
 
 def common_cuts(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int]]:
@@ -83,9 +121,9 @@ def _tokenizers(definition, model) -> Pair:
     return Pair(definition.value, model.value)
 
 
-def _lists(rows: list[np.ndarray]) -> pa.Array:
-    edge = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(edge), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]).astype(np.int32)))
+def _lists(rows: tuple[bytes, ...]) -> pa.Array:
+    edge = np.cumsum([0, *(len(x) // 4 for x in rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(edge), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
 def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -103,17 +141,22 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _tokenizers(*files)
         for batch in pieces(batches, "text"):
-            columns: tuple[list, ...] = [], [], [], []
-            for a, b in both.encode([text or "" for text in batch.column("text").to_pylist()]):
-                a, b = np.array(a, np.int32), np.array(b, np.int32)
-                a_cut, b_cut = common_cuts(np.cumsum(both.a_size[a]).tolist(), np.cumsum(both.b_size[b]).tolist())
-                for column, values in zip(columns, (a, b, np.diff(a_cut, prepend=0), np.diff(b_cut, prepend=0))):
-                    column.append(values)
+            columns = list(zip(*both.align([text or "" for text in batch.column("text").to_pylist()]))) or [()] * 4
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(_lists, columns)], names=["doc_id", "a_ids", "b_ids", "a_counts", "b_counts"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, GROUPS)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of rows that hold about TOKENS_AT_ONCE tokens of A."""
+    for batch in batches:
+        edge, start = batch.column("a_ids").offsets.to_numpy(), 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(edge, edge[start] + TOKENS_AT_ONCE, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _flat(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(name).flatten().to_numpy()
 
@@ -124,7 +167,7 @@ def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         a, b = _links(batch)
         pair, times = np.unique(b << 32 | a, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times)], names=["pair", "times"])
@@ -171,7 +214,7 @@ def alignment_digests(docs: DataFrame, byte_file: str, piece_file: str) -> DataF
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, links, best = table.value
         names = [b"%d%c" % (i, mark) for i in range(1 << 17) for mark in b",|;"]
-        for batch in batches:
+        for batch in _parts(batches):
             a, b = _links(batch)
             at = np.searchsorted(known, b << 32 | a)
             groups = batch.column("a_counts").offsets.to_numpy().astype(np.int64)

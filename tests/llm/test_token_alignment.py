@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -16,6 +17,9 @@ TEXTS = {0: None, 1: "", 2: " ", 3: "a  b", 4: "Straße naïve 😀 � x", 5: "
          8: "unbelievable tokenization of internationalisation, 12345 times", 9: "unbelievable tokenization", 10: "\n" * 60_000, 11: "z" * 40_000,
          12: "a\x00b", 13: "unbelievable tokenization", 14: "é̂ 한국어 עברית"}
 
+SIGNS = ["a", "The", "tokenis", "ation", "1", "23", ".", "'s", "é", "한", "😀", "\u00a0", "\u3000", "\x85", "\x1c", "\r", " ", "  ", "\n", "\t", "<s>", "▁"]
+TEXTS |= {i: "".join(random.Random(i).choices(SIGNS[: -1 if i % 9 else None], k=i % 37)) for i in range(20, 400)}
+
 
 def plain(texts):
     a_model, b_model = Tokenizer.from_file(BYTE_FILE), sentencepiece.SentencePieceProcessor(model_file=PIECE_FILE)
