@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.packed import chain, mix, pieces
-from martkit.llm.repeated_bytes import packed_texts
 from martkit.llm.word_text import Words, least_of
 from martkit.session import run_folder
 
 WIDTH, GRAM = 13, 2
+#: Pieces shorter than this are common word pairs; they become minimisers only where no other is.
+FREQUENT_BYTES = 10
 #: Windows that travel together at most; more only occur in texts that repeat themselves.
 LONGEST_STRETCH = 100
 #: Stretches sorted at a time.
@@ -42,7 +43,10 @@ def stretches(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     window = np.flatnonzero(words.owner[: 1 - WIDTH] == words.owner[WIDTH - 1 :]) if len(words.owner) >= WIDTH else []
     if not len(window):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    value = least_of(chain(words.hashes(), GRAM), WIDTH - GRAM + 1)[window]
+    piece = chain(words.hashes(), GRAM) >> np.uint64(1)
+    size = words.at[GRAM - 1 :] + words.size[GRAM - 1 :] - words.at[: len(piece)]
+    piece[size < FREQUENT_BYTES] += np.uint64(1 << 63)
+    value = least_of(piece, WIDTH - GRAM + 1)[window]
     number = np.arange(len(window))
     new = np.r_[True, (value[1:] != value[:-1]) | (np.diff(window) > 1)]
     new |= (number - np.maximum.accumulate(np.where(new, number, 0))) % LONGEST_STRETCH == 0
@@ -167,7 +171,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     (docs.select(F.col("doc_id").cast("long"), "text")
      .mapInArrow(_pack, "minimiser int, words binary, doc_id long, place long").repartition("minimiser")
      .sortWithinPartitions("minimiser")
-     .mapInArrow(_count, "doc_id long, start long, n long, window string").write.parquet(folder))
+     .mapInArrow(_count, "doc_id long, start long, n long, window string").write.option("compression", "zstd").parquet(folder))
     found = docs.sparkSession.read.parquet(folder)
     still = found.where("window IS NOT NULL")
     earliest = still.groupBy("window").agg(F.min("doc_id").alias("holder"))
@@ -175,6 +179,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         still.join(earliest, "window").where("doc_id > holder").select("doc_id", "start", "n"))
 
 
+def _pack_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    squeeze = zstandard.ZstdCompressor(level=6)
+    for column in pieces(batches):
+        words = Words(column)
+        yield pa.array([squeeze.compress(text.encode()) for text in words.joined(np.ones(len(words.at), bool)).to_pylist()], pa.binary())
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     expand = zstandard.ZstdDecompressor()
     for batch in batches:
@@ -201,7 +212,8 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     text.  Other columns of ``docs`` are ignored; an empty table gives an empty one.
     """
     runs = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
-    return packed_texts(docs).join(runs, "doc_id", "left").select("doc_id", "packed", "repeats").mapInArrow(
+    texts = docs.select(F.col("doc_id").cast("long"), F.arrow_udf(_pack_texts, "binary")("text").alias("packed"))
+    return texts.join(runs, "doc_id", "left").select("doc_id", "packed", "repeats").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, cached_property
 from itertools import chain
 
@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -35,11 +35,9 @@ from martkit.session import run_folder
 LONG_SPACE = re.compile(r"\s{20000}")
 #: White space and the word after it; only a space or line break after a word starts a new part.
 PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:(?![ \n])[{SPACE}]+[^{SPACE}]*)*|[{SPACE}]+")
-#: A worker remembers the alignment of about this many parts.
-REMEMBERED_PARTS = 200_000
-#: Tokens looked at together, unless one document has more.
-TOKENS_AT_ONCE = 500_000
-GROUPS = "doc_id long, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>"
+WHITE_SPACE = {chr(i) for i in range(0x3001) if re.match(f"[{SPACE}]", chr(i))}
+#: A worker remembers the alignment of about this many parts of at most so many characters.
+REMEMBERED_PARTS, LONGEST_REMEMBERED = 300_000, 100
 
 
 class Pair:
@@ -66,7 +64,7 @@ class Pair:
             raise ValueError("pieces must not hold a space or line break after other characters")
         self.b_texts = [bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
-        self.space = self.model.piece_to_id("▁")
+        self.lead = len(self.model.encode("a"))
         self.a_size = np.zeros(max(a_texts) + 1, np.int64)
         self.a_size[list(a_texts)] = [len(raw) for raw in a_texts.values()]
         self.b_size = np.array([len(raw) for raw in self.b_texts])
@@ -79,31 +77,45 @@ class Pair:
         return slow
 
     def _learn(self, parts: list[str]) -> None:
-        """Align each part by itself; None if B doesn't keep its bytes."""
-        # B puts a space before what it is given
-        for part, b in zip(parts, self.model.encode([part.removeprefix(" ") for part in parts], num_threads=1)):
-            b = b if part[0] == " " and part != " " else [self.space] if part == " " else b[1:]
-            if b"".join(map(self.b_texts.__getitem__, b)) != part.encode():
-                self.known[part] = None
-                continue
-            a = self.fast.encode_ordinary(part) if len(part) < 20_000 or not LONG_SPACE.search(part) else self.slow.encode(part, add_special_tokens=False).ids
-            a_cut, b_cut = common_cuts(np.cumsum(self.a_size[a]).tolist(), np.cumsum(self.b_size[b]).tolist())
-            self.known[part] = tuple(np.array(x, np.int32).tobytes() for x in (a, b, np.diff(a_cut, prepend=0), np.diff(b_cut, prepend=0)))
+        """Align the parts as one text; None for a part of which B doesn't keep the bytes."""
+        text = "".join(parts)
+        raw = text.encode()
+        b = self.model.encode("a" + text, num_threads=1)[self.lead :]  # B puts a space before the first word
+        if b"".join(map(self.b_texts.__getitem__, b)) != raw:
+            if len(parts) == 1:
+                self.known[parts[0]] = None
+            else:
+                self._learn(parts[: len(parts) // 2])
+                self._learn(parts[len(parts) // 2 :])
+            return
+        a = (self.slow.encode(text, add_special_tokens=False).ids if LONG_SPACE.search(text) else self.fast.encode_ordinary(text))
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        a_cut, b_cut = common_cuts(a_ends.tolist(), b_ends.tolist())
+        end = np.cumsum([len(part.encode()) for part in parts])
+        groups = np.searchsorted(a_ends[np.array(a_cut) - 1], end) + 1  # every part ends with a group
+        columns = []
+        for values, last in ((a, np.searchsorted(a_ends, end) + 1), (b, np.searchsorted(b_ends, end) + 1),
+                             (np.diff(a_cut, prepend=0), groups), (np.diff(b_cut, prepend=0), groups)):
+            packed, edge = np.array(values, np.int32).tobytes(), [0, *(4 * last).tolist()]
+            columns.append([packed[i:j] for i, j in zip(edge, edge[1:])])
+        self.known.update(zip(parts, zip(*columns)))
 
     def align(self, texts: list[str]) -> list[tuple[bytes, ...]]:
         """Ids of A and of B, and how many of each every group takes, for each text after one space."""
         cut = [PARTS.findall(" " + text) if text else [] for text in texts]
         new = list(set(chain.from_iterable(cut)) - self.known.keys())
-        self._learn(new)
+        closed = [part for part in new if part[-1] not in WHITE_SPACE]
+        for parts in [closed] * bool(closed) + [[part] for part in new if part[-1] in WHITE_SPACE]:
+            self._learn(parts)  # white space at the end of a text must not meet the next part
         out = []
         for parts in cut:
             found = list(map(self.known.__getitem__, parts))
             out.append(tuple(map(b"".join, zip(*found))) if found and None not in found else (b"",) * 4)
+        for part in new:
+            if len(part) > LONGEST_REMEMBERED:
+                del self.known[part]
         if len(self.known) > REMEMBERED_PARTS:
             self.known = {}
-        for part in new:
-            if len(part) > 100:
-                self.known.pop(part, None)
         return out
 
 
@@ -126,17 +138,9 @@ def _lists(rows: tuple[bytes, ...]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(edge), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
-def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """The tokens of every text under both tokenizers, and how many each group takes of them.
-
-    Columns: doc_id, a_ids, b_ids, and a_counts and b_counts, which have one number a group.  A
-    space is put before the text, as B does.  Strings of special tokens are plain text.  A NULL or
-    empty text, or one that B changes (it knows no character for itself, or drops it), has four
-    empty arrays.  Other columns of ``docs`` are ignored.
-    """
-    context = docs.sparkSession.sparkContext
+def _aligner(spark: SparkSession, byte_file: str, piece_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     with open(byte_file, encoding="utf-8") as definition, open(piece_file, "rb") as model:
-        files = context.broadcast(definition.read()), context.broadcast(model.read())
+        files = spark.sparkContext.broadcast(definition.read()), spark.sparkContext.broadcast(model.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _tokenizers(*files)
@@ -144,42 +148,26 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
             columns = list(zip(*both.align([text or "" for text in batch.column("text").to_pylist()]))) or [()] * 4
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(_lists, columns)], names=["doc_id", "a_ids", "b_ids", "a_counts", "b_counts"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, GROUPS)
+    return run
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in runs of rows that hold about TOKENS_AT_ONCE tokens of A."""
-    for batch in batches:
-        edge, start = batch.column("a_ids").offsets.to_numpy(), 0
-        while start < len(batch):
-            end = max(start + 1, int(np.searchsorted(edge, edge[start] + TOKENS_AT_ONCE, "right")) - 1)
-            yield batch.slice(start, end - start)
-            start = end
+def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+    """The tokens of every text under both tokenizers, and how many each group takes of them.
+
+    Columns: doc_id, a_ids, b_ids, and a_counts and b_counts, which have one number a group.  A
+    space is put before the text, as B does.  Strings of special tokens are plain text.  A NULL or
+    empty text, or one that B changes (it knows no character for itself, or drops it), has four
+    empty arrays.  Other columns of ``docs`` are ignored.
+    """
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _aligner(docs.sparkSession, byte_file, piece_file),
+        "doc_id long, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>")
 
 
 def _flat(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(name).flatten().to_numpy()
 
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ids linked in each group.  The groups of a document take all its tokens."""
-    return tuple(_flat(batch, f"{side}_ids")[np.cumsum(_flat(batch, f"{side}_counts")) - 1].astype(np.int64) for side in "ab")
-
-
-def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _parts(batches):
-        a, b = _links(batch)
-        pair, times = np.unique(b << 32 | a, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times)], names=["pair", "times"])
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """(a_id, b_id, links): how often each pair of tokens is linked in the whole corpus."""
-    return (aligned.select("a_ids", "b_ids", "a_counts", "b_counts").mapInArrow(_count_links, "pair long, times long")
-            .groupBy("pair").agg(F.sum("times").alias("links"))
-            .select(F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("a_id"), F.shiftright("pair", 32).cast("int").alias("b_id"), "links"))
-
-
 def _written(batch: pa.RecordBatch, names: list[bytes]) -> list[bytes]:
     """``a1,a2|b1;a3|b2,b3`` for each document.  ``names`` holds every id before ',', '|' and ';'."""
     sizes = {side: _flat(batch, f"{side}_counts").astype(np.int64) for side in "ab"}
@@ -195,6 +183,29 @@ def _written(batch: pa.RecordBatch, names: list[bytes]) -> list[bytes]:
     return [b"".join(map(names.__getitem__, which[start:end]))[:-1] for start, end in zip(edge, edge[1:])]
 
 
+def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document its numbers of tokens, the ids linked in each group, and the digest of its groups."""
+    names = [b"%d%c" % (i, mark) for i in range(1 << 17) for mark in b",|;"]
+    for batch in batches:
+        # the groups of a document take all its tokens, and the last ones of a group are linked
+        links = [pa.ListArray.from_arrays(batch.column("a_counts").offsets, pa.array(_flat(batch, f"{side}_ids")[np.cumsum(_flat(batch, f"{side}_counts")) - 1]))
+                 for side in "ab"]
+        sizes = [pa.array(np.diff(batch.column(f"{side}_ids").offsets.to_numpy()).astype(np.int64)) for side in "ab"]
+        digests = [hashlib.sha256(x).hexdigest() if x else "" for x in _written(batch, names)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *sizes, *links, pa.array(digests, pa.string())],
+                                         names=["doc_id", "n_a", "n_b", "a_links", "b_links", "groups_sha256"])
+
+
+def _pairs(batch: pa.RecordBatch) -> np.ndarray:
+    return _flat(batch, "b_links").astype(np.int64) << 32 | _flat(batch, "a_links")
+
+
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pair, times = np.unique(_pairs(batch), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times)], names=["pair", "times"])
+
+
 def alignment_digests(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Per document how its groups look and how usual its links are in the corpus.
 
@@ -203,27 +214,26 @@ def alignment_digests(docs: DataFrame, byte_file: str, piece_file: str) -> DataF
     up; groups_sha256 of the ids written as ``a1,a2|b1;a3|b2,b3``, '' for a text without tokens.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "token-alignment")
-    align_documents(docs, byte_file, piece_file).write.parquet(folder)
+    align = _aligner(spark, byte_file, piece_file)
+    (docs.select(F.col("doc_id").cast("long"), "text")
+     .mapInArrow(lambda batches: _summary(align(batches)), "doc_id long, n_a long, n_b long, a_links array<int>, b_links array<int>, groups_sha256 string")
+     .write.parquet(folder))
     aligned = spark.read.parquet(folder)
-    counted = link_counts(aligned).toArrow().sort_by([("b_id", "ascending"), ("a_id", "ascending")])
-    a_id, b_id, links = (counted.column(k).to_numpy() for k in range(3))
-    most = np.zeros(int(b_id.max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, b_id, links)
-    table = spark.sparkContext.broadcast((b_id.astype(np.int64) << 32 | a_id, links, links == most[b_id]))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = (aligned.select("a_links", "b_links").mapInArrow(_count_links, "pair long, times long")
+               .groupBy("pair").agg(F.sum("times").alias("links")).toArrow().sort_by("pair"))
+    pair, links = (counted.column(k).to_numpy() for k in range(2))
+    first = np.flatnonzero(np.r_[True, np.diff(pair >> 32) != 0]) if len(pair) else np.zeros(0, np.int64)
+    most = np.repeat(np.maximum.reduceat(links, first), np.diff(np.r_[first, len(pair)])) if len(pair) else links
+    table = spark.sparkContext.broadcast((pair, links, (links == most).astype(np.int64)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, links, best = table.value
-        names = [b"%d%c" % (i, mark) for i in range(1 << 17) for mark in b",|;"]
-        for batch in _parts(batches):
-            a, b = _links(batch)
-            at = np.searchsorted(known, b << 32 | a)
-            groups = batch.column("a_counts").offsets.to_numpy().astype(np.int64)
-            groups = groups - groups[0]
-            sums = [np.r_[0, np.cumsum(x[at])][groups] for x in (best.astype(np.int64), links)]
-            n_a, n_b = (np.diff(batch.column(f"{side}_ids").offsets.to_numpy()).astype(np.int64) for side in "ab")
-            columns = [n_a, n_b, np.diff(groups), np.diff(groups), *map(np.diff, sums)]
+        for batch in batches:
+            at = np.searchsorted(known, _pairs(batch))
+            edge = batch.column("a_links").offsets.to_numpy()
+            n_groups, n_best, count_sum = (pa.array(np.diff(np.r_[0, np.cumsum(x)][edge - edge[0]])) for x in (np.ones(len(at), np.int64), best[at], links[at]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, columns), pa.array([hashlib.sha256(x).hexdigest() if x else "" for x in _written(batch, names)], pa.string())],
+                [*(batch.column(k) for k in ("doc_id", "n_a", "n_b")), n_groups, n_groups, n_best, count_sum, batch.column("groups_sha256")],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    return aligned.mapInArrow(digest, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    return aligned.mapInArrow(look_up, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
