@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, cached_property
 from itertools import chain
 
@@ -36,8 +36,8 @@ LONG_SPACE = re.compile(r"\s{20000}")
 #: White space and the word after it; only a space or line break after a word starts a new part.
 PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:(?![ \n])[{SPACE}]+[^{SPACE}]*)*|[{SPACE}]+")
 WHITE_SPACE = {chr(i) for i in range(0x3001) if re.match(f"[{SPACE}]", chr(i))}
-#: A worker remembers the alignment of about this many parts of at most so many characters.
-REMEMBERED_PARTS, LONGEST_REMEMBERED = 300_000, 100
+#: A worker remembers the alignment of about this many parts.
+REMEMBERED_PARTS = 500_000
 
 
 class Pair:
@@ -68,7 +68,7 @@ class Pair:
         self.a_size = np.zeros(max(a_texts) + 1, np.int64)
         self.a_size[list(a_texts)] = [len(raw) for raw in a_texts.values()]
         self.b_size = np.array([len(raw) for raw in self.b_texts])
-        self.known: dict[str, tuple[bytes, ...] | None] = {}
+        self._forget()
 
     @cached_property
     def slow(self) -> Tokenizer:
@@ -77,13 +77,13 @@ class Pair:
         return slow
 
     def _learn(self, parts: list[str]) -> None:
-        """Align the parts as one text; None for a part of which B doesn't keep the bytes."""
+        """Align the parts as one text, and apart from the rest those of which B changes the bytes."""
         text = "".join(parts)
         raw = text.encode()
         b = self.model.encode("a" + text, num_threads=1)[self.lead :]  # B puts a space before the first word
         if b"".join(map(self.b_texts.__getitem__, b)) != raw:
             if len(parts) == 1:
-                self.known[parts[0]] = None
+                self._keep(parts, [[]] * 4, [[0]] * 4, changed=True)
             else:
                 self._learn(parts[: len(parts) // 2])
                 self._learn(parts[len(parts) // 2 :])
@@ -93,29 +93,43 @@ class Pair:
         a_cut, b_cut = common_cuts(a_ends.tolist(), b_ends.tolist())
         end = np.cumsum([len(part.encode()) for part in parts])
         groups = np.searchsorted(a_ends[np.array(a_cut) - 1], end) + 1  # every part ends with a group
-        columns = []
-        for values, last in ((a, np.searchsorted(a_ends, end) + 1), (b, np.searchsorted(b_ends, end) + 1),
-                             (np.diff(a_cut, prepend=0), groups), (np.diff(b_cut, prepend=0), groups)):
-            packed, edge = np.array(values, np.int32).tobytes(), [0, *(4 * last).tolist()]
-            columns.append([packed[i:j] for i, j in zip(edge, edge[1:])])
-        self.known.update(zip(parts, zip(*columns)))
-
-    def align(self, texts: list[str]) -> list[tuple[bytes, ...]]:
+        self._keep(parts, (a, b, np.diff(a_cut, prepend=0), np.diff(b_cut, prepend=0)),
+                   (np.searchsorted(a_ends, end) + 1, np.searchsorted(b_ends, end) + 1, groups, groups))
+
+    def _keep(self, parts: list[str], values: Sequence[Sequence[int]], ends: Sequence[Sequence[int]], changed: bool = False) -> None:
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+        self.changed = np.r_[self.changed, np.full(len(parts), changed)]
+        for k in range(4):
+            self.ends[k] = np.r_[self.ends[k], len(self.values[k]) + np.asarray(ends[k], np.int64)]
+            self.values[k] = np.r_[self.values[k], np.asarray(values[k], np.int32)]
+
+    def _forget(self) -> None:
+        """Start with no known parts: where each stands in the arrays, and whether B changes it."""
+        self.known: dict[str, int] = {}
+        self.changed = np.zeros(0, bool)
+        self.values = [np.zeros(0, np.int32) for _ in range(4)]
+        self.ends = [np.zeros(1, np.int64) for _ in range(4)]
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
         """Ids of A and of B, and how many of each every group takes, for each text after one space."""
+        if len(self.known) > REMEMBERED_PARTS or len(self.values[0]) > 8 * REMEMBERED_PARTS:
+            self._forget()
         cut = [PARTS.findall(" " + text) if text else [] for text in texts]
-        new = list(set(chain.from_iterable(cut)) - self.known.keys())
+        parts = list(chain.from_iterable(cut))
+        new = list(set(parts) - self.known.keys())
         closed = [part for part in new if part[-1] not in WHITE_SPACE]
-        for parts in [closed] * bool(closed) + [[part] for part in new if part[-1] in WHITE_SPACE]:
-            self._learn(parts)  # white space at the end of a text must not meet the next part
-        out = []
-        for parts in cut:
-            found = list(map(self.known.__getitem__, parts))
-            out.append(tuple(map(b"".join, zip(*found))) if found and None not in found else (b"",) * 4)
-        for part in new:
-            if len(part) > LONGEST_REMEMBERED:
-                del self.known[part]
-        if len(self.known) > REMEMBERED_PARTS:
-            self.known = {}
+        for some in [closed] * bool(closed) + [[part] for part in new if part[-1] in WHITE_SPACE]:
+            self._learn(some)  # white space at the end of a text must not meet the next part
+        row = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        text = np.repeat(np.arange(len(texts)), list(map(len, cut)))
+        changed = np.bincount(text[self.changed[row]], minlength=len(texts)) > 0
+        row, text = row[~changed[text]], text[~changed[text]]
+        first, out = np.searchsorted(text, np.arange(len(texts) + 1)), []
+        for values, ends in zip(self.values, self.ends):
+            size = ends[row + 1] - ends[row]
+            done = np.r_[0, np.cumsum(size)]
+            at = np.repeat(ends[row] - done[:-1], size) + np.arange(done[-1])
+            out.append(pa.ListArray.from_arrays(pa.array(done[first].astype(np.int32)), pa.array(values[at])))
         return out
 
 
@@ -133,11 +147,6 @@ def _tokenizers(definition, model) -> Pair:
     return Pair(definition.value, model.value)
 
 
-def _lists(rows: tuple[bytes, ...]) -> pa.Array:
-    edge = np.cumsum([0, *(len(x) // 4 for x in rows)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(edge), pa.array(np.frombuffer(b"".join(rows), np.int32)))
-
-
 def _aligner(spark: SparkSession, byte_file: str, piece_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     with open(byte_file, encoding="utf-8") as definition, open(piece_file, "rb") as model:
         files = spark.sparkContext.broadcast(definition.read()), spark.sparkContext.broadcast(model.read())
@@ -145,8 +154,8 @@ def _aligner(spark: SparkSession, byte_file: str, piece_file: str) -> Callable[[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _tokenizers(*files)
         for batch in pieces(batches, "text"):
-            columns = list(zip(*both.align([text or "" for text in batch.column("text").to_pylist()]))) or [()] * 4
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(_lists, columns)], names=["doc_id", "a_ids", "b_ids", "a_counts", "b_counts"])
+            columns = both.align([text or "" for text in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "a_ids", "b_ids", "a_counts", "b_counts"])
 
     return run
 
@@ -164,6 +173,13 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
         "doc_id long, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>")
 
 
+def rows_at_a_time(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in short runs of rows, so that the links of few documents are held at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _flat(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(name).flatten().to_numpy()
 
@@ -201,7 +217,7 @@ def _pairs(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in rows_at_a_time(batches):
         pair, times = np.unique(_pairs(batch), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times)], names=["pair", "times"])
 
@@ -228,7 +244,7 @@ def alignment_digests(docs: DataFrame, byte_file: str, piece_file: str) -> DataF
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, links, best = table.value
-        for batch in batches:
+        for batch in rows_at_a_time(batches):
             at = np.searchsorted(known, _pairs(batch))
             edge = batch.column("a_links").offsets.to_numpy()
             n_groups, n_best, count_sum = (pa.array(np.diff(np.r_[0, np.cumsum(x)][edge - edge[0]])) for x in (np.ones(len(at), np.int64), best[at], links[at]))
