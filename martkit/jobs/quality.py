@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit import schemas
-from martkit.operators import quality
+from martkit.operators import measures, quality
 from martkit.session import run_folder
 from martkit.sources.files import append_log, read_load as read_one_load
 from martkit.sources.tables import RetailSources, read_check_log
@@ -115,3 +115,6 @@ def read_load(spark: SparkSession, folder: str) -> DataFrame:
                          schema=schemas.STORE_POS_LINES)
 
 
+def dq_checks_passed_pct(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraction of all logged checks that passed, over every load together."""
+    return measures.dq_checks_passed_pct(quality.dq_scorecard(read_check_log(spark, folder)))

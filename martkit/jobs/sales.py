@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martkit.operators import approx, marts, measures, reports, retail
+from martkit.operators import approx, customers, marts, measures, reports, restatement, retail
+from martkit.plans.incremental import load_increment
 from martkit.plans.model import SalesModel
 from martkit.session import run_folder
 from martkit.sources.files import overwrite_table
@@ -13,6 +15,12 @@ from martkit.sources.files import overwrite_table
 SLICE_DATES = ("2025-03-01", "2025-05-31")
 SLICE_REGIONS = ("Benelux", "Iberia")
 SLICE_CHANNEL = "Online"
+#: Dates, products and categories shown by the filtered measures of the published example.
+MEASURED_DATES = ("2026-01-01", "2026-05-31")
+BEST_SELLER_RANK = 10
+SELECTED_CATEGORIES = ("Footwear", "Garden", "Office")
+#: The month whose sales tiles are shown in the published example.
+TILES_MONTH = "2025-11"
 #: Date range of the revenue-versus-margin chart in the published example.
 MARGIN_DATES = ("2025-06-01", "2025-08-31")
 
@@ -286,3 +294,46 @@ def region_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def channel_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's fraction of its region's revenue."""
     return reports.channel_share_by_region(_model(spark, folder).mix)
+
+
+# measures and reports with arguments ----------------------------------------------
+
+def region_time_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every time measure per region and day from January to May 2026."""
+    return measures.time_measures(_model(spark, folder).daily, ["region"], *MEASURED_DATES)
+
+
+def category_measures_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, share and rank of selected categories, from their best sellers only."""
+    return measures.category_measures(_model(spark, folder).products, F.col("rank_in_category") <= BEST_SELLER_RANK, SELECTED_CATEGORIES)
+
+
+def sales_kpis_for_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales tiles of November 2025."""
+    return reports.sales_kpis_for_month(_model(spark, folder).daily, TILES_MONTH)
+
+
+def daily_revenue_trend_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue and transactions over all channels."""
+    return reports.daily_revenue_trend(_model(spark, folder).daily, by_channel=False)
+
+
+def top_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten product names with most revenue."""
+    return reports.top_product_names(_model(spark, folder).products)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first month buy again later, and for how much."""
+    return customers.cohort_retention(_model(spark, folder).fact)
+
+
+def category_returns_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Online returns per month and category."""
+    model = _model(spark, folder)
+    return customers.category_returns_monthly(model.online_sales, model.catalog)
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue when its books closed, and now."""
+    return restatement.month_close_restatement(load_increment(_model(spark, folder).sources))

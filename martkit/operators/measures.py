@@ -139,6 +139,40 @@ def revenue_yoy_pct(daily: DataFrame, fact: DataFrame) -> DataFrame:
     return m.select("year_month", _change("revenue", "_prev").alias("revenue_yoy_pct"))
 
 
+def time_measures(daily: DataFrame, by: Sequence[str] = ("region",), date_from=None, date_to=None) -> DataFrame:
+    """Every time measure for each group and calendar date: to date, rolling, and against earlier periods.
+
+    ``daily`` is the exact daily mart.  The dates run from the first to the last sale of any group,
+    days without sales included; ``date_from`` and ``date_to`` only choose the rows shown, so every
+    measure looks back beyond them.  The same day of a shorter month is that month's last day.
+    """
+    by, dated = list(by), daily.where(F.col("sale_date").isNotNull())
+    sold = dated.groupBy(*by, F.col("sale_date").alias("date")).agg(F.sum("gross_revenue").alias("revenue"))
+    every = Window.partitionBy()
+    groups = dated.groupBy(*by).agg(F.min("sale_date").alias("_lo"), F.max("sale_date").alias("_hi")).select(
+        *by, F.min("_lo").over(every).alias("_lo"), F.max("_hi").over(every).alias("_hi"))
+    days = groups.select(*by, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
+
+    for months_back, name in ((0, "revenue"), (1, "revenue_prior_month"), (12, "revenue_same_period_last_year")):
+        earlier = sold.select(*[F.col(c).alias(f"_{c}") for c in (*by, "date")], F.col("revenue").alias(name))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by] + [F.add_months("date", -months_back) == F.col("_date")]
+        days = days.join(earlier, same, "left").drop(*[f"_{c}" for c in (*by, "date")])
+    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    week = Window.partitionBy(*by).orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    out = days.select(
+        *by, "date", money_to_double("revenue").alias("revenue"),
+        money_to_double(F.sum("revenue").over(upto.partitionBy(*by, F.trunc("date", "month")))).alias("revenue_mtd"),
+        money_to_double(F.sum("revenue").over(upto.partitionBy(*by, F.trunc("date", "year")))).alias("revenue_ytd"),
+        money_to_double(F.sum("revenue").over(week)).alias("rolling_7d_revenue"),
+        money_to_double("revenue_prior_month").alias("revenue_prior_month"),
+        _change("revenue", "revenue_prior_month").alias("revenue_mom_pct"),
+        money_to_double("revenue_same_period_last_year").alias("revenue_same_period_last_year"),
+        _change("revenue", "revenue_same_period_last_year").alias("revenue_yoy_pct"))
+    for bound, inside in ((date_from, F.col("date") >= F.lit(date_from).cast("date")), (date_to, F.col("date") <= F.lit(date_to).cast("date"))):
+        out = out.where(inside) if bound is not None else out
+    return out
+
+
 # --------------------------------------------------------------------------- product measures
 
 def _by_category(products: DataFrame) -> DataFrame:
@@ -189,6 +223,20 @@ def category_rank_by_revenue(products: DataFrame) -> DataFrame:
                     _rank_desc("_rev").alias("category_rank"))
 
 
+def category_measures(products: DataFrame, where: F.Column | None = None, categories: Sequence[str] | None = None) -> DataFrame:
+    """Revenue, units, share and rank per category under two kinds of filter.
+
+    ``where`` filters the products before anything is computed.  ``categories`` chooses the rows
+    shown: shares and ranks still count every category, so another choice never changes them.
+    """
+    g = (products if where is None else products.where(where)).groupBy("category").agg(
+        F.sum("revenue").alias("_rev"), F.sum("units_sold").cast(T.LongType()).alias("product_units_sold"))
+    out = g.select("category", money_to_double("_rev").alias("product_revenue"), "product_units_sold",
+                   ratio("_rev", F.sum("_rev").over(Window.partitionBy())).alias("category_revenue_share"),
+                   _rank_desc("_rev").alias("category_rank"))
+    return out if categories is None else out.where(F.col("category").isin(*categories))
+
+
 # --------------------------------------------------------------------------- regional measures
 
 def region_revenue_rank(regional: DataFrame) -> DataFrame:
@@ -226,7 +274,7 @@ def regions_above_global_average(regional: DataFrame) -> DataFrame:
 
 def dq_checks_passed_pct(scorecard: DataFrame) -> DataFrame:
     return scorecard.agg(ratio(F.sum("checks_passed"), F.sum("checks_run"))
-                         .alias("dq_checks_passed_pct"))
+                         .alias("checks_passed_pct"))
 
 
 def dq_records_flagged(scorecard: DataFrame) -> DataFrame:

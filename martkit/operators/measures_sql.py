@@ -140,3 +140,34 @@ SELECT CAST(count(*) FILTER (WHERE gross_revenue * (SELECT count(*) FROM regiona
                                    > (SELECT sum(gross_revenue) FROM regional)) AS BIGINT)
          AS regions_above_global_average
 FROM regional"""
+
+REGION_TIME_MEASURES_SQL = _DAILY + CALENDAR_CTE + """,
+r AS (SELECT region, sale_date AS day, sum(gross_revenue) AS rev
+      FROM daily WHERE sale_date IS NOT NULL GROUP BY region, sale_date),
+shown AS (SELECT region, date FROM (SELECT DISTINCT region FROM r), calendar
+          WHERE date BETWEEN DATE '2026-01-01' AND DATE '2026-05-31'),
+measured AS (
+  SELECT s.region, s.date,
+         sum(rev) FILTER (WHERE day = date) AS revenue,
+         sum(rev) FILTER (WHERE day BETWEEN date_trunc('month', date) AND date) AS mtd,
+         sum(rev) FILTER (WHERE day BETWEEN date_trunc('year', date) AND date) AS ytd,
+         sum(rev) FILTER (WHERE day BETWEEN date - 6 AND date) AS week,
+         sum(rev) FILTER (WHERE day = CAST(date - INTERVAL 1 MONTH AS DATE)) AS month_before,
+         sum(rev) FILTER (WHERE day = CAST(date - INTERVAL 1 YEAR AS DATE)) AS year_before
+  FROM shown s JOIN r ON r.region = s.region GROUP BY s.region, s.date)
+SELECT region, date, CAST(revenue AS DOUBLE), CAST(mtd AS DOUBLE), CAST(ytd AS DOUBLE), CAST(week AS DOUBLE),
+       CAST(month_before AS DOUBLE),
+       CASE WHEN COALESCE(month_before, 0) = 0 THEN 0.0
+            ELSE CAST(COALESCE(revenue, 0) - month_before AS DOUBLE) / CAST(month_before AS DOUBLE) END,
+       CAST(year_before AS DOUBLE),
+       CASE WHEN COALESCE(year_before, 0) = 0 THEN 0.0
+            ELSE CAST(COALESCE(revenue, 0) - year_before AS DOUBLE) / CAST(year_before AS DOUBLE) END
+FROM measured"""
+
+CATEGORY_MEASURES_FILTERED_SQL = _PRODUCTS + """,
+c AS (SELECT category, sum(revenue) AS rev, CAST(sum(units_sold) AS BIGINT) AS units
+      FROM products WHERE rank_in_category <= 10 GROUP BY category)
+SELECT category, CAST(rev AS DOUBLE), units,
+       CASE WHEN (SELECT sum(rev) FROM c) = 0 THEN 0.0 ELSE CAST(rev AS DOUBLE) / CAST((SELECT sum(rev) FROM c) AS DOUBLE) END,
+       CAST(1 + (SELECT count(*) FROM c o WHERE o.rev > c.rev) AS INTEGER)
+FROM c WHERE category IN ('Footwear', 'Garden', 'Office')"""

@@ -182,6 +182,9 @@ SELECT load_date,
          AS flagged_rate
 FROM scorecard GROUP BY load_date"""
 
+DQ_CHECKS_PASSED_PCT_SQL = DQ_SCORECARD_CTE + """
+SELECT COALESCE(CAST(sum(checks_passed) AS DOUBLE) / NULLIF(sum(checks_run), 0), 0.0) AS checks_passed_pct FROM scorecard"""
+
 FIND_ORPHANS_SQL = """
 SELECT * FROM store_pos_lines
 WHERE store_id IS NULL OR store_id NOT IN (SELECT store_id FROM store_directory

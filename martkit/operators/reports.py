@@ -34,6 +34,21 @@ def sales_kpis(daily: DataFrame, fact: DataFrame) -> DataFrame:
         "latest_month", "revenue_mom_pct")
 
 
+def sales_kpis_for_month(daily: DataFrame, month: str) -> DataFrame:
+    """The overview tiles of one month ('yyyy-MM'), and its change on the month before."""
+    first = F.to_date(F.lit(f"{month}-01"))
+    inside, before = (F.trunc("sale_date", "month") == F.add_months(first, -k) for k in (0, 1))
+    sums = daily.where(inside | before).agg(
+        F.sum(F.when(inside, F.col("gross_revenue"))).alias("_rev"),
+        F.sum(F.when(inside, F.col("num_transactions"))).cast(T.LongType()).alias("total_transactions"),
+        F.sum(F.when(inside & (F.col("channel") == ONLINE), F.col("gross_revenue"))).alias("_online"),
+        F.sum(F.when(before, F.col("gross_revenue"))).alias("_before"))
+    return sums.select(
+        F.lit(month).alias("year_month"), money_to_double("_rev").alias("total_revenue"), "total_transactions",
+        ratio("_rev", "total_transactions").alias("avg_order_value"), ratio("_online", "_rev").alias("online_revenue_share"),
+        ratio(F.coalesce("_rev", F.lit(0)) - F.col("_before"), "_before").alias("revenue_mom_pct"))
+
+
 def daily_revenue_trend(daily: DataFrame, by_channel: bool = True) -> DataFrame:
     """Revenue and transactions per date (and channel), in date order."""
     keys = ["sale_date", "channel"] if by_channel else ["sale_date"]
@@ -93,6 +108,13 @@ def top_products(products: DataFrame, n: int = 10) -> DataFrame:
                     money_to_double("revenue").alias("revenue")))
 
 
+def top_product_names(products: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` product names with most revenue (ties by name, NULL last); same-named products merge."""
+    names = products.groupBy("product_name").agg(F.sum("revenue").alias("_rev"))
+    return (_top(names, n, [F.col("_rev").desc(), F.col("product_name").asc_nulls_last()])
+            .select("position", "product_name", money_to_double("_rev").alias("revenue")))
+
+
 def category_summary(products: DataFrame) -> DataFrame:
     g = products.groupBy("category").agg(
         F.sum("revenue").alias("_rev"), F.sum("units_sold").cast(T.LongType()).alias("units_sold"))

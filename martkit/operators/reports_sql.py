@@ -106,3 +106,27 @@ SELECT region, channel, CAST(revenue AS DOUBLE) AS revenue,
             ELSE CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY region) AS DOUBLE)
        END AS channel_share
 FROM mix"""
+
+SALES_KPIS_FOR_MONTH_SQL = _DAILY + """,
+tiles AS (
+  SELECT sum(gross_revenue) FILTER (WHERE strftime(sale_date, '%Y-%m') = '2025-11') AS rev,
+         sum(num_transactions) FILTER (WHERE strftime(sale_date, '%Y-%m') = '2025-11') AS tx,
+         sum(gross_revenue) FILTER (WHERE strftime(sale_date, '%Y-%m') = '2025-11' AND channel = 'Online') AS online,
+         sum(gross_revenue) FILTER (WHERE strftime(sale_date, '%Y-%m') = '2025-10') AS prev
+  FROM daily)
+SELECT '2025-11' AS year_month, CAST(rev AS DOUBLE) AS total_revenue, CAST(tx AS BIGINT) AS total_transactions,
+       CASE WHEN COALESCE(tx, 0) = 0 THEN 0.0 ELSE CAST(rev AS DOUBLE) / tx END AS avg_order_value,
+       CASE WHEN COALESCE(rev, 0) = 0 THEN 0.0 ELSE CAST(COALESCE(online, 0) AS DOUBLE) / CAST(rev AS DOUBLE) END AS online_revenue_share,
+       CASE WHEN COALESCE(prev, 0) = 0 THEN 0.0
+            ELSE CAST(COALESCE(rev, 0) - prev AS DOUBLE) / CAST(prev AS DOUBLE) END AS revenue_mom_pct
+FROM tiles"""
+
+DAILY_REVENUE_TREND_TOTAL_SQL = _DAILY + """
+SELECT sale_date, CAST(sum(gross_revenue) AS DOUBLE) AS revenue, CAST(sum(num_transactions) AS BIGINT) AS transactions
+FROM daily WHERE sale_date IS NOT NULL GROUP BY sale_date ORDER BY sale_date"""
+
+TOP_PRODUCT_NAMES_SQL = _PRODUCTS + """,
+n AS (SELECT product_name, sum(revenue) AS rev FROM products GROUP BY product_name)
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, product_name ASC NULLS LAST) AS INTEGER) AS position, product_name,
+       CAST(rev AS DOUBLE) AS revenue
+FROM n QUALIFY position <= 10"""

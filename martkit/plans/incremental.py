@@ -2,44 +2,45 @@
 
 Layout below a state folder:
 
-* ``increments/load_date=<d>`` -- the cleansed, conformed rows of load ``d``
-  (one per key within the load), written with dynamic partition overwrite,
-  so writing a load twice leaves one copy;
-* ``commits/``                 -- commit records, one small file per batch of
-  loads, appended only after the batch's increments are written;
-* ``mart/sale_date=<d>``       -- the daily mart maintained from the fact;
-* ``base/through=<d>`` and ``base_mark`` -- an optional snapshot of the fact
-  after load ``d`` (see ``compact``), so reads merge only later increments.
-
-The fact is read by merging: for every key, the row of the latest committed
-load that holds it.  This equals applying the loads one by one as upserts
-(each load replaces the rows it carries, nothing is deleted), because "the
-latest load wins" does not depend on how loads are grouped.  Loads are
-therefore applied in ascending batches, one Spark job per batch, and a batch
-is committed after its rows are written.  A run stopped anywhere leaves at
-worst uncommitted increments, which the next run rewrites and commits: the
-result equals an uninterrupted run and no load is applied twice.
+* ``increments/delivery=<id>/load_date=<d>`` -- the cleansed, conformed rows of load ``d`` (one
+  per key within the load) as one delivery brought them;
+* ``commits/``    -- which delivery of each load counts: the one committed last;
+* ``base/snapshot=<id>/sale_date=<d>`` -- the fact as folded by ``compact``;
+* ``snapshots/``  -- one row per compaction: the deliveries folded in, and the folder in which
+  each sale date stands;
+* ``mart/sale_date=<d>`` -- the daily mart maintained from the fact.
+
+For every key the fact holds the row of the latest load that has one.  This equals applying the
+loads one by one as upserts, in whatever order they arrive.  A load delivered again, corrected,
+gets a new delivery: the rows of the old one no longer count, and rows that it had replaced stand
+again.  Files are only ever added, and each step ends with one small file that makes it count, so
+a run stopped anywhere leaves the state it started from, and the next run repeats the step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.functions.columns import first_by_order
 from martkit.operators import marts, retail
+from martkit.plans.daily_mart import DAILY_MART_SCHEMA, read_daily_mart, replace_mart_dates
 from martkit.schemas import MONEY
-from martkit.sources.files import replace_partitions
 from martkit.sources.order_api import flatten_order_pages
 from martkit.sources.tables import RetailSources
 
 KEY = ("sale_id", "channel")
 INCREMENT_COLUMNS = retail.FACT_COLUMNS + ("load_date",)
-COMMIT_SCHEMA = "load_date date, committed_at timestamp"
+COMMIT_SCHEMA = "load_date date, delivery string, number long, committed_at timestamp"
+SNAPSHOT_SCHEMA = ("number long, loads array<struct<load_date:date,delivery:string>>, "
+                   "dates array<struct<sale_date:date,snapshot:string>>")
 
 
 def load_increment(sources: RetailSources) -> DataFrame:
@@ -66,6 +67,13 @@ def latest_per_key(increments: DataFrame) -> DataFrame:
     return out.select(*INCREMENT_COLUMNS)
 
 
+class Snapshot(NamedTuple):
+    """What a compaction covers: the delivery of each load, and the folder of each sale date."""
+
+    loads: dict[dt.date, str]
+    dates: dict[dt.date | None, str]
+
+
 class IncrementalFact:
     """The sales fact maintained by per-load upserts below ``root``."""
 
@@ -74,8 +82,9 @@ class IncrementalFact:
         self.root = root.rstrip("/")
         self.increments_path = f"{self.root}/increments"
         self.commits_path = f"{self.root}/commits"
+        self.base_path = f"{self.root}/base"
+        self.snapshots_path = f"{self.root}/snapshots"
         self.mart_path = f"{self.root}/mart"
-        self.base_mark_path = f"{self.root}/base_mark"
 
     # ---------------------------------------------------------------- state
     def _exists(self, path: str) -> bool:
@@ -83,94 +92,124 @@ class IncrementalFact:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+    def _read(self, path: str, schema: str | T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path) if self._exists(path) else self.spark.createDataFrame([], schema)
+
     def commits(self) -> DataFrame:
-        if not self._exists(self.commits_path):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        """Every delivery ever committed, replaced ones included."""
+        return self._read(self.commits_path, COMMIT_SCHEMA)
+
+    def deliveries(self) -> dict[dt.date, str]:
+        """The delivery that counts for each committed load (one small row per load)."""
+        rows = self.commits().groupBy("load_date").agg(F.max_by("delivery", "number").alias("delivery")).collect()
+        return {r["load_date"]: r["delivery"] for r in rows}
 
     def committed_loads(self) -> list[dt.date]:
-        """Load dates already committed (one small row per load)."""
-        return sorted(r["load_date"] for r in self.commits().select("load_date").distinct().collect())
-
-    def _increments(self) -> DataFrame:
-        schema = T.StructType([*_fact_schema().fields, T.StructField("load_date", T.DateType())])
-        if not self._exists(self.increments_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.increments_path)
-
-    def _committed_increments(self, folded: DataFrame | None = None) -> DataFrame:
-        """Rows of every committed load, without the loads listed in ``folded``."""
-        committed = self.commits().select("load_date").distinct()
-        rows = self._increments()
-        if folded is not None:
-            committed = committed.join(folded, "load_date", "left_anti")
-        # one row per committed day: bounded by the calendar, safe to broadcast
-        return rows.join(F.broadcast(committed), "load_date", "left_semi")
-
-    def base_mark(self) -> tuple[set[dt.date], str] | None:
-        """(loads folded into the base snapshot, its folder), if a snapshot exists."""
-        if not self._exists(self.base_mark_path):
-            return None
-        rows = self.spark.read.parquet(self.base_mark_path).collect()  # one row per load
-        return {r["load_date"] for r in rows}, rows[0]["path"]
-
-    def fact(self) -> DataFrame:
-        """The fact after every committed load: the latest committed row of each key.
-
-        With a snapshot, only loads outside it are merged, whatever their date: a
-        load that arrives late still adds its keys.  Snapshot rows are compared
-        with the merged ones only for keys that those loads carry.
+        return sorted(self.deliveries())
+
+    def snapshot(self) -> Snapshot:
+        """The last compaction; it covers nothing where there is none."""
+        last = self._read(self.snapshots_path, SNAPSHOT_SCHEMA).orderBy(F.desc("number")).limit(1).collect()
+        return Snapshot({r["load_date"]: r["delivery"] for r in last[0]["loads"]},
+                        {r["sale_date"]: r["snapshot"] for r in last[0]["dates"]}) if last else Snapshot({}, {})
+
+    def _rows_of(self, deliveries: dict[dt.date, str]) -> DataFrame:
+        """The increments of the given deliveries; the list is bounded by the number of loads."""
+        chosen = self.spark.createDataFrame(list(deliveries.items()), "load_date date, delivery string")
+        rows = self._read(self.increments_path, _fact_schema("load_date date, delivery string"))
+        return rows.join(F.broadcast(chosen), ["load_date", "delivery"], "left_semi").select(*INCREMENT_COLUMNS)
+
+    def _base(self, snapshot: Snapshot) -> DataFrame:
+        """The snapshot's rows; the list of its folders is bounded by the calendar."""
+        chosen = self.spark.createDataFrame(list(snapshot.dates.items()), "_date date, _snapshot string")
+        rows = self._read(self.base_path, _fact_schema("load_date date, snapshot string"))
+        return rows.join(F.broadcast(chosen), (F.col("snapshot") == F.col("_snapshot")) & F.col("sale_date").eqNullSafe(F.col("_date")),
+                         "left_semi").select(*INCREMENT_COLUMNS)
+
+    def _changed(self, base: DataFrame, snapshot: Snapshot, deliveries: dict[dt.date, str]) -> tuple[DataFrame, Column]:
+        """The latest row of each key that the snapshot may hold wrongly, and which snapshot rows still count."""
+        fresh = {load: d for load, d in deliveries.items() if snapshot.loads.get(load) != d}
+        replaced = [load for load, d in snapshot.loads.items() if deliveries.get(load) != d]
+        changed = self._rows_of(fresh)
+        if replaced:  # keys whose row was withdrawn fall back to their latest other load
+            withdrawn = base.where(F.col("load_date").isin(replaced)).select(*KEY)
+            changed = changed.unionByName(self._rows_of(deliveries).join(withdrawn, list(KEY), "left_semi"))
+        return latest_per_key(changed), ~F.col("load_date").isin(replaced) if replaced else F.lit(True)
+
+    def fact(self, deliveries: dict[dt.date, str] | None = None) -> DataFrame:
+        """The fact after the given deliveries (default: those committed).
+
+        Loads outside the snapshot are merged into it, whatever their date.  Snapshot rows are
+        compared with merged ones only for keys that those loads carry.
         """
-        mark = self.base_mark()
-        if mark is None:
-            return latest_per_key(self._committed_increments())
-        folded = self.spark.read.parquet(self.base_mark_path).select("load_date")
-        newer = latest_per_key(self._committed_increments(folded))
-        base = self.spark.read.parquet(mark[1]).select(*INCREMENT_COLUMNS)
-        keys = newer.select(*KEY)
-        contested = base.join(keys, list(KEY), "left_semi").select(*INCREMENT_COLUMNS)
-        kept = base.join(keys, list(KEY), "left_anti").select(*INCREMENT_COLUMNS)
-        return kept.unionByName(latest_per_key(newer.unionByName(contested)))
+        deliveries, snapshot = self.deliveries() if deliveries is None else deliveries, self.snapshot()
+        base = self._base(snapshot)
+        if deliveries == snapshot.loads:
+            return base
+        changed, counts = self._changed(base, snapshot, deliveries)
+        if not snapshot.loads:
+            return changed
+        keys, valid = changed.select(*KEY), base.where(counts)
+        contested = valid.join(keys, list(KEY), "left_semi").select(*INCREMENT_COLUMNS)
+        kept = valid.join(keys, list(KEY), "left_anti").select(*INCREMENT_COLUMNS)
+        return kept.unionByName(latest_per_key(changed.unionByName(contested)))
 
     def compact(self) -> dt.date | None:
-        """Fold every committed load into a new base snapshot; returns its last load.
+        """Fold every committed load into the snapshot; returns the last load folded.
 
-        The snapshot goes to a new folder, and the mark that lists its loads and
-        points readers at it is written last, so a stop in between leaves the
-        previous snapshot in use.  Earlier snapshot folders are left for the
-        operator's retention policy.
+        Only sale dates that a new or replaced load touches are written again; where replaced
+        rows lie is found from the key columns of the snapshot.  Folders that no snapshot uses any
+        more are left to the retention policy of the store.
         """
-        committed = self.committed_loads()
-        if not committed:
-            return None
-        mark = self.base_mark()
-        if mark is not None and mark[0] == set(committed):
-            return committed[-1]
-        folder = f"{self.root}/base/through={committed[-1].isoformat()}-loads={len(committed)}"
-        self.fact().write.mode("overwrite").parquet(folder)
-        marker = self.spark.createDataFrame([(d, folder) for d in committed], "load_date date, path string")
-        marker.coalesce(1).write.mode("overwrite").parquet(self.base_mark_path)
-        return committed[-1]
+        deliveries, snapshot = self.deliveries(), self.snapshot()
+        if deliveries != snapshot.loads:
+            base, name = self._base(snapshot), uuid.uuid4().hex
+            fact, dates = self.fact(deliveries), dict(snapshot.dates)
+            if snapshot.loads:
+                changed, counts = self._changed(base, snapshot, deliveries)
+                old = base.join(changed.select(*KEY), list(KEY), "left_semi").select("sale_date")
+                touched = changed.select("sale_date").unionByName(old).unionByName(base.where(~counts).select("sale_date"))
+                rewritten = {r["sale_date"] for r in touched.distinct().collect()}  # bounded by the calendar
+                fact = fact.where(_on_dates(rewritten))
+                dates = {date: folder for date, folder in dates.items() if date not in rewritten}
+            folder = f"{self.base_path}/snapshot={name}"
+            fact.hint("rebalance", "sale_date").write.partitionBy("sale_date").parquet(folder)
+            written = self.spark.read.schema(_fact_schema("load_date date")).parquet(folder).select("sale_date").distinct().collect()
+            dates |= {r["sale_date"]: name for r in written}
+            number = self._read(self.snapshots_path, SNAPSHOT_SCHEMA).count()
+            row = self.spark.createDataFrame([(number, list(deliveries.items()), list(dates.items()))], SNAPSHOT_SCHEMA)
+            row.coalesce(1).write.mode("append").parquet(self.snapshots_path)
+        return max(deliveries, default=None)
 
     # ---------------------------------------------------------------- applying loads
-    def _commit(self, loads: Sequence[dt.date]) -> None:
-        """Append one small file recording the batch's loads (a repeat is harmless)."""
+    def stage(self, rows: DataFrame) -> str:
+        """Write the rows of some loads as a new delivery, which counts once it is committed."""
+        delivery = uuid.uuid4().hex
+        rows.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(f"{self.increments_path}/delivery={delivery}")
+        return delivery
+
+    def _commit(self, loads: Sequence[dt.date], delivery: str) -> None:
+        """Append one small file recording the loads of a delivery."""
+        number = self.commits().agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        marks = self.spark.createDataFrame([(d, now) for d in loads], COMMIT_SCHEMA)
+        marks = self.spark.createDataFrame([(d, delivery, number, now) for d in loads], COMMIT_SCHEMA)
         marks.coalesce(1).write.mode("append").parquet(self.commits_path)
 
     def apply(self, sources: RetailSources, loads: Sequence[dt.date],
               refresh_mart: bool = False) -> None:
-        """Upsert ``loads`` (one batch): write their increments, refresh the mart, commit."""
+        """Upsert ``loads`` (one batch): write their increments, refresh the mart, commit.
+
+        A load committed before is replaced: nothing that only its earlier delivery brought
+        stays, and a load of which no row is left is emptied.
+        """
         loads = sorted(loads)
         if not loads:
             return
-        batch = load_increment(sources.only_loads(loads))
-        replace_partitions(batch, self.increments_path, ["load_date"])
+        delivery = self.stage(load_increment(sources.only_loads(loads)))
         if refresh_mart:
-            # the batch is written but not committed, so fact() is still the state before it
-            self._refresh_mart(sources, loads, self.fact())
-        self._commit(loads)
+            before = self.deliveries()
+            self._refresh_mart(sources, before, before | dict.fromkeys(loads, delivery))
+        self._commit(loads, delivery)
 
     def apply_pending(self, sources: RetailSources, loads_per_batch: int = 31,
                       max_batches: int | None = None, refresh_mart: bool = False,
@@ -195,37 +234,32 @@ class IncrementalFact:
         return applied
 
     # ---------------------------------------------------------------- the daily mart
-    def _refresh_mart(self, sources: RetailSources, loads: Sequence[dt.date],
-                      before: DataFrame) -> None:
-        """Recompute the mart rows of every sale date the batch touches.
+    def _refresh_mart(self, sources: RetailSources, before: dict[dt.date, str], after: dict[dt.date, str]) -> None:
+        """Recompute the mart rows of every sale date that differs between two states.
 
-        Touched dates are those of the batch's rows and of the rows they
-        replace; only those ``sale_date`` partitions of the mart are rewritten.
+        These are the dates of the new rows, of the rows they replace, of the rows that a
+        replaced delivery had brought, and of those that stand again in their place.
         """
-        batch = self._increments().where(F.col("load_date").isin(*[F.lit(d) for d in loads]))
-        keys = batch.select(*KEY, "sale_date")
-        replaced = before.join(keys.select(*KEY), list(KEY), "left_semi").select("sale_date")
-        touched = keys.select("sale_date").unionByName(replaced).distinct()
-        committed = self.commits().select("load_date").unionByName(
-            self.spark.createDataFrame([(d,) for d in loads], "load_date date")).distinct()
-        after = latest_per_key(self._increments().join(F.broadcast(committed), "load_date",
-                                                       "left_semi"))
-        scope = after.join(F.broadcast(touched), after["sale_date"].eqNullSafe(touched["sale_date"]),
-                           "left_semi")
+        new = self._rows_of({load: d for load, d in after.items() if before.get(load) != d})
+        old = self._rows_of({load: d for load, d in before.items() if after.get(load) != d})
+        fact = self.fact(after)
+        places = [new.select("sale_date"), self.fact(before).join(new.select(*KEY), list(KEY), "left_semi").select("sale_date")]
+        if any(load in before for load in after if after[load] != before.get(load)):
+            places += [old.select("sale_date"), fact.join(old.select(*KEY), list(KEY), "left_semi").select("sale_date")]
+        touched = {r["sale_date"] for r in reduce(DataFrame.unionByName, places).distinct().collect()}  # bounded by the calendar
+        scope = fact.where(_on_dates(touched))
         catalog = retail.cleanse_product_catalog(sources.product_master)
-        enriched = retail.enrich_products(scope.select(*retail.FACT_COLUMNS), catalog)
-        mart = marts.sales_performance_daily(enriched)
-        # a date whose last sale has moved away is overwritten with an empty marker row
-        sold = scope.select(F.col("sale_date").alias("_sold")).distinct()
-        emptied = touched.join(sold, F.col("sale_date").eqNullSafe(F.col("_sold")), "left_anti").select(
-            "sale_date", F.lit(0).cast(T.LongType()).alias("num_transactions"))
-        replace_partitions(mart.unionByName(emptied, allowMissingColumns=True), self.mart_path, ["sale_date"])
+        mart = marts.sales_performance_daily(retail.enrich_products(scope.select(*retail.FACT_COLUMNS), catalog))
+        replace_mart_dates(mart, self.mart_path, touched)
 
     def mart(self) -> DataFrame:
-        if not self._exists(self.mart_path):
-            return self.spark.createDataFrame([], _mart_schema())
-        return (self.spark.read.schema(_mart_schema()).parquet(self.mart_path)
-                .where(F.col("num_transactions") > 0).select(*marts.DAILY_COLUMNS))
+        return read_daily_mart(self.spark, self.mart_path) if self._exists(self.mart_path) else self.spark.createDataFrame([], DAILY_MART_SCHEMA)
+
+
+def _on_dates(dates: set[dt.date | None]) -> Column:
+    """Whether a row's sale date, NULL included, is one of ``dates``."""
+    known = F.coalesce(F.col("sale_date").isin([d for d in dates if d is not None]), F.lit(False))
+    return known | F.col("sale_date").isNull() if None in dates else known
 
 
 def all_loads(sources: RetailSources) -> list[dt.date]:
@@ -237,24 +271,14 @@ def all_loads(sources: RetailSources) -> list[dt.date]:
     return sorted(r["load_date"] for r in dates.collect())
 
 
-def _fact_schema() -> T.StructType:
+def _fact_schema(extra: str) -> T.StructType:
     return T.StructType([
         T.StructField("sale_id", T.StringType()), T.StructField("store_id", T.StringType()),
         T.StructField("product_id", T.StringType()), T.StructField("quantity", T.IntegerType()),
         T.StructField("unit_price", MONEY), T.StructField("total_amount", MONEY),
         T.StructField("sale_date", T.DateType()), T.StructField("channel", T.StringType()),
         T.StructField("customer_id", T.StringType()), T.StructField("region", T.StringType()),
-    ])
-
-
-def _mart_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("region", T.StringType()), T.StructField("channel", T.StringType()),
-        T.StructField("num_transactions", T.LongType()), T.StructField("units_sold", T.LongType()),
-        T.StructField("gross_revenue", T.DoubleType()), T.StructField("total_cost", T.DoubleType()),
-        T.StructField("gross_margin", T.DoubleType()),
-        T.StructField("avg_order_value", T.DoubleType()),
-        T.StructField("sale_date", T.DateType()),
+        *T.StructType.fromDDL(extra).fields,
     ])
 
 

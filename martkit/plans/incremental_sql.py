@@ -50,3 +50,22 @@ SELECT sale_date, region, channel, n AS num_transactions, units AS units_sold,
        CAST(round(rev - cost, 2) AS DOUBLE) AS gross_margin,
        CAST((2 * CAST(rev * 100 AS HUGEINT) + n) // (2 * n) AS DOUBLE) / 100 AS avg_order_value
 FROM sums"""
+
+MONTH_CLOSE_RESTATEMENT_SQL = _PER_LOAD + """,
+closes AS (
+  SELECT DISTINCT date_trunc('month', sale_date) AS month, CAST(date_trunc('month', sale_date) + INTERVAL 1 MONTH AS DATE) AS close
+  FROM fact WHERE sale_date IS NOT NULL),
+states AS (
+  SELECT month, channel, sale_date, total_amount, 'close' AS side FROM fact JOIN closes ON load_date <= close
+  QUALIFY row_number() OVER (PARTITION BY month, sale_id, channel ORDER BY load_date DESC) = 1
+  UNION ALL
+  SELECT month, channel, sale_date, total_amount, 'now' FROM fact, closes
+  QUALIFY row_number() OVER (PARTITION BY month, sale_id, channel ORDER BY load_date DESC) = 1),
+sums AS (
+  SELECT strftime(month, '%Y-%m') AS year_month, channel, COALESCE(sum(total_amount) FILTER (WHERE side = 'close'), 0) AS c,
+         COALESCE(sum(total_amount) FILTER (WHERE side = 'now'), 0) AS n
+  FROM states WHERE date_trunc('month', sale_date) = month GROUP BY month, channel)
+SELECT year_month, channel, CAST(c AS DOUBLE) AS revenue_at_close, CAST(n AS DOUBLE) AS revenue_now,
+       CAST(n - c AS DOUBLE) AS restated_revenue,
+       CASE WHEN c = 0 THEN 0.0 ELSE CAST(n - c AS DOUBLE) / CAST(c AS DOUBLE) END AS restated_pct
+FROM sums"""

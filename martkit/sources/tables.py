@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martkit import schemas
 
 SALES_SOURCES = ("store_pos_lines", "web_orders", "order_api_pages")
+CHECKED_SOURCES = ("store_pos_lines", "web_orders")
 MASTER_SOURCES = ("product_master", "store_directory")
 
 _DECLARED = {
@@ -62,8 +63,11 @@ class RetailSources:
 
     @classmethod
     def as_landed(cls, spark: SparkSession, folder: str) -> "RetailSources":
-        """The sources for validation: a column absent from the files is absent here too."""
-        return cls(*(read_landed(spark, folder, n) for n in SALES_SOURCES + MASTER_SOURCES))
+        """The sources for validation: a column absent from the sales lines or web orders is absent here too.
+
+        Only these two have their schema checked, and finding it reads their file footers.
+        """
+        return cls(*((read_landed if n in CHECKED_SOURCES else read_source)(spark, folder, n) for n in SALES_SOURCES + MASTER_SOURCES))
 
     def loads_until(self, load_date) -> "RetailSources":
         """Snapshot of the sales rows that arrived on or before ``load_date``."""

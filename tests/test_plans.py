@@ -12,7 +12,7 @@ from martkit.operators import quality
 from martkit.plans import pipeline
 from martkit.plans.incremental import IncrementalFact, all_loads, apply_loads_in_turn, load_increment
 from martkit.plans.landing import read_bronze
-from martkit.sources.files import append_log, land_bronze, read_csv_raw, replace_partitions
+from martkit.sources.files import append_log, land_bronze, read_csv_raw
 from martkit.sources.tables import RetailSources, read_check_log
 from tests.helpers import data_root
 
@@ -77,8 +77,7 @@ def test_incremental_resume_after_a_crash(spark):
     state = IncrementalFact(spark, root)
     state.apply(s, loads[:100])
     # a crashed batch: increments written, never committed
-    crashed = load_increment(s.only_loads(loads[100:150]))
-    replace_partitions(crashed, state.increments_path, ["load_date"])
+    state.stage(load_increment(s.only_loads(loads[100:150])))
     assert state.committed_loads() == loads[:100]
     state.apply_pending(s, loads_per_batch=64, max_batches=1)
     state.apply_pending(s, loads_per_batch=64)
