@@ -333,11 +333,22 @@ def _rejected(typed: DataFrame, key: str, order: Sequence[str], region: str,
                           (F.col("survives") & missing_region(region)).cast("long").alias("copies"))
     counted = (ranked.select("dataset", "record_id", "load_date", F.inline(F.array(lost, regionless)))
                .where(F.col("copies") > 0))
+    return one_row_per_copy(counted)
+
+
+def one_row_per_copy(counted: DataFrame) -> DataFrame:
+    """The quarantine rows that ``counted`` holds with their number of ``copies``."""
     runs = counted.withColumn("start", F.explode(F.sequence(F.lit(1).cast("long"), "copies", F.lit(COPIES_PER_RUN).cast("long"))))
     last = F.least(F.col("start") + (COPIES_PER_RUN - 1), F.col("copies"))
     return runs.withColumn("copy", F.explode(F.sequence("start", last))).select(*QUARANTINE_COLUMNS)
 
 
+def judge_store_lines(raw: DataFrame, store_directory: DataFrame) -> DataFrame:
+    """Typed point-of-sale lines with the ``reasons`` for which each is rejected (none if valid)."""
+    flagged = flag_orphans(type_store_lines(raw), "store_id", store_directory, "store_id", "_orphan")
+    return flagged.withColumn("reasons", _reasons(store_row_rules() + [("orphan_store", F.col("_orphan"))])).drop("_orphan")
+
+
 def quarantine_rejects(store_lines: DataFrame, web_orders: DataFrame,
                        api_records: DataFrame | None, store_directory: DataFrame,
                        product_master: DataFrame, store_master: DataFrame) -> DataFrame:
@@ -347,10 +358,7 @@ def quarantine_rejects(store_lines: DataFrame, web_orders: DataFrame,
     'duplicate'; a survivor that the fact drops for lack of a region gets only
     'missing_region'.  Per dataset, raw rows = these rows + the fact's rows.
     """
-    store = flag_orphans(type_store_lines(store_lines), "store_id", store_directory, "store_id", "_orphan")
-    store = store.withColumns({
-        "dataset": F.lit("store_pos_lines"),
-        "reasons": _reasons(store_row_rules() + [("orphan_store", F.col("_orphan"))])})
+    store = judge_store_lines(store_lines, store_directory).withColumn("dataset", F.lit("store_pos_lines"))
     online = flag_orphans(type_online_orders(web_orders, api_records), "product_id",
                           product_master, "product_id", "_orphan")
     online = online.withColumn(
