@@ -37,7 +37,7 @@ LONG_SPACE = re.compile(r"\s{20000}")
 PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:(?![ \n])[{SPACE}]+[^{SPACE}]*)*|[{SPACE}]+")
 WHITE_SPACE = {chr(i) for i in range(0x3001) if re.match(f"[{SPACE}]", chr(i))}
 #: A worker remembers the alignment of about this many parts.
-REMEMBERED_PARTS = 500_000
+REMEMBERED_PARTS = 250_000
 
 
 class Pair:
@@ -80,7 +80,9 @@ class Pair:
         """Align the parts as one text, and apart from the rest those of which B changes the bytes."""
         text = "".join(parts)
         raw = text.encode()
-        b = self.model.encode("a" + text, num_threads=1)[self.lead :]  # B puts a space before the first word
+        # B puts a space before the first word; short texts keep its working memory small
+        short = ["a" + "".join(parts[i : i + 2000]) for i in range(0, len(parts), 2000)]
+        b = [i for ids in self.model.encode(short, num_threads=1) for i in ids[self.lead :]]
         if b"".join(map(self.b_texts.__getitem__, b)) != raw:
             if len(parts) == 1:
                 self._keep(parts, [[]] * 4, [[0]] * 4, changed=True)
