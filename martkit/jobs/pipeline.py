@@ -33,7 +33,7 @@ def run_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run for 2025-09-30; returns its reconciliation row."""
     result = pipeline.run_daily_load(spark, RetailSources.from_folder(spark, folder),
                                      run_folder(spark, "lake"), EXAMPLE_DAILY_LOAD,
-                                     history=read_check_log(spark, folder))
+                                     history=read_check_log(spark, folder), landed=RetailSources.as_landed(spark, folder))
     return pipeline.daily_run_row(spark, result)
 
 
@@ -41,4 +41,4 @@ def run_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and log every load, rebuild silver, gold and the scorecard; reconciliation row."""
     return pipeline.run_full_refresh(spark, RetailSources.from_folder(spark, folder),
                                      run_folder(spark, "lake"),
-                                     history=read_check_log(spark, folder))
+                                     history=read_check_log(spark, folder), landed=RetailSources.as_landed(spark, folder))

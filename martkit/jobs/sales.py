@@ -62,8 +62,10 @@ def enrich_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_order_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per order record of every parseable order-API page."""
-    return _model(spark, folder).api_records
+    """One typed row per order record of every valid order-API page; the other pages are stored with the reason."""
+    model = _model(spark, folder)
+    overwrite_table(model.invalid_pages, f"{run_folder(spark, 'quarantine')}/invalid_order_pages")
+    return model.api_records
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -245,13 +245,15 @@ def _log_exists(spark: SparkSession, path: str) -> bool:
 
 def run_daily_load(spark: SparkSession, sources: RetailSources, root: str, load_date,
                    history: DataFrame | None = None,
-                   raise_on_failure: bool = False) -> DailyRunResult:
+                   raise_on_failure: bool = False,
+                   landed: RetailSources | None = None) -> DailyRunResult:
     """One load: land, validate, log, gate, then rebuild silver, gold and the scorecard.
 
     ``sources`` may hold later loads too; the run only sees rows that arrived
     on or before ``load_date``.  ``history`` seeds the check log the first time
     it is written.  A FAILED gate stops the run after logging, leaving silver
-    and gold untouched.
+    and gold untouched.  ``landed`` holds the sources with the schema of their
+    files, so that the checks see a column that is absent.
     """
     d = F.lit(load_date).cast(T.DateType())
     snapshot = sources.loads_until(load_date)
@@ -265,7 +267,8 @@ def run_daily_load(spark: SparkSession, sources: RetailSources, root: str, load_
 
     # validate and log under the load date
     log_path = _path(root, "audit", "dq_check_log")
-    results = quality.validate_sources(this_load.store_pos_lines, this_load.web_orders,
+    checked = (landed or sources).only_loads([load_date])
+    results = quality.validate_sources(checked.store_pos_lines, checked.web_orders,
                                        sources.store_directory, sources.product_master)
     log_results(spark, log_path, results, history)
     logged = (spark.read.schema(schemas.DQ_CHECK_LOG).parquet(log_path)
@@ -304,14 +307,14 @@ def daily_run_row(spark: SparkSession, result: DailyRunResult) -> DataFrame:
 
 
 def run_full_refresh(spark: SparkSession, sources: RetailSources, root: str,
-                     history: DataFrame | None = None) -> DataFrame:
+                     history: DataFrame | None = None, landed: RetailSources | None = None) -> DataFrame:
     """Validate every load, log the results, rebuild silver, gold and the scorecard.
 
     The whole-history form of the daily run (no gate stop): what a backfill
-    or a first deployment runs.  Returns the reconciliation row.
+    or a first deployment runs.  Returns the reconciliation row.  ``landed`` as for the daily run.
     """
-    log_path = _path(root, "audit", "dq_check_log")
-    results = quality.validate_sources(sources.store_pos_lines, sources.web_orders,
+    log_path, checked = _path(root, "audit", "dq_check_log"), landed or sources
+    results = quality.validate_sources(checked.store_pos_lines, checked.web_orders,
                                        sources.store_directory, sources.product_master)
     log_results(spark, log_path, results, history)
     model = SalesModel(sources)

@@ -58,15 +58,13 @@ DQ_CHECK_LOG = T.StructType([
     T.StructField("load_date", T.DateType(), True),
 ])
 
-#: JSON layout of one order-API page. Every leaf is read as text so that a
+#: JSON layout of one order of an order-API page. Every leaf is read as text so that a
 #: number, a quoted number or a boolean all survive parsing; typing happens
 #: afterwards with the same rules as the flat sources.
-ORDER_API_BODY = T.StructType([
-    T.StructField("orders", T.ArrayType(T.StructType(_text(
-        "order_id", "product_id", "quantity", "unit_price", "shipping_region", "channel",
-        "order_total", "order_ts", "customer_id", "is_returned",
-    ))), True),
-])
+ORDER_API_RECORD = T.StructType(_text(
+    "order_id", "product_id", "quantity", "unit_price", "shipping_region", "channel",
+    "order_total", "order_ts", "customer_id", "is_returned",
+))
 
 #: The conformed sales fact shared by both channels.
 SALES_FACT_COLUMNS = (

@@ -17,13 +17,15 @@ ORDER_RECORD_COLUMNS = (
 
 
 def _parse(pages: DataFrame) -> DataFrame:
+    """Each page with the JSON text of its order elements, NULL unless the body is one valid document.
+
+    Spark's parsers stop after the first complete value.  Inside brackets, text after the document
+    breaks the whole, so such a body is invalid too.
+    """
     body = F.col("body")
-    is_json = F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
-    return pages.select(
-        "page_id", "load_date",
-        F.from_json(body, schemas.ORDER_API_BODY).getField("orders").alias("_orders"),
-        is_json.alias("_is_json"),
-    )
+    valid = F.try_parse_json(F.concat(F.lit('[{"page":'), body, F.lit("}]"))).isNotNull()
+    orders = F.from_json(body, "orders array<string>").getField("orders")
+    return pages.select("page_id", "load_date", F.when(valid, orders).alias("_orders"), valid.alias("_is_json"))
 
 
 def flatten_order_pages(pages: DataFrame) -> DataFrame:
@@ -32,11 +34,13 @@ def flatten_order_pages(pages: DataFrame) -> DataFrame:
     Fields are read by name; an absent field or JSON null gives NULL and extra
     fields are ignored.  ``quantity`` keeps only JSON integers or integer text,
     amounts become exact decimals and ``is_returned`` accepts true/false or 1/0.
-    A page fetched twice yields its records under both page ids.
+    A page fetched twice yields its records under both page ids.  An element that is no
+    object has only NULL fields, and leaves the other elements of its page alone.
     """
     exploded = (_parse(pages)
                 .where(F.col("_orders").isNotNull())
-                .select("page_id", "load_date", F.posexplode("_orders").alias("position", "o")))
+                .select("page_id", "load_date", F.posexplode("_orders").alias("position", "element"))
+                .withColumn("o", F.from_json("element", schemas.ORDER_API_RECORD)))
     o = F.col("o")
     return exploded.select(
         "page_id",

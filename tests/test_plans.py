@@ -8,12 +8,14 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from martkit import schemas
+from martkit.jobs import pipeline as pipeline_jobs
 from martkit.operators import quality
 from martkit.plans import pipeline
 from martkit.plans.incremental import IncrementalFact, all_loads, apply_loads_in_turn, load_increment
 from martkit.plans.landing import read_bronze
 from martkit.sources.files import append_log, land_bronze, read_csv_raw
-from martkit.sources.tables import RetailSources, read_check_log
+from martkit.sources.order_api import flatten_order_pages, invalid_order_pages
+from martkit.sources.tables import MASTER_SOURCES, SALES_SOURCES, RetailSources, read_check_log
 from tests.helpers import data_root
 
 
@@ -179,3 +181,22 @@ def test_a_date_that_loses_its_only_sale_leaves_the_daily_mart(spark):
     for load in (dt.date(2025, 3, 2), dt.date(2025, 3, 3)):
         state.apply(moved, [load], refresh_mart=True)
     assert [(r["sale_date"], r["gross_revenue"]) for r in state.mart().collect()] == [(dt.date(2025, 3, 2), 5.0)]
+
+
+def test_the_daily_run_stops_on_an_absent_column(spark):
+    folder, source = _fresh(), os.path.join(data_root(), "sf0.001")
+    for name in (*SALES_SOURCES, *MASTER_SOURCES, "dq_check_log"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        (table.drop("quantity") if name == "store_pos_lines" else table).write.parquet(f"{folder}/{name}.parquet")
+    row = pipeline_jobs.run_daily_load(spark, folder).first()
+    assert row["gate"] == "FAILED" and row["clean_rows"] is None
+
+
+def test_order_pages_count_only_if_they_are_one_valid_document(spark):
+    bodies = ['{"orders":[{"order_id":"A","quantity":2,"unit_price":12.50},7,null,{"order_id":"B","quantity":2.0}]}', '{"orders":[{"order_id":"C"}]} more',
+              "{'orders':[{'order_id':'D'}]}", '{"orders":[{"order_id":"E"}]', '{"orders":5}', "", None, ' {"orders":[]} ']
+    pages = spark.createDataFrame([(i, dt.date(2025, 1, 1), body) for i, body in enumerate(bodies)], "page_id long, load_date date, body string")
+    rows = [(r["page_id"], r["position"], r["order_id"], r["quantity"]) for r in flatten_order_pages(pages).orderBy("page_id", "position").collect()]
+    assert rows == [(0, 0, "A", 2), (0, 1, None, None), (0, 2, None, None), (0, 3, "B", None)]
+    assert {r["page_id"]: r["reason"] for r in invalid_order_pages(pages).collect()} == {
+        1: "invalid_json", 2: "invalid_json", 3: "invalid_json", 4: "no_orders_array", 5: "invalid_json", 6: "invalid_json"}
