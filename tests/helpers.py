@@ -10,7 +10,8 @@ from decimal import Decimal
 import duckdb
 
 SOURCE_TABLES = ("store_pos_lines", "web_orders", "order_api_pages", "product_master",
-                 "store_directory", "dq_check_log")
+                 "store_directory", "dq_check_log", "lineitem", "orders", "part", "supplier", "customer",
+                 "nation", "region")
 
 
 def data_root() -> str:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit import schemas
-from martkit.operators import customers, measures, restatement, retail
+from martkit.operators import customers, measures, restatement, sales_feed
 from martkit.operators.marts import DAILY_COLUMNS
 from martkit.plans.daily_mart import DAILY_MART_SCHEMA, read_daily_mart, repair_daily_mart, replace_mart_dates
 from martkit.plans.incremental import IncrementalFact
@@ -169,3 +169,22 @@ def test_selected_categories_keep_share_and_rank(spark):
     products = spark.createDataFrame(rows, "category string, revenue int, rank_in_category int").withColumn("units_sold", F.lit(2))
     found = measures.category_measures(products, F.col("rank_in_category") == 1, ["B", "C"]).collect()
     assert {tuple(r) for r in found} == {("B", 50.0, 2, 50 / 165, 2), ("C", 5.0, 2, 5 / 165, 4)}
+
+
+def test_a_described_feed_is_typed_judged_and_mapped(spark):
+    key = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"]
+    nan = float("nan")
+    rows = [(1, 1, 7, 1, 2.9, 10.05, 0.5), (1, 1, 7, 1, 2.9, 10.05, 0.5), (1, 1, 7, 1, 3.0, 1.0, 0.0),  # one sale three times
+            (1, 2, 7, 1, 3.0, 0.1, 0.0), (1, 3, 8, 1, 1.0, 1.0, 0.0), (1, 4, 7, 1, 0.5, 1.0, 0.0), (1, 5, 7, 1, 1.0, nan, 0.0),
+            (1, 6, 7, 1, 1.0, -1.0, 0.0), (2, 1, 7, 1, 1.0, 1.0, 0.0), (1, 7, 7, None, nan, 1.0, 0.0)]
+    lines = spark.createDataFrame(rows, ", ".join(f"{k} long" for k in key) + ", l_quantity double, l_extendedprice double, l_discount double")
+    orders = spark.sql("SELECT 1L AS o_orderkey, 5L AS o_custkey, timestamp'2025-01-02 03:00:00' AS o_orderdate")
+    places = (spark.sql("SELECT 5L AS c_custkey, 1 AS c_nationkey"), spark.sql("SELECT 1 AS n_nationkey, 2 AS n_regionkey"),
+              spark.sql("SELECT 2 AS r_regionkey, ' ASIA ' AS r_name"))
+    feed, joined, parts = sales_feed.WHOLESALE, sales_feed.wholesale_rows(lines, orders, *places), spark.sql("SELECT 7L AS p_partkey")
+    accepted = sales_feed.accept(feed, joined, parts, "p_partkey").collect()
+    assert {(r["sale_id"], r["quantity"], str(r["unit_price"]), str(r["total_amount"]), str(r["sale_date"]), r["region"]) for r in accepted} == {
+        ("1-1-7-1", 2, "3.47", "5.03", "2025-01-02", "ASIA"), ("1-2-7-1", 3, "0.03", "0.10", "2025-01-02", "ASIA")}
+    rejected = sorted((r["record_id"], *r["reasons"]) for r in sales_feed.reject(feed, joined, parts, "p_partkey").collect())
+    assert rejected == [("1-1-7-1", "duplicate"), ("1-1-7-1", "duplicate"), ("1-3-8-1", "orphan_product"), ("1-4-7-1", "bad_quantity"), ("1-5-7-1", "missing_total"),
+                        ("1-6-7-1", "negative_total"), ("1-7-7", "missing_l_suppkey", "bad_quantity"), ("2-1-7-1", "missing_region")]
