@@ -37,7 +37,7 @@ LONG_SPACE = re.compile(r"\s{20000}")
 PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:(?![ \n])[{SPACE}]+[^{SPACE}]*)*|[{SPACE}]+")
 WHITE_SPACE = {chr(i) for i in range(0x3001) if re.match(f"[{SPACE}]", chr(i))}
 #: A worker remembers the alignment of about this many parts.
-REMEMBERED_PARTS = 250_000
+REMEMBERED_PARTS = 200_000
 
 
 class Pair:
@@ -68,7 +68,7 @@ class Pair:
         self.a_size = np.zeros(max(a_texts) + 1, np.int64)
         self.a_size[list(a_texts)] = [len(raw) for raw in a_texts.values()]
         self.b_size = np.array([len(raw) for raw in self.b_texts])
-        self._forget()
+        self.forget()
 
     @cached_property
     def slow(self) -> Tokenizer:
@@ -105,7 +105,7 @@ class Pair:
             self.ends[k] = np.r_[self.ends[k], len(self.values[k]) + np.asarray(ends[k], np.int64)]
             self.values[k] = np.r_[self.values[k], np.asarray(values[k], np.int32)]
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Start with no known parts: where each stands in the arrays, and whether B changes it."""
         self.known: dict[str, int] = {}
         self.changed = np.zeros(0, bool)
@@ -115,7 +115,7 @@ class Pair:
     def align(self, texts: list[str]) -> list[pa.Array]:
         """Ids of A and of B, and how many of each every group takes, for each text after one space."""
         if len(self.known) > REMEMBERED_PARTS or len(self.values[0]) > 8 * REMEMBERED_PARTS:
-            self._forget()
+            self.forget()
         cut = [PARTS.findall(" " + text) if text else [] for text in texts]
         parts = list(chain.from_iterable(cut))
         new = list(set(parts) - self.known.keys())
@@ -158,6 +158,7 @@ def _aligner(spark: SparkSession, byte_file: str, piece_file: str) -> Callable[[
         for batch in pieces(batches, "text"):
             columns = both.align([text or "" for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "a_ids", "b_ids", "a_counts", "b_counts"])
+        both.forget()  # the worker goes on to other tasks
 
     return run
 
