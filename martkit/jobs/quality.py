@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit import schemas
 from martkit.operators import measures, quality
+from martkit.plans.pipeline import publish_scorecards
 from martkit.session import run_folder
 from martkit.sources.files import append_log, read_load as read_one_load
 from martkit.sources.tables import RetailSources, read_check_log
@@ -118,3 +119,12 @@ def read_load(spark: SparkSession, folder: str) -> DataFrame:
 def dq_checks_passed_pct(spark: SparkSession, folder: str) -> DataFrame:
     """The fraction of all logged checks that passed, over every load together."""
     return measures.dq_checks_passed_pct(quality.dq_scorecard(read_check_log(spark, folder)))
+
+
+def publish_scorecard_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the scorecards of earlier runs, validate every load, and renew the scorecards that this changes."""
+    root = run_folder(spark, "scorecards")
+    history = read_check_log(spark, folder)
+    append_log(history, f"{root}/log")
+    append_log(quality.dq_scorecard(history), f"{root}/scorecards")
+    return publish_scorecards(spark, f"{root}/log", f"{root}/scorecards", _standard_checks(spark, folder))

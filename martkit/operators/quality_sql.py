@@ -191,3 +191,5 @@ WHERE store_id IS NULL OR store_id NOT IN (SELECT store_id FROM store_directory
                                            WHERE store_id IS NOT NULL)"""
 
 READ_LOAD_SQL = "SELECT * FROM store_pos_lines WHERE load_date = DATE '2025-06-15'"
+
+PUBLISH_SCORECARD_HISTORY_SQL = DQ_SCORECARD_SQL.replace("FROM dq_check_log", f"FROM ({APPEND_CHECK_LOG_SQL}) AS appended")

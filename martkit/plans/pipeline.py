@@ -232,6 +232,23 @@ def log_results(spark: SparkSession, log_path: str, results: DataFrame,
     append_log(rows, log_path)
 
 
+def publish_scorecards(spark: SparkSession, log_path: str, scorecard_path: str, results: DataFrame) -> DataFrame:
+    """Log check results and bring the stored scorecards up to date; returns the scorecard table.
+
+    Scorecards are computed again for the load dates that the results cover, and only those that
+    differ from the stored ones are written.  All others stay, so a rerun writes nothing.
+    """
+    log_results(spark, log_path, results)
+    log = spark.read.schema(schemas.DQ_CHECK_LOG).parquet(log_path)
+    covered = results.select("load_date").distinct()
+    fresh = quality.dq_scorecard(log.join(covered, "load_date", "left_semi").select(*log.columns))
+    stored = spark.read.schema(fresh.schema).parquet(scorecard_path).select(*fresh.columns)
+    stale = [r["load_date"] for r in fresh.subtract(stored).select("load_date").distinct().collect()]  # bounded by the calendar
+    if stale:
+        replace_partitions(fresh.where(F.col("load_date").isin(stale)), scorecard_path, ["load_date"])
+    return spark.read.schema(fresh.schema).parquet(scorecard_path).select(*fresh.columns)
+
+
 class QualityGateFailed(RuntimeError):
     """Raised by ``run_daily_load(..., raise_on_failure=True)`` when a check FAILED."""
 

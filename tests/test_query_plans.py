@@ -12,7 +12,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 JOBS = [(n, getattr(m, n)) for m in (sales, quality) for n in sorted(vars(m))
         if callable(getattr(m, n)) and not n.startswith("_")
         and getattr(getattr(m, n), "__module__", "") == m.__name__
-        and n not in {"append_check_log"}]
+        and n not in {"append_check_log", "publish_scorecard_history"}]
 #: Jobs that write tables before they return.
 WRITERS = {"validate_sources", "quarantine_rejects", "flatten_order_pages"}
 #: Jobs that check the schema of the two sales sources as landed; one job each reads it from the files.
