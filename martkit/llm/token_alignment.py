@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -203,25 +204,29 @@ def _written(batch: pa.RecordBatch, names: list[bytes]) -> list[bytes]:
 
 
 def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its numbers of tokens, the ids linked in each group, and the digest of its groups."""
-    names = [b"%d%c" % (i, mark) for i in range(1 << 17) for mark in b",|;"]
+    """Per document its numbers of tokens, the packed pairs that it links, and the digest of its groups."""
+    names, squeeze = [b"%d%c" % (i, mark) for i in range(1 << 17) for mark in b",|;"], zstandard.ZstdCompressor(level=1)
     for batch in batches:
         # the groups of a document take all its tokens, and the last ones of a group are linked
-        links = [pa.ListArray.from_arrays(batch.column("a_counts").offsets, pa.array(_flat(batch, f"{side}_ids")[np.cumsum(_flat(batch, f"{side}_counts")) - 1]))
-                 for side in "ab"]
+        a, b = (_flat(batch, f"{side}_ids")[np.cumsum(_flat(batch, f"{side}_counts")) - 1].astype(np.int64) for side in "ab")
+        pairs, edge = (b << 32 | a).tobytes(), (8 * batch.column("a_counts").offsets.to_numpy().astype(np.int64)).tolist()
+        links = [squeeze.compress(pairs[start:end]) for start, end in zip(edge, edge[1:])]
         sizes = [pa.array(np.diff(batch.column(f"{side}_ids").offsets.to_numpy()).astype(np.int64)) for side in "ab"]
         digests = [hashlib.sha256(x).hexdigest() if x else "" for x in _written(batch, names)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *sizes, *links, pa.array(digests, pa.string())],
-                                         names=["doc_id", "n_a", "n_b", "a_links", "b_links", "groups_sha256"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *sizes, pa.array(links, pa.binary()), pa.array(digests, pa.string())],
+                                         names=["doc_id", "n_a", "n_b", "links", "groups_sha256"])
 
 
-def _pairs(batch: pa.RecordBatch) -> np.ndarray:
-    return _flat(batch, "b_links").astype(np.int64) << 32 | _flat(batch, "a_links")
+def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The linked pairs of all documents, and where those of each start."""
+    expand = zstandard.ZstdDecompressor()
+    packed = [expand.decompress(x) for x in batch.column("links").to_pylist()]
+    return np.frombuffer(b"".join(packed), np.int64), np.cumsum([0, *(len(x) // 8 for x in packed)])
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows_at_a_time(batches):
-        pair, times = np.unique(_pairs(batch), return_counts=True)
+        pair, times = np.unique(_pairs(batch)[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times)], names=["pair", "times"])
 
 
@@ -235,10 +240,10 @@ def alignment_digests(docs: DataFrame, byte_file: str, piece_file: str) -> DataF
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "token-alignment")
     align = _aligner(spark, byte_file, piece_file)
     (docs.select(F.col("doc_id").cast("long"), "text")
-     .mapInArrow(lambda batches: _summary(align(batches)), "doc_id long, n_a long, n_b long, a_links array<int>, b_links array<int>, groups_sha256 string")
+     .mapInArrow(lambda batches: _summary(align(batches)), "doc_id long, n_a long, n_b long, links binary, groups_sha256 string")
      .write.parquet(folder))
     aligned = spark.read.parquet(folder)
-    counted = (aligned.select("a_links", "b_links").mapInArrow(_count_links, "pair long, times long")
+    counted = (aligned.select("links").mapInArrow(_count_links, "pair long, times long")
                .groupBy("pair").agg(F.sum("times").alias("links")).toArrow().sort_by("pair"))
     pair, links = (counted.column(k).to_numpy() for k in range(2))
     first = np.flatnonzero(np.r_[True, np.diff(pair >> 32) != 0]) if len(pair) else np.zeros(0, np.int64)
@@ -248,9 +253,9 @@ def alignment_digests(docs: DataFrame, byte_file: str, piece_file: str) -> DataF
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, links, best = table.value
         for batch in rows_at_a_time(batches):
-            at = np.searchsorted(known, _pairs(batch))
-            edge = batch.column("a_links").offsets.to_numpy()
-            n_groups, n_best, count_sum = (pa.array(np.diff(np.r_[0, np.cumsum(x)][edge - edge[0]])) for x in (np.ones(len(at), np.int64), best[at], links[at]))
+            pairs, edge = _pairs(batch)
+            at = np.searchsorted(known, pairs)
+            n_groups, n_best, count_sum = (pa.array(np.diff(np.r_[0, np.cumsum(x)][edge])) for x in (np.ones(len(at), np.int64), best[at], links[at]))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(k) for k in ("doc_id", "n_a", "n_b")), n_groups, n_groups, n_best, count_sum, batch.column("groups_sha256")],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
