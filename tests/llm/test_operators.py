@@ -109,3 +109,13 @@ def test_tokens_hold_the_whole_text():
     every = np.arange(pseudo_likelihood.TOKENS)
     around = pseudo_likelihood.neighbours(every[:1], every[:1]).repeat(len(every), axis=0)
     assert np.exp(pseudo_likelihood.predict(net, around, every).astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_licences_named_briefly_and_unlisted_ones(spark):
+    texts = ["Released under Apache 2.0", "BSD 3-Clause", "Creative Commons Attribution 4.0", "Licensed under the ISC license.", "", None,
+             "Made available under the terms of the Eclipse Public License 2.0", "The dog walked home. " * 20_000, "All rights reserved.\n" * 2]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, family string")
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licenses.license_paragraphs(docs).collect())
+    assert found == [(0, 0, "apache-2.0"), (1, 0, "bsd"), (2, 0, "cc-by"), (3, 0, "unknown"), (6, 0, "unknown"),
+                     (8, 0, "all-rights-reserved"), (8, 1, "all-rights-reserved")]
+    assert licenses.license_paragraphs(docs.limit(0)).count() == 0
