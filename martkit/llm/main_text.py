@@ -1,14 +1,17 @@
 """Main text of web pages, by a site style tree.
 
 The pages of a host are merged into one tree of element paths.  A path whose text varies
-from page to page is content; one that repeats the same text over many pages is template.
-Its importance is one minus the mean entropy of its texts over the pages, on a scale where
-text found on every page has entropy one.  Branches of low importance are removed.
+from page to page is content; one that repeats the same text over nearly all pages is template,
+inside an article (a request to share it, say) as well as outside.  Its importance is the
+entropy of its texts over the pages, on a scale where a text of its own on every page has
+entropy one.  Branches of low importance are removed.  Pages with the same longest paragraph
+are copies and count once.  One page more, with a text of its own, is added to every path;
+so a few equal pages are no evidence of a template.
 
 Some branches need no statistics: elements and labels that never hold the article (menus,
-footers, forms, adverts, reader comments, ...) go, and text inside ``article`` or ``main``
-stays.  That also serves hosts with too few pages to compare.  A label around the only article
-of a page, as in ``layout has-sidebar``, describes the layout and removes nothing.
+footers, forms, adverts, reader comments, ...) go.  That also serves hosts with too few pages
+to compare.  Labels of an article describe it and remove nothing, nor does a label around the
+only article of a page, as in ``layout has-sidebar``; and a header inside an article is its headline.
 """
 
 from __future__ import annotations
@@ -35,8 +38,10 @@ NOISE = set("ad ads advert adverts advertisement advertising sponsor sponsored b
             "breadcrumbs sidebar header footer masthead cookie cookies consent notice notices popup modal newsletter subscribe signup "
             "comment comments disqus replies share sharing social related recommended widget copyright pagination pager search login "
             "contentinfo complementary".split())
-#: Pages a host must have with a path before its text is judged, and the importance it needs.
-LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.5
+#: Importance that a branch needs.
+LEAST_IMPORTANCE = 0.2
+#: Tasks that share the pages of one host.
+HOST_PARTS = 64
 
 
 def page_blocks(page: str, wrapped: bool = False) -> list[tuple[str, bool, str]]:
@@ -92,7 +97,8 @@ def page_blocks(page: str, wrapped: bool = False) -> list[tuple[str, bool, str]]
         if noise and tag in CONTENT:
             hidden = True
             noise = not wrapped or any(outer in NEVER_CONTENT for outer, *_ in stack)
-        noise = noise or tag in NEVER_CONTENT or tag not in ("html", "body", "main") and not NOISE.isdisjoint(labels)
+        headline = {"header"} if inside else set()
+        noise = noise or tag in NEVER_CONTENT - headline or tag not in ("html", "body", *CONTENT) and not (NOISE - headline).isdisjoint(labels)
         stack.append((tag, path if tag in INLINE else f"{path}/{tag}{named}", noise, inside or tag in CONTENT))
     if not (stack and stack[-1][2]):
         parts.append(page[at:])
@@ -115,13 +121,16 @@ def template_paths(blocks: DataFrame) -> DataFrame:
 
     ``blocks`` has host and an array ``blocks`` of (path, article, text).  Copies count as one page.
     """
-    text = (blocks.select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b")).where(~F.col("b.article"))
-            .select("host", "page", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("text")))
-    pages = text.groupBy("host", "path", "text").agg(F.count_distinct("page").alias("pages"))
-    seen = text.groupBy("host", "path").agg(F.count_distinct("page").alias("all_pages"))
-    importance = (pages.groupBy("host", "path").agg((F.sum(F.col("pages") * F.log("pages")) / F.sum("pages")).alias("entropy"))
-                  .join(seen, ["host", "path"]).where(F.col("all_pages") >= LEAST_PAGES)
-                  .where(1 - F.col("entropy") / F.log("all_pages") < LEAST_IMPORTANCE))
+    longest = F.array_max(F.transform(F.filter("blocks", lambda b: b["article"]), lambda b: F.struct(F.length(b["text"]), F.xxhash64(b["text"]).alias("hash"))))
+    branches = F.transform(F.array_distinct(F.col("blocks.path")), lambda path: F.struct(
+        path.alias("path"), F.xxhash64(F.filter("blocks", lambda b: b["path"] == path)["text"]).alias("text")))
+    texts = (blocks.select("host", F.coalesce(longest["hash"], F.xxhash64("blocks")).alias("page"),
+                           F.explode(branches).alias("b"))
+             .groupBy("host", "b.path", "page").agg(F.min("b.text").alias("text"))
+             .groupBy("host", "path", "text").agg(F.count("*").alias("n")))
+    share = (F.sum(F.col("n") * F.log("n")) / (F.sum("n") + 1)).alias("repeated")
+    importance = (texts.groupBy("host", "path").agg(share, (F.sum("n") + 1).alias("pages"))
+                  .where(1 - F.col("repeated") / F.log("pages") < LEAST_IMPORTANCE))
     return importance.groupBy("host").agg(F.collect_set("path").alias("paths"))
 
 
@@ -134,7 +143,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
     parsed = pages.select("page_id", "url", host.alias("host"),
                           F.arrow_udf(_blocks, "array<struct<path:string,article:boolean,text:string>>")("html").alias("blocks"))
-    judged = parsed.join(template_paths(parsed.select("host", "blocks")), "host", "left")
-    kept = F.filter("blocks", lambda b: b["article"] | F.col("paths").isNull() | ~F.array_contains("paths", b["path"]))
+    template = template_paths(parsed.select("host", "blocks")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    judged = (parsed.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)).cast("int"))
+              .join(template, ["host", "part"], "left"))
+    kept = F.filter("blocks", lambda b: F.col("paths").isNull() | ~F.array_contains("paths", b["path"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return judged.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -119,3 +119,21 @@ def test_licences_named_briefly_and_unlisted_ones(spark):
     assert found == [(0, 0, "apache-2.0"), (1, 0, "bsd"), (2, 0, "cc-by"), (3, 0, "unknown"), (6, 0, "unknown"),
                      (8, 0, "all-rights-reserved"), (8, 1, "all-rights-reserved")]
     assert licenses.license_paragraphs(docs.limit(0)).count() == 0
+
+
+def test_labels_and_headers_of_an_article_keep_it():
+    page = ("<body><header>Site</header><article class='post comments-open'><header class='entry-header'><h1>Headline</h1></header><p>Story"
+            "<div class='comments'>Nice!</div></article>")
+    assert [text for _, _, text in main_text.page_blocks(page)] == ["Headline", "Story"]
+
+
+def test_template_inside_articles_goes(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Story {0} of the old town</p><p>Same end</p><div class='box'>Tell your friends</div></article>"
+    rows = [(i, "http://a.example/x", page.format(i)) for i in range(20)] + [(i, f"http://b{i % 5}.example/", page.format(1)) for i in range(20, 40)]
+    rows += [(40, None, None), (41, "", ""), (42, "x", "<p>" + "long text " * 100_000)]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "page_id long, url string, html string, host string, part int")
+    out = {r.page_id: r.text for r in main_text.extract_main_text(docs).collect()}
+    assert all(out[i] == f"Title {i}\nStory {i} of the old town\nSame end" for i in range(20))
+    assert all(out[i] == "Title 1\nStory 1 of the old town\nSame end\nTell your friends" for i in range(20, 40))
+    assert out[40] == out[41] == "" and len(out[42]) == 999_999
+    assert main_text.extract_main_text(docs.limit(0)).count() == 0
