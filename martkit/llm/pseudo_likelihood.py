@@ -9,8 +9,9 @@ adaptive softmax: first over the most frequent runs and the classes of the other
 within the class.
 
 The network is trained where the documents are.  Every task learns from all its texts, in
-each of which it masks one token in eight, as is usual for masked language models.  averages what the tasks learned, row by row; so the work is spread however large the corpus
-is, and only the averaged network, whose size is fixed, comes to the driver.
+each of which it masks one token in eight, as is usual for masked
+language models.  Spark averages what the tasks learned, row by row; so the work is spread however large
+the corpus is, and only the averaged network, whose size is fixed, comes to the driver.
 """
 
 from __future__ import annotations
