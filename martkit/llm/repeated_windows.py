@@ -53,11 +53,50 @@ def stretches(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return value[new], window[new], np.diff(np.r_[number[new], len(window)])
 
 
+def _heads(minimiser: np.ndarray, ids: np.ndarray, place: np.ndarray) -> tuple[bytes, list[int]]:
+    """What stands before the words of each row, all in one run, and where each begins.
+
+    Four bytes of the minimiser, one byte with the sizes of the two numbers, and the numbers
+    themselves, least byte first and without their empty last bytes.
+    """
+    numbers = np.stack([ids, place], 1).astype("<i8").view(np.uint8).reshape(-1, 2, 8)
+    size = (np.arange(1, 9) * (numbers != 0)).max(2)
+    head = np.concatenate([minimiser.astype(">u4").view(np.uint8).reshape(-1, 4), (size @ [16, 1]).astype(np.uint8)[:, None], numbers.reshape(-1, 16)], 1)
+    used = np.concatenate([np.ones((len(ids), 5), bool), (np.arange(8) < size[..., None]).reshape(-1, 16)], 1)
+    return head[used].tobytes(), np.r_[0, np.cumsum(used.sum(1))].tolist()
+
+
+def _number(data: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of ``size`` bytes that begin at ``at``."""
+    out = np.zeros(len(at), np.uint64)
+    for k in range(8):
+        longer = np.flatnonzero(size > k)
+        out[longer] |= data[at[longer] + k].astype(np.uint64) << np.uint64(8 * k)
+    return out.view(np.int64)
+
+
+def _unpack(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """(minimiser, words, doc_id, place) of rows written by ``_pack``."""
+    column = batch.column("stretch").cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    at, end = ends[:-1] - ends[0], ends[1:] - ends[0]
+    minimiser = np.ascontiguousarray(data[at[:, None] + np.arange(4)]).view(">u4").ravel().astype(np.uint32)
+    id_size, place_size = data[at + 4].astype(np.int64) >> 4, data[at + 4].astype(np.int64) & 15
+    begin = at + 5 + id_size + place_size
+    words = data[np.repeat(np.tile([False, True], len(at)), np.c_[begin - at, end - begin].ravel())]
+    offsets = np.r_[0, np.cumsum(end - begin)].astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(minimiser), pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(words)]),
+                                       pa.array(_number(data, at + 5, id_size)), pa.array(_number(data, at + 5 + id_size, place_size))],
+                                      names=["minimiser", "words", "doc_id", "place"])
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(minimiser, words, doc_id, place); words are NULL where all windows are repeats.
+    """One binary value for each stretch, without words where all windows are repeats.
 
     Four bytes of the minimiser are enough to find the bucket, and ``place`` holds the first
-    word and the number of windows, so that little besides the words is shuffled.
+    word and the number of windows.  As one value a row takes less than as columns of eight
+    bytes each, so that little besides the words is shuffled.
     """
     known, holder = np.zeros(REMEMBERED, np.uint64), np.zeros(REMEMBERED, np.int64)
     for batch in pieces(batches, "text"):
@@ -77,11 +116,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(new):  # neighbouring repeats make one row
             minimiser, first, last, ids, repeat, n = minimiser[new], first[new], last[np.r_[new[1:], len(n)] - 1], ids[new], repeat[new], np.add.reduceat(n, new)
         data, begin, end = words.data.tobytes(), words.at[first], words.at[last] + words.size[last]
-        packed = [None if gone else data[b:e] for gone, b, e in zip(repeat.tolist(), begin.tolist(), end.tolist())]
         spread = np.where(repeat, mix(first.astype(np.uint64)), minimiser)  # repeats may go anywhere
         place = (first - words.first[words.owner[first]]) << 24 | n
-        yield pa.RecordBatch.from_arrays([pa.array(spread.astype(np.uint32).view(np.int32)), pa.array(packed, pa.binary()),
-                                          pa.array(ids), pa.array(place)], names=["minimiser", "words", "doc_id", "place"])
+        heads, at = _heads(spread.astype(np.uint32), ids, place)
+        packed = [heads[a:z] if gone else heads[a:z] + data[b:e]
+                  for a, z, gone, b, e in zip(at, at[1:], repeat.tolist(), begin.tolist(), end.tolist())]
+        yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], names=["stretch"])
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -92,7 +132,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     def part(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         return rows, rows.column("minimiser").to_numpy() == crowded if crowded is not None else np.zeros(len(rows), bool)
 
-    for batch in batches:
+    for batch in map(_unpack, batches):
         held.append(batch)
         if sum(map(len, held)) >= ROWS_AT_ONCE:
             rows = pa.concat_batches(held)
@@ -133,7 +173,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, crowded in _parts(batches):
         ids, packed_place = (batch.column(k).to_numpy() for k in ("doc_id", "place"))
         start, n = packed_place >> 24, packed_place & 0xFFFFFF
-        gone = batch.column("words").is_null().to_numpy(zero_copy_only=False)
+        gone = pc.binary_length(batch.column("words")).to_numpy() == 0
         key = batch.column("minimiser").to_numpy()
         alone = np.r_[True, key[1:] != key[:-1]] & np.r_[key[1:] != key[:-1], True] if len(key) else gone
         yield _found(ids[gone], start[gone], n[gone])
@@ -169,8 +209,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, start, n): first words, in runs, of the windows that an earlier document holds."""
     folder = run_folder(docs.sparkSession, "repeated-windows")
     (docs.select(F.col("doc_id").cast("long"), "text")
-     .mapInArrow(_pack, "minimiser int, words binary, doc_id long, place long").repartition("minimiser")
-     .sortWithinPartitions("minimiser")
+     .mapInArrow(_pack, "stretch binary").repartition(F.substring("stretch", 1, 4))  # the minimiser
+     .sortWithinPartitions("stretch")
      .mapInArrow(_count, "doc_id long, start long, n long, window string").write.option("compression", "zstd").parquet(folder))
     found = docs.sparkSession.read.parquet(folder)
     still = found.where("window IS NOT NULL")

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from martkit.llm import repeated_windows
@@ -65,3 +67,17 @@ def small_parts(batches):
 
 def test_empty_table(spark):
     assert remove_repeated_windows(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_stretch_is_shuffled_as_few_bytes_besides_its_words():
+    ids = np.array([7, -3, 2**40, 0])
+    texts = [" ".join(f"word{i}x{k}" for i in range(40)) for k in range(3)] + [None]
+    batch = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(texts)], names=["doc_id", "text"])
+    packed = pa.concat_batches(list(repeated_windows._pack(iter([batch]))))
+    rows = repeated_windows._unpack(packed)
+    first, n = (f(np.array(rows["place"])) for f in (lambda p: p >> 24, lambda p: p & 0xFFFFFF))
+    of = dict(zip(ids.tolist(), texts))
+    assert set(rows["doc_id"].to_pylist()) == {7, -3, 2**40}
+    assert rows["words"].to_pylist() == [" ".join(of[i].split(" ")[a : a + m + 12]).encode() for i, a, m in zip(rows["doc_id"].to_pylist(), first, n)]
+    assert packed.num_columns == 1 and packed.nbytes - rows["words"].nbytes <= 17 * len(rows)
+    assert repeated_windows._unpack(packed.slice(2, 3)).equals(rows.slice(2, 3)) and len(repeated_windows._unpack(packed.slice(0, 0))) == 0
