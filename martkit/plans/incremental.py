@@ -2,12 +2,13 @@
 
 Layout below a state folder:
 
-* ``increments/delivery=<id>/load_date=<d>`` -- the cleansed, conformed rows of load ``d`` (one
-  per key within the load) as one delivery brought them;
+* ``increments/delivery=<id>`` -- the cleansed, conformed rows of some loads (one per key within
+  each load) as one delivery brought them;
 * ``commits/``    -- which delivery of each load counts: the one committed last;
 * ``base/snapshot=<id>/sale_date=<d>`` -- the fact as folded by ``compact``;
 * ``snapshots/``  -- one row per compaction: the deliveries folded in, and the folder in which
   each sale date stands;
+* ``keys/``       -- short lists of keys that several loads carry, made while loads are merged;
 * ``mart/sale_date=<d>`` -- the daily mart maintained from the fact.
 
 For every key the fact holds the row of the latest load that has one.  This equals applying the
@@ -15,6 +16,9 @@ loads one by one as upserts, in whatever order they arrive.  A load delivered ag
 gets a new delivery: the rows of the old one no longer count, and rows that it had replaced stand
 again.  Files are only ever added, and each step ends with one small file that makes it count, so
 a run stopped anywhere leaves the state it started from, and the next run repeats the step.
+
+Most sales come in one load only, so merging does not move whole rows between tasks: keys and load
+dates are grouped first, and the few keys that come more than once are stored and joined.
 """
 
 from __future__ import annotations
@@ -29,10 +33,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.functions.columns import first_by_order
 from martkit.operators import marts, retail
 from martkit.plans.daily_mart import DAILY_MART_SCHEMA, read_daily_mart, replace_mart_dates
 from martkit.schemas import MONEY
+from martkit.session import few_listing_tasks
 from martkit.sources.order_api import flatten_order_pages
 from martkit.sources.tables import RetailSources
 
@@ -59,12 +63,16 @@ def load_increment(sources: RetailSources) -> DataFrame:
     return retail.build_sales_unified(store, online, masters, extra=("load_date",))
 
 
-def latest_per_key(increments: DataFrame) -> DataFrame:
-    """For every (sale_id, channel), the row from its latest load (an aggregate, not a window)."""
-    ranked = increments.withColumn("_newest_first", -F.unix_date("load_date"))
-    out = first_by_order(ranked, list(KEY), ["_newest_first"],
-                         list(INCREMENT_COLUMNS) + ["_newest_first"])
-    return out.select(*INCREMENT_COLUMNS)
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """The keys that several of ``rows`` share, each with its latest load as ``latest``."""
+    return (rows.groupBy(*KEY).agg(F.max("load_date").alias("latest"), F.count(F.lit(1)).alias("copies"))
+            .where("copies > 1").select(*KEY, "latest"))
+
+
+def latest_of(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """For every (sale_id, channel), the row from its latest load, given the ``repeated_keys``."""
+    joined = rows.join(repeated, list(KEY), "left")
+    return joined.where(F.col("latest").isNull() | (F.col("load_date") == F.col("latest"))).select(*INCREMENT_COLUMNS)
 
 
 class Snapshot(NamedTuple):
@@ -74,6 +82,18 @@ class Snapshot(NamedTuple):
     dates: dict[dt.date | None, str]
 
 
+class Merge(NamedTuple):
+    """Rows among which the fact is found: those of the snapshot that still count, and others.
+
+    ``withdrawn`` are snapshot rows whose delivery was replaced.
+    """
+
+    base: DataFrame
+    new: DataFrame
+    withdrawn: DataFrame
+    repeated: DataFrame
+
+
 class IncrementalFact:
     """The sales fact maintained by per-load upserts below ``root``."""
 
@@ -84,7 +104,9 @@ class IncrementalFact:
         self.commits_path = f"{self.root}/commits"
         self.base_path = f"{self.root}/base"
         self.snapshots_path = f"{self.root}/snapshots"
+        self.keys_path = f"{self.root}/keys"
         self.mart_path = f"{self.root}/mart"
+        self._merged: tuple[Snapshot, dict[dt.date, str], Merge] | None = None
 
     # ---------------------------------------------------------------- state
     def _exists(self, path: str) -> bool:
@@ -93,7 +115,14 @@ class IncrementalFact:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def _read(self, path: str, schema: str | T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path) if self._exists(path) else self.spark.createDataFrame([], schema)
+        with few_listing_tasks(self.spark):
+            return self.spark.read.schema(schema).parquet(path) if self._exists(path) else self.spark.createDataFrame([], schema)
+
+    def _stored(self, keys: DataFrame) -> DataFrame:
+        """``keys`` as a stored table, whose size Spark knows when it plans a join with them."""
+        path = f"{self.keys_path}/{uuid.uuid4().hex}"
+        keys.write.parquet(path)
+        return self.spark.read.schema(keys.schema).parquet(path)
 
     def commits(self) -> DataFrame:
         """Every delivery ever committed, replaced ones included."""
@@ -126,49 +155,46 @@ class IncrementalFact:
         return rows.join(F.broadcast(chosen), (F.col("snapshot") == F.col("_snapshot")) & F.col("sale_date").eqNullSafe(F.col("_date")),
                          "left_semi").select(*INCREMENT_COLUMNS)
 
-    def _changed(self, base: DataFrame, snapshot: Snapshot, deliveries: dict[dt.date, str]) -> tuple[DataFrame, Column]:
-        """The latest row of each key that the snapshot may hold wrongly, and which snapshot rows still count."""
-        fresh = {load: d for load, d in deliveries.items() if snapshot.loads.get(load) != d}
-        replaced = [load for load, d in snapshot.loads.items() if deliveries.get(load) != d]
-        changed = self._rows_of(fresh)
-        if replaced:  # keys whose row was withdrawn fall back to their latest other load
-            withdrawn = base.where(F.col("load_date").isin(replaced)).select(*KEY)
-            changed = changed.unionByName(self._rows_of(deliveries).join(withdrawn, list(KEY), "left_semi"))
-        return latest_per_key(changed), ~F.col("load_date").isin(replaced) if replaced else F.lit(True)
+    def _merge(self, deliveries: dict[dt.date, str], snapshot: Snapshot) -> Merge:
+        """What the snapshot and the deliveries outside it hold together; the last answer is kept."""
+        if self._merged is None or self._merged[:2] != (snapshot, deliveries):
+            fresh = {load: d for load, d in deliveries.items() if snapshot.loads.get(load) != d}
+            replaced = [load for load, d in snapshot.loads.items() if deliveries.get(load) != d]
+            base, new = self._base(snapshot), self._rows_of(fresh)
+            withdrawn = base.where(F.col("load_date").isin(replaced))
+            if replaced:  # keys whose row was withdrawn fall back to their latest other load
+                base = base.where(~F.col("load_date").isin(replaced))
+                folded = self._rows_of({load: d for load, d in deliveries.items() if load not in fresh})
+                behind = self._stored(folded.select(*KEY).join(withdrawn.select(*KEY), list(KEY), "left_semi").distinct())
+                new = new.unionByName(folded.join(behind, list(KEY), "left_semi").select(*INCREMENT_COLUMNS))
+            repeated = self._stored(repeated_keys(base.unionByName(new)))
+            self._merged = snapshot, dict(deliveries), Merge(base, new, withdrawn, repeated)
+        return self._merged[2]
 
     def fact(self, deliveries: dict[dt.date, str] | None = None) -> DataFrame:
         """The fact after the given deliveries (default: those committed).
 
-        Loads outside the snapshot are merged into it, whatever their date.  Snapshot rows are
-        compared with merged ones only for keys that those loads carry.
+        Loads outside the snapshot are merged into it, whatever their date.
         """
         deliveries, snapshot = self.deliveries() if deliveries is None else deliveries, self.snapshot()
-        base = self._base(snapshot)
         if deliveries == snapshot.loads:
-            return base
-        changed, counts = self._changed(base, snapshot, deliveries)
-        if not snapshot.loads:
-            return changed
-        keys, valid = changed.select(*KEY), base.where(counts)
-        contested = valid.join(keys, list(KEY), "left_semi").select(*INCREMENT_COLUMNS)
-        kept = valid.join(keys, list(KEY), "left_anti").select(*INCREMENT_COLUMNS)
-        return kept.unionByName(latest_per_key(changed.unionByName(contested)))
+            return self._base(snapshot)
+        merge = self._merge(deliveries, snapshot)
+        return latest_of(merge.base.unionByName(merge.new), merge.repeated)
 
     def compact(self) -> dt.date | None:
         """Fold every committed load into the snapshot; returns the last load folded.
 
-        Only sale dates that a new or replaced load touches are written again; where replaced
-        rows lie is found from the key columns of the snapshot.  Folders that no snapshot uses any
+        Only sale dates that a new or replaced load touches are read and written again.  Folders that no snapshot uses any
         more are left to the retention policy of the store.
         """
         deliveries, snapshot = self.deliveries(), self.snapshot()
         if deliveries != snapshot.loads:
-            base, name = self._base(snapshot), uuid.uuid4().hex
-            fact, dates = self.fact(deliveries), dict(snapshot.dates)
+            name, fact, dates = uuid.uuid4().hex, self.fact(deliveries), dict(snapshot.dates)
             if snapshot.loads:
-                changed, counts = self._changed(base, snapshot, deliveries)
-                old = base.join(changed.select(*KEY), list(KEY), "left_semi").select("sale_date")
-                touched = changed.select("sale_date").unionByName(old).unionByName(base.where(~counts).select("sale_date"))
+                merge = self._merge(deliveries, snapshot)
+                beaten = merge.base.join(merge.repeated, list(KEY), "left_semi")
+                touched = reduce(DataFrame.unionByName, [rows.select("sale_date") for rows in (merge.new, merge.withdrawn, beaten)])
                 rewritten = {r["sale_date"] for r in touched.distinct().collect()}  # bounded by the calendar
                 fact = fact.where(_on_dates(rewritten))
                 dates = {date: folder for date, folder in dates.items() if date not in rewritten}
@@ -185,7 +211,7 @@ class IncrementalFact:
     def stage(self, rows: DataFrame) -> str:
         """Write the rows of some loads as a new delivery, which counts once it is committed."""
         delivery = uuid.uuid4().hex
-        rows.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(f"{self.increments_path}/delivery={delivery}")
+        rows.write.parquet(f"{self.increments_path}/delivery={delivery}")
         return delivery
 
     def _commit(self, loads: Sequence[dt.date], delivery: str) -> None:
@@ -242,8 +268,9 @@ class IncrementalFact:
         """
         new = self._rows_of({load: d for load, d in after.items() if before.get(load) != d})
         old = self._rows_of({load: d for load, d in before.items() if after.get(load) != d})
-        fact = self.fact(after)
-        places = [new.select("sale_date"), self.fact(before).join(new.select(*KEY), list(KEY), "left_semi").select("sale_date")]
+        fact, merge = self.fact(after), self._merge(after, self.snapshot())
+        shared = self._stored(new.select(*KEY).join(merge.repeated, list(KEY), "left_semi").distinct())
+        places = [new.select("sale_date"), merge.base.unionByName(merge.new).join(shared, list(KEY), "left_semi").select("sale_date")]
         if any(load in before for load in after if after[load] != before.get(load)):
             places += [old.select("sale_date"), fact.join(old.select(*KEY), list(KEY), "left_semi").select("sale_date")]
         touched = {r["sale_date"] for r in reduce(DataFrame.unionByName, places).distinct().collect()}  # bounded by the calendar

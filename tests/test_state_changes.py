@@ -65,6 +65,17 @@ def test_a_replaced_load_gives_back_what_it_had_replaced(spark, sources):
     assert [r["sale_id"] for r in state.fact().collect()] == ["T1"]
 
 
+def test_merging_loads_moves_no_whole_rows(spark, sources):
+    first, second = DAY(2025, 3, 2), DAY(2025, 3, 3)
+    state = IncrementalFact(spark, _fresh())
+    state.apply(_with_lines(spark, sources, _line("T1", "2025-03-01", "5.00", first), _line("T2", "2025-03-01", "6.00", first)), [first])
+    state.compact()
+    state.apply(_with_lines(spark, sources, _line("T1", "2025-03-02", "8.00", second)), [second])
+    fact = state.fact()
+    assert {(r["sale_id"], str(r["total_amount"])) for r in fact.collect()} == {("T1", "8.00"), ("T2", "6.00")}
+    assert "hashpartitioning" not in fact._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stop_while_compacting_leaves_the_fact(spark, sources, monkeypatch):
     load = DAY(2025, 3, 2)
     state = IncrementalFact(spark, _fresh())
