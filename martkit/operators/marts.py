@@ -34,6 +34,33 @@ def year_month(date_col: str | Column = "sale_date") -> Column:
     return F.date_format(c, "yyyy-MM")
 
 
+def unique_customers(enriched: DataFrame, by: str) -> DataFrame:
+    """Distinct customers per ``by``; only these two columns are moved between tasks."""
+    return enriched.groupBy(F.col(by).alias("_by")).agg(F.count_distinct("customer_id").alias("unique_customers"))
+
+
+def mark_single_sales(enriched: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``sale_once``: whether a row's sale id is not among the ``repeated`` ones, those of several rows."""
+    marked = enriched.join(repeated.withColumn("_again", F.lit(True)), "sale_id", "left")
+    return marked.select(*enriched.columns, F.col("_again").isNull().alias("sale_once"))
+
+
+def _distinct_sales(enriched: DataFrame) -> Column:
+    """Distinct sale ids of a group; ids marked as those of one row are counted without being compared."""
+    if "sale_once" not in enriched.columns:
+        return F.count_distinct("sale_id")
+    once, sale = F.col("sale_once"), F.col("sale_id")
+    return F.count(F.when(once, sale)) + F.count_distinct(F.when(~once, sale))
+
+
+def _with_customers(enriched: DataFrame, by: Sequence[str], key: str, totals: Sequence[Column], customers: DataFrame | None) -> DataFrame:
+    """``totals`` per group and its unique customers, from ``customers`` where those of each ``key`` are given."""
+    if customers is None:
+        return enriched.groupBy(*by).agg(*totals, F.count_distinct("customer_id").alias("unique_customers"))
+    grouped = enriched.groupBy(*by).agg(*totals)
+    return grouped.join(customers, F.col(key).eqNullSafe(F.col("_by")), "left").drop("_by")
+
+
 # --------------------------------------------------------------------------- G1..G6
 
 def sales_performance_daily_exact(enriched: DataFrame) -> DataFrame:
@@ -83,18 +110,18 @@ def rank_overall(df: DataFrame, value: str, tiebreak: Sequence[str], name: str)
     return df.withColumn(name, F.row_number().over(w))
 
 
-def product_trends_exact(enriched: DataFrame) -> DataFrame:
-    g = (enriched.groupBy("category", "sub_category", "product_id", "product_name")
-         .agg(F.sum("quantity").cast(T.LongType()).alias("units_sold"),
-              F.sum("total_amount").alias("revenue"),
-              F.count_distinct("sale_id").alias("num_orders"),
-              F.count_distinct("customer_id").alias("unique_customers")))
+def product_trends_exact(enriched: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """``customers`` may give the ``unique_customers`` by ``product_id``: on a stored fact that moves less."""
+    g = _with_customers(enriched, ("category", "sub_category", "product_id", "product_name"), "product_id",
+                        (F.sum("quantity").cast(T.LongType()).alias("units_sold"),
+                         F.sum("total_amount").alias("revenue"),
+                         _distinct_sales(enriched).alias("num_orders")), customers)
     return rank_within_group(g, ["category"], "revenue", ["product_id"], "rank_in_category")
 
 
-def product_trends(enriched: DataFrame) -> DataFrame:
+def product_trends(enriched: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Product mart with a unique revenue rank inside each category."""
-    return product_trends_exact(enriched).withColumns(_money(["revenue"]))
+    return product_trends_exact(enriched, customers).withColumns(_money(["revenue"]))
 
 
 def category_trends_monthly_exact(enriched: DataFrame) -> DataFrame:
@@ -108,21 +135,21 @@ def category_trends_monthly(enriched: DataFrame) -> DataFrame:
     return category_trends_monthly_exact(enriched).withColumns(_money(["revenue"]))
 
 
-def regional_insights_exact(enriched: DataFrame) -> DataFrame:
-    g = (enriched.groupBy("region")
-         .agg(F.count_distinct("sale_id").alias("num_transactions"),
-              F.count_distinct("customer_id").alias("unique_customers"),
-              F.sum("quantity").cast(T.LongType()).alias("units_sold"),
-              F.sum("total_amount").alias("gross_revenue"),
-              F.count(F.lit(1)).alias("_rows")))
+def regional_insights_exact(enriched: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """``customers`` as for the products, by ``region``."""
+    g = _with_customers(enriched, ("region",), "region",
+                        (_distinct_sales(enriched).alias("num_transactions"),
+                         F.sum("quantity").cast(T.LongType()).alias("units_sold"),
+                         F.sum("total_amount").alias("gross_revenue"),
+                         F.count(F.lit(1)).alias("_rows")), customers)
     g = g.select("region", "num_transactions", "unique_customers", "units_sold", "gross_revenue",
                  rounded_cents_quotient("gross_revenue", "_rows").alias("avg_transaction_value"))
     return rank_overall(g, "gross_revenue", ["region"], "revenue_rank")
 
 
-def regional_insights(enriched: DataFrame) -> DataFrame:
+def regional_insights(enriched: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Regional mart with mean transaction value and a unique revenue rank."""
-    return regional_insights_exact(enriched).withColumns(
+    return regional_insights_exact(enriched, customers).withColumns(
         _money(["gross_revenue", "avg_transaction_value"]))
 
 

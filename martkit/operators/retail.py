@@ -14,7 +14,8 @@ NULL), ``missing_total``, ``negative_total`` and ``orphan_product``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,6 +86,33 @@ def _none_of(rules: Sequence[tuple[str, Column]]) -> Column:
     return out
 
 
+def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The ids that several of ``rows`` share."""
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(key)
+
+
+def order_ids(web_orders: DataFrame, api_records: DataFrame) -> DataFrame:
+    """The ids of all online orders, one per row."""
+    return web_orders.select("order_id").unionByName(api_records.select("order_id"))
+
+
+def split_repeated(rows: DataFrame, key: str, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is not among the ``repeated`` ones, NULL included, and the others."""
+    return rows.join(repeated, key, "left_anti"), rows.join(repeated, key, "left_semi")
+
+
+def _one_per_id(rows: DataFrame, valid: Callable[[DataFrame], DataFrame], keys: Sequence[str], order: Sequence[str],
+                columns: Sequence[str], repeated: DataFrame | None) -> DataFrame:
+    """The ``valid`` rows, of those that share ``keys`` the first by ``order``.
+
+    Given the ``repeated`` ids (the last of ``keys``), all other rows stay in their tasks.
+    """
+    if repeated is None:
+        return first_by_order(valid(rows), keys, order, columns)
+    single, several = split_repeated(rows, keys[-1], repeated)
+    return valid(single).select(*columns).unionByName(first_by_order(valid(several), keys, order, columns))
+
+
 # --------------------------------------------------------------------------- store lines
 
 def type_store_lines(raw: DataFrame) -> DataFrame:
@@ -120,18 +148,20 @@ def store_row_rules() -> list[tuple[str, Column]]:
 
 
 def cleanse_store_sales(raw: DataFrame, store_directory: DataFrame,
-                        per_load: bool = False) -> DataFrame:
+                        per_load: bool = False, repeated: DataFrame | None = None) -> DataFrame:
     """Silver in-store sales: typed, imputed, valid, known store, one row per transaction.
 
     Row rules run first (they push into the scan's projection), then a semi
     join against the distinct store ids, then one survivor per transaction id.
     With ``per_load`` the survivor is chosen within each load and ``load_date``
-    is kept: the form an incremental upsert applies.
+    is kept: the form an incremental upsert applies.  ``repeated`` may list the
+    ``repeated_ids`` of ``raw``, so that only their lines are grouped.
     """
-    kept = type_store_lines(raw).where(_none_of(store_row_rules()))
-    kept = drop_orphans(kept, "store_id", store_directory, "store_id")
+    def valid(lines: DataFrame) -> DataFrame:
+        return drop_orphans(type_store_lines(lines).where(_none_of(store_row_rules())), "store_id", store_directory, "store_id")
+
     keys = ["load_date", "transaction_id"] if per_load else ["transaction_id"]
-    out = first_by_order(kept, keys, STORE_SALES_ORDER, STORE_SALES_COLUMNS + ("load_date",))
+    out = _one_per_id(raw, valid, keys, STORE_SALES_ORDER, STORE_SALES_COLUMNS + ("load_date",), repeated)
     return out if per_load else out.select(*STORE_SALES_COLUMNS)
 
 
@@ -189,16 +219,19 @@ def online_row_rules() -> list[tuple[str, Column]]:
 
 
 def cleanse_online_sales(web_orders: DataFrame, api_records: DataFrame | None,
-                         product_master: DataFrame, per_load: bool = False) -> DataFrame:
+                         product_master: DataFrame, per_load: bool = False,
+                         repeated: DataFrame | None = None) -> DataFrame:
     """Silver online sales from web orders and order-API records, one row per order.
 
     A bad order time is kept as a NULL time and date; returned orders stay.
-    Region and channel text pass unchanged.  ``per_load`` as for store sales.
+    Region and channel text pass unchanged.  ``per_load`` and ``repeated`` as for store sales.
     """
-    kept = type_online_orders(web_orders, api_records).where(_none_of(online_row_rules()))
-    kept = drop_orphans(kept, "product_id", product_master, "product_id")
+    def valid(orders: DataFrame) -> DataFrame:
+        return drop_orphans(orders.where(_none_of(online_row_rules())), "product_id", product_master, "product_id")
+
     keys = ["load_date", "order_id"] if per_load else ["order_id"]
-    out = first_by_order(kept, keys, ONLINE_SALES_ORDER, ONLINE_SALES_COLUMNS + ("load_date",))
+    out = _one_per_id(type_online_orders(web_orders, api_records), valid, keys, ONLINE_SALES_ORDER,
+                      ONLINE_SALES_COLUMNS + ("load_date",), repeated)
     return out if per_load else out.select(*ONLINE_SALES_COLUMNS)
 
 
@@ -336,6 +369,14 @@ def _rejected(typed: DataFrame, key: str, order: Sequence[str], region: str,
     return one_row_per_copy(counted)
 
 
+def _rejected_alone(judged: DataFrame, key: str, region: str, master: DataFrame | None = None) -> DataFrame:
+    """As ``_rejected``, for rows whose ids come once: each valid one survives, so nothing is grouped."""
+    if master is not None:
+        judged, region = attach_region(judged, master), "region"
+    reasons = F.when(F.size("reasons") > 0, F.col("reasons")).when(missing_region(region), F.array(F.lit("missing_region")))
+    return judged.select("dataset", F.col(key).alias("record_id"), "load_date", reasons.alias("reasons")).where("reasons IS NOT NULL")
+
+
 def one_row_per_copy(counted: DataFrame) -> DataFrame:
     """The quarantine rows that ``counted`` holds with their number of ``copies``."""
     runs = counted.withColumn("start", F.explode(F.sequence(F.lit(1).cast("long"), "copies", F.lit(COPIES_PER_RUN).cast("long"))))
@@ -351,17 +392,28 @@ def judge_store_lines(raw: DataFrame, store_directory: DataFrame) -> DataFrame:
 
 def quarantine_rejects(store_lines: DataFrame, web_orders: DataFrame,
                        api_records: DataFrame | None, store_directory: DataFrame,
-                       product_master: DataFrame, store_master: DataFrame) -> DataFrame:
+                       product_master: DataFrame, store_master: DataFrame,
+                       repeated_lines: DataFrame | None = None, repeated_orders: DataFrame | None = None) -> DataFrame:
     """Every sales row the cleansing rejects, with every rule it breaks.
 
     A row that breaks no rule but loses the one-row-per-id choice gets only
     'duplicate'; a survivor that the fact drops for lack of a region gets only
     'missing_region'.  Per dataset, raw rows = these rows + the fact's rows.
+    The lists of ``repeated_ids`` may be given, so that only their rows are grouped.
     """
-    store = judge_store_lines(store_lines, store_directory).withColumn("dataset", F.lit("store_pos_lines"))
-    online = flag_orphans(type_online_orders(web_orders, api_records), "product_id",
-                          product_master, "product_id", "_orphan")
-    online = online.withColumn(
-        "reasons", _reasons(online_row_rules() + [("orphan_product", F.col("_orphan"))]))
-    return (_rejected(store, "transaction_id", STORE_SALES_ORDER, "store_id", store_master)
-            .unionByName(_rejected(online, "order_id", ONLINE_SALES_ORDER, "shipping_region")))
+    def judge_lines(lines: DataFrame) -> DataFrame:
+        return judge_store_lines(lines, store_directory).withColumn("dataset", F.lit("store_pos_lines"))
+
+    def judge_orders(orders: DataFrame) -> DataFrame:
+        flagged = flag_orphans(orders, "product_id", product_master, "product_id", "_orphan")
+        return flagged.withColumn("reasons", _reasons(online_row_rules() + [("orphan_product", F.col("_orphan"))]))
+
+    parts = []
+    for rows, judge, repeated, key, order, place in (
+            (store_lines, judge_lines, repeated_lines, "transaction_id", STORE_SALES_ORDER, ("store_id", store_master)),
+            (type_online_orders(web_orders, api_records), judge_orders, repeated_orders, "order_id", ONLINE_SALES_ORDER, ("shipping_region",))):
+        if repeated is not None:
+            single, rows = split_repeated(rows, key, repeated)
+            parts.append(_rejected_alone(judge(single), key, *place))
+        parts.append(_rejected(judge(rows), key, order, *place))
+    return reduce(DataFrame.unionByName, parts)

@@ -20,6 +20,9 @@ from martkit.sources.tables import RetailSources
 @dataclass
 class SalesModel:
     sources: RetailSources
+    #: Stored ``repeated_ids`` of the store lines and of the online orders, where there are any.
+    repeated_lines: DataFrame | None = None
+    repeated_orders: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SalesModel":
@@ -35,12 +38,13 @@ class SalesModel:
 
     @cached_property
     def store_sales(self) -> DataFrame:
-        return retail.cleanse_store_sales(self.sources.store_pos_lines, self.sources.store_directory)
+        return retail.cleanse_store_sales(self.sources.store_pos_lines, self.sources.store_directory,
+                                          repeated=self.repeated_lines)
 
     @cached_property
     def online_sales(self) -> DataFrame:
         return retail.cleanse_online_sales(self.sources.web_orders, self.api_records,
-                                           self.sources.product_master)
+                                           self.sources.product_master, repeated=self.repeated_orders)
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -62,7 +66,8 @@ class SalesModel:
     def quarantine(self) -> DataFrame:
         s = self.sources
         return retail.quarantine_rejects(s.store_pos_lines, s.web_orders, self.api_records,
-                                         s.store_directory, s.product_master, self.store_master)
+                                         s.store_directory, s.product_master, self.store_master,
+                                         self.repeated_lines, self.repeated_orders)
 
     # exact (decimal) marts shared by measures and reports
     @cached_property

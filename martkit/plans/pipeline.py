@@ -34,6 +34,7 @@ from martkit.sources.files import (
     land_bronze,
     overwrite_table,
     replace_partitions,
+    store_short_list,
     write_partitioned,
 )
 from martkit.sources.tables import RetailSources
@@ -66,6 +67,19 @@ def run_concurrently(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
         return {name: f.result() for name, f in futures.items()}
 
 
+def stored_model(sources: RetailSources, root: str) -> SalesModel:
+    """The model of one run with the ids that come more than once stored.
+
+    They are few, and all other sales are then cleansed without being moved between tasks.
+    """
+    model = SalesModel(sources)
+    ids = {"store": (sources.store_pos_lines, "transaction_id"),
+           "online": (retail.order_ids(sources.web_orders, model.api_records), "order_id")}
+    lines, orders = [store_short_list(retail.repeated_ids(rows, key), _path(root, "silver", f"_repeated_{name}_ids"))
+                     for name, (rows, key) in ids.items()]
+    return SalesModel(sources, lines, orders)
+
+
 def write_silver(model: SalesModel, root: str) -> dict[str, str]:
     """Write the five silver tables; the fact partitioned by ``sale_date``.
 
@@ -98,7 +112,7 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def build_silver_tables(spark: SparkSession, sources: RetailSources, root: str) -> DataFrame:
     """Write the five silver tables and report each one's row count (read back)."""
-    write_silver(SalesModel(sources), root)
+    write_silver(stored_model(sources, root), root)
     parts = [read_silver(spark, root, t).agg(F.count(F.lit(1)).cast(T.LongType()).alias("rows"))
              .select(F.lit(t).alias("table_name"), "rows") for t in SILVER_TABLES]
     out = parts[0]
@@ -121,15 +135,18 @@ def write_gold(spark: SparkSession, root: str) -> dict[str, str]:
     """Build the six marts from the stored silver fact and catalog, enriched once."""
     fact = read_fact(spark, root)
     catalog = read_silver(spark, root, "product_catalog")
-    enriched_path = overwrite_table(retail.enrich_products(fact, catalog),
-                                    _path(root, "gold", "_sales_enriched"))
+    enriched = retail.enrich_products(fact, catalog)
+    repeated = store_short_list(retail.repeated_ids(fact, "sale_id"), _path(root, "gold", "_repeated_sale_ids"))
+    if repeated is not None:
+        enriched = marts.mark_single_sales(enriched, repeated)
+    enriched_path = overwrite_table(enriched, _path(root, "gold", "_sales_enriched"))
     enriched = spark.read.parquet(enriched_path)
     builders = {
         "sales_performance_daily": marts.sales_performance_daily,
         "sales_performance_monthly": marts.sales_performance_monthly,
-        "product_trends": marts.product_trends,
+        "product_trends": lambda rows: marts.product_trends(rows, marts.unique_customers(rows, "product_id")),
         "category_trends_monthly": marts.category_trends_monthly,
-        "regional_insights": marts.regional_insights,
+        "regional_insights": lambda rows: marts.regional_insights(rows, marts.unique_customers(rows, "region")),
         "regional_channel_mix": marts.regional_channel_mix,
     }
     return run_concurrently({
@@ -152,7 +169,7 @@ def gold_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def build_gold_marts(spark: SparkSession, sources: RetailSources, root: str) -> DataFrame:
     """Write silver (the marts' input), then the six marts; report sizes and revenue totals."""
-    write_silver(SalesModel(sources), root)
+    write_silver(stored_model(sources, root), root)
     write_gold(spark, root)
     return gold_summary(spark, root)
 
@@ -307,6 +324,7 @@ def run_daily_load(spark: SparkSession, sources: RetailSources, root: str, load_
         return DailyRunResult(str(load_date), verdict, failed, checks_run, raw_store, raw_online,
                               None, None, None)
 
+    model = stored_model(snapshot, root)
     write_silver(model, root)
     write_quarantine(model, root)
     write_gold(spark, root)
@@ -334,7 +352,7 @@ def run_full_refresh(spark: SparkSession, sources: RetailSources, root: str,
     results = quality.validate_sources(checked.store_pos_lines, checked.web_orders,
                                        sources.store_directory, sources.product_master)
     log_results(spark, log_path, results, history)
-    model = SalesModel(sources)
+    model = stored_model(sources, root)
     write_silver(model, root)
     write_quarantine(model, root)
     write_gold(spark, root)

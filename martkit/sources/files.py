@@ -21,6 +21,8 @@ from martkit.session import few_listing_tasks
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": "\\", "multiLine": "true"}
 #: Landed CSV files stay this short, so that many tasks can read a large load.
 CSV_ROWS_PER_FILE = 1_000_000
+#: Stored lists up to this length are sent whole to every executor when rows are joined with them.
+LONGEST_SHORT_LIST = 2_000_000
 #: Writers keep values exactly as given (no trimming) and write NULL as empty.
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": "",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -139,6 +141,12 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+def store_short_list(df: DataFrame, path: str) -> DataFrame | None:
+    """``df`` as stored at ``path``, to be joined without moving the other side; None where it is too long."""
+    stored = df.sparkSession.read.schema(df.schema).parquet(overwrite_table(df, path))
+    return F.broadcast(stored) if stored.count() <= LONGEST_SHORT_LIST else None
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> str:
     """Replace a table partitioned by ``by``.
 

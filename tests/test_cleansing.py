@@ -115,6 +115,39 @@ def test_quarantine_names_every_broken_rule_and_each_lost_copy(spark):
     }
 
 
+def test_only_sales_with_a_repeated_id_are_grouped(spark, tmp_path):
+    from martkit.operators import marts
+    from martkit.plans.pipeline import stored_model, write_gold, write_silver
+    from martkit.sources.tables import RetailSources
+
+    def line(tid, store="S1", qty="1", customer="C1", load=LOAD):
+        return (tid, store, "P1", qty, "2.00", "0", "2.00", "Cash", "2025-01-01 10:00:00", customer, load)
+
+    def order(oid, region="North", qty="1"):
+        return (oid, "P1", qty, "2.00", region, "Web", "2.00", "2025-01-01 10:00:00", "C2", "false", LOAD)
+
+    lines = [line("T1"), line("T1"), line("T2"), line("T3", "S2"), line("T4", "S9"), line("T5", qty="0"), line("T5"),
+             line(None), line(None), line("X1", customer=None)]
+    pages = [(1, LOAD, dt.datetime(2025, 1, 2), 0, '{"orders":[{"order_id":"O1","product_id":"P1","quantity":1,"shipping_region":"North","order_total":3}]}')]
+    sources = RetailSources(
+        spark.createDataFrame(lines, schemas.STORE_POS_LINES),
+        spark.createDataFrame([order("O1"), order("O2"), order("O3", " "), order("O4", qty="0"), order("X1")], schemas.WEB_ORDERS),
+        spark.createDataFrame(pages, schemas.ORDER_API_PAGES),
+        spark.createDataFrame([("P1", "n", "c", "s", "1.00", "2.00", "x", "2020-01-01")], schemas.PRODUCT_MASTER),
+        spark.createDataFrame([("S1", "a", "North", "X", "Mall", "2020-01-01"), ("S2", "b", " ", "X", "Mall", "2020-01-01")], schemas.STORE_DIRECTORY))
+    plain, stored = SalesModel(sources), stored_model(sources, str(tmp_path))
+    assert {r[0] for r in stored.repeated_lines.collect()} == {None, "T1", "T5"}
+    assert {r[0] for r in stored.repeated_orders.collect()} == {"O1"}
+    for table in ("store_sales", "online_sales", "quarantine", "fact"):
+        got, want = getattr(stored, table), getattr(plain, table)
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert Counter(map(str, got.collect())) == Counter(map(str, want.collect()))
+    write_silver(stored, str(tmp_path))
+    write_gold(spark, str(tmp_path))
+    for mart in (marts.product_trends, marts.regional_insights):  # X1 is a sale of both channels
+        assert spark.read.parquet(f"{tmp_path}/gold/{mart.__name__}").collect() == mart(plain.enriched).collect()
+
+
 def test_fact_key_is_unique(spark):
     m = SalesModel.load(spark, os.path.join(data_root(), "odd"))
     assert m.fact.groupBy("sale_id", "channel").count().where("count > 1").count() == 0
