@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import first_by_order
 from martkit.operators import retail
 from martkit.operators.cleanse import flag_orphans
+from martkit.sources.files import store_short_list
 
 LINE_COLUMNS = (*retail.STORE_SALES_COLUMNS, "load_date")
 CHANGE_SCHEMA = "number long, folder string"
@@ -58,12 +59,18 @@ class ReviewedStoreLines:
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/changes")
 
     def start(self, raw: DataFrame, store_directory: DataFrame) -> None:
-        """Judge every raw line and store the outcome."""
+        """Judge every raw line and store the outcome; only lines with a repeated id are grouped."""
         folder = f"{self.root}/{uuid.uuid4().hex}"
-        judged = retail.judge_store_lines(raw, store_directory)
-        valid = _first_valid(judged.where(F.size("reasons") == 0))
-        self._write_valid(valid, store_directory, folder)
-        _counted(judged.withColumn("copies", F.lit(1).cast("long")), self.spark.read.parquet(f"{folder}/valid")).write.parquet(f"{folder}/held")
+        repeated = store_short_list(retail.repeated_ids(raw, "transaction_id"), f"{folder}/repeated")
+        single, several = (raw.limit(0), raw) if repeated is None else retail.split_repeated(raw, "transaction_id", repeated)
+        alone, judged = [retail.judge_store_lines(lines, store_directory).withColumn("copies", F.lit(1).cast("long")) for lines in (single, several)]
+        passed = F.size("reasons") == 0
+        self._write_valid(alone.where(passed).select(*LINE_COLUMNS).unionByName(_first_valid(judged.where(passed))), store_directory, folder)
+        taken = self.spark.read.parquet(f"{folder}/valid")
+        if repeated is not None:
+            taken = taken.join(repeated, "transaction_id", "left_semi")
+        held = alone.where(~passed).select(*LINE_COLUMNS, "reasons", "copies").unionByName(_counted(judged, taken))
+        held.write.parquet(f"{folder}/held")
         self._finish(0, folder)
 
     def _write_valid(self, valid: DataFrame, store_directory: DataFrame, folder: str) -> None:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit import schemas
-from martkit.operators import customers, measures, restatement, sales_feed
+from martkit.operators import customers, measures, restatement, retail, sales_feed
 from martkit.operators.marts import DAILY_COLUMNS
+from martkit.plans import quarantine_replay
 from martkit.plans.daily_mart import DAILY_MART_SCHEMA, read_daily_mart, repair_daily_mart, replace_mart_dates
 from martkit.plans.incremental import IncrementalFact
 from martkit.plans.model import SalesModel
@@ -76,6 +77,35 @@ def test_merging_loads_moves_no_whole_rows(spark, sources):
     assert "hashpartitioning" not in fact._jdf.queryExecution().executedPlan().toString()
 
 
+def _record_grouped(monkeypatch, module, name):
+    """The sale ids that reach the choice of one row per id, which ``name`` makes."""
+    seen, choose = set(), getattr(module, name)
+
+    def recorded(rows, *args):
+        if "transaction_id" in rows.columns:
+            seen.update(r["transaction_id"] for r in rows.select("transaction_id").collect())
+        return choose(rows, *args)
+    monkeypatch.setattr(module, name, recorded)
+    return seen
+
+
+def test_applying_a_load_groups_only_repeated_ids(spark, sources, monkeypatch):
+    load, grouped = DAY(2025, 3, 2), _record_grouped(monkeypatch, retail, "first_by_order")
+    state = IncrementalFact(spark, _fresh())
+    state.apply(_with_lines(spark, sources, *[_line("T1", "2025-03-01", amount, load) for amount in ("6.00", "5.00")], _line("T2", "2025-03-01", "7.00", load)), [load])
+    assert grouped == {"T1"}
+    assert {(r["sale_id"], str(r["total_amount"])) for r in state.fact().collect()} == {("T1", "5.00"), ("T2", "7.00")}
+
+
+def test_judging_store_lines_groups_only_repeated_ids(spark, sources, monkeypatch):
+    load, grouped = DAY(2025, 3, 2), _record_grouped(monkeypatch, quarantine_replay, "_first_valid")
+    state = ReviewedStoreLines(spark, _fresh())
+    state.start(_with_lines(spark, sources, *[_line("T1", "2025-03-01", "5.00", load)] * 2, _line("T2", "2025-03-01", "7.00", load)).store_pos_lines, sources.store_directory)
+    assert grouped == {"T1"}
+    assert sorted(r["transaction_id"] for r in state.valid().collect()) == ["T1", "T2"]
+    assert [(r["record_id"], r["reasons"]) for r in state.quarantine().collect()] == [("T1", ["duplicate"])]
+
+
 def test_a_stop_while_compacting_leaves_the_fact(spark, sources, monkeypatch):
     load = DAY(2025, 3, 2)
     state = IncrementalFact(spark, _fresh())
