@@ -8,7 +8,7 @@ Layout below a state folder:
 * ``base/snapshot=<id>/sale_date=<d>`` -- the fact as folded by ``compact``;
 * ``snapshots/``  -- one row per compaction: the deliveries folded in, and the folder in which
   each sale date stands;
-* ``keys/``       -- short lists of keys that several loads carry, made while loads are merged;
+* ``keys/``       -- short lists of keys that come more than once, made while loads are applied and merged;
 * ``mart/sale_date=<d>`` -- the daily mart maintained from the fact.
 
 For every key the fact holds the row of the latest load that has one.  This equals applying the
@@ -37,6 +37,7 @@ from martkit.operators import marts, retail
 from martkit.plans.daily_mart import DAILY_MART_SCHEMA, read_daily_mart, replace_mart_dates
 from martkit.schemas import MONEY
 from martkit.session import few_listing_tasks
+from martkit.sources.files import store_short_list
 from martkit.sources.order_api import flatten_order_pages
 from martkit.sources.tables import RetailSources
 
@@ -47,18 +48,19 @@ SNAPSHOT_SCHEMA = ("number long, loads array<struct<load_date:date,delivery:stri
                    "dates array<struct<sale_date:date,snapshot:string>>")
 
 
-def load_increment(sources: RetailSources) -> DataFrame:
+def load_increment(sources: RetailSources, lines: DataFrame | None = None, orders: DataFrame | None = None) -> DataFrame:
     """Cleansed, conformed rows of every load in ``sources``, one per key within each load.
 
     Row rules, orphan lookups (against the whole master tables) and the
     region rule are those of the full build; only the survivor choice is made
-    per load.
+    per load.  ``lines`` and ``orders`` may list the ids that come more than once,
+    so that all other sales stay in their tasks.
     """
     api = flatten_order_pages(sources.order_api_pages)
     store = retail.cleanse_store_sales(sources.store_pos_lines, sources.store_directory,
-                                       per_load=True)
+                                       per_load=True, repeated=lines)
     online = retail.cleanse_online_sales(sources.web_orders, api, sources.product_master,
-                                         per_load=True)
+                                         per_load=True, repeated=orders)
     masters = retail.cleanse_store_master(sources.store_directory)
     return retail.build_sales_unified(store, online, masters, extra=("load_date",))
 
@@ -231,7 +233,11 @@ class IncrementalFact:
         loads = sorted(loads)
         if not loads:
             return
-        delivery = self.stage(load_increment(sources.only_loads(loads)))
+        batch = sources.only_loads(loads)
+        ids = {"transaction_id": batch.store_pos_lines,
+               "order_id": retail.order_ids(batch.web_orders, flatten_order_pages(batch.order_api_pages))}
+        repeated = [store_short_list(retail.repeated_ids(rows, key), f"{self.keys_path}/{uuid.uuid4().hex}") for key, rows in ids.items()]
+        delivery = self.stage(load_increment(batch, *repeated))
         if refresh_mart:
             before = self.deliveries()
             self._refresh_mart(sources, before, before | dict.fromkeys(loads, delivery))
