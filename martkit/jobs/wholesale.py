@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators import sales_feed
+from martkit.operators.retail import repeated_ids
 from martkit.session import run_folder
-from martkit.sources.files import append_log, read_table, write_partitioned
+from martkit.sources.files import append_log, overwrite_table, read_table, store_short_list
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,8 +29,10 @@ def onboard_wholesale_orders(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "wholesale")
     append_log(_checks(spark, folder), f"{root}/audit/dq_check_log")
     rows = sales_feed.wholesale_rows(*(_table(spark, folder, name) for name in ("lineitem", "orders", "customer", "nation", "region")))
+    rows = spark.read.schema(rows.schema).parquet(overwrite_table(rows, f"{root}/bronze/wholesale_lines"))  # joined once
     parts = _table(spark, folder, "part")
     sales_feed.reject(sales_feed.WHOLESALE, rows, parts, "p_partkey").write.parquet(f"{root}/quarantine/rejected_sales")
-    accepted = sales_feed.accept(sales_feed.WHOLESALE, rows, parts, "p_partkey")
-    write_partitioned(accepted, f"{root}/silver/sales_unified", ["channel"])
+    repeated = store_short_list(repeated_ids(rows, "sale_id"), f"{root}/silver/_repeated_wholesale_ids")
+    accepted = sales_feed.accept(sales_feed.WHOLESALE, rows, parts, "p_partkey", repeated)
+    accepted.write.partitionBy("channel").parquet(f"{root}/silver/sales_unified")  # one channel: no rows to bring together
     return read_table(spark, root, "silver", "sales_unified", schema=accepted.schema).select(*accepted.columns)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from martkit.functions.columns import to_decimal
 from martkit.operators import cleanse
 from martkit.operators.quality import CheckSuite, ForeignKey, check_results
-from martkit.operators.retail import FACT_COLUMNS, one_row_per_copy
+from martkit.operators.retail import FACT_COLUMNS, one_row_per_copy, split_repeated
 from martkit.schemas import MONEY
 
 #: Amounts as the source gives them, before rounding to cents.
@@ -58,13 +58,22 @@ def prepare(feed: SalesFeed, rows: DataFrame, products: DataFrame, product_key:
     return flagged.withColumn("reasons", reasons).drop("_orphan")
 
 
-def accept(feed: SalesFeed, rows: DataFrame, products: DataFrame, product_key: str) -> DataFrame:
-    """The fact rows of a feed: complete, in range, with a known product, one per sale id."""
+def _valid(feed: SalesFeed, rows: DataFrame, products: DataFrame, product_key: str) -> DataFrame:
     typed = cleanse.normalize_text(cleanse.parse_event_time(cleanse.cast_columns(rows, feed.types), feed.time), trim=feed.trimmed)
     whole = cleanse.drop_missing(cleanse.impute_line_total(typed, feed.total, *feed.line), feed.required)
     valid = cleanse.filter_range(cleanse.filter_range(whole, feed.quantity, 1), feed.total, 0)
-    known = cleanse.drop_orphans(valid, feed.product, products, product_key)
-    first = cleanse.dedupe_by_key(known, ["sale_id"], feed.survivor)
+    return cleanse.drop_orphans(valid, feed.product, products, product_key)
+
+
+def accept(feed: SalesFeed, rows: DataFrame, products: DataFrame, product_key: str, repeated: DataFrame | None = None) -> DataFrame:
+    """The fact rows of a feed: complete, in range, with a known product, one per sale id.
+
+    ``repeated`` may list the sale ids that several of ``rows`` share, so that only those rows are grouped.
+    """
+    single, several = (None, rows) if repeated is None else split_repeated(rows, "sale_id", repeated)
+    first = cleanse.dedupe_by_key(_valid(feed, several, products, product_key), ["sale_id"], feed.survivor)
+    if single is not None:
+        first = _valid(feed, single, products, product_key).unionByName(first)
     money = {"unit_price": MONEY, "total_amount": MONEY, "customer_id": T.StringType(), "product_id": T.StringType(), "store_id": T.StringType()}
     return cleanse.conform_columns(first, {name: F.expr(value) for name, value in feed.fact.items()}, money).select(*FACT_COLUMNS)
 

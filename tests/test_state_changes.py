@@ -226,6 +226,9 @@ def test_a_described_feed_is_typed_judged_and_mapped(spark):
     accepted = sales_feed.accept(feed, joined, parts, "p_partkey").collect()
     assert {(r["sale_id"], r["quantity"], str(r["unit_price"]), str(r["total_amount"]), str(r["sale_date"]), r["region"]) for r in accepted} == {
         ("1-1-7-1", 2, "3.47", "5.03", "2025-01-02", "ASIA"), ("1-2-7-1", 3, "0.03", "0.10", "2025-01-02", "ASIA")}
+    repeated = retail.repeated_ids(joined, "sale_id")  # given these, other rows are not grouped
+    assert [r["sale_id"] for r in repeated.collect()] == ["1-1-7-1"]
+    assert sorted(sales_feed.accept(feed, joined, parts, "p_partkey", repeated).collect()) == sorted(accepted)
     rejected = sorted((r["record_id"], *r["reasons"]) for r in sales_feed.reject(feed, joined, parts, "p_partkey").collect())
     assert rejected == [("1-1-7-1", "duplicate"), ("1-1-7-1", "duplicate"), ("1-3-8-1", "orphan_product"), ("1-4-7-1", "bad_quantity"), ("1-5-7-1", "missing_total"),
                         ("1-6-7-1", "negative_total"), ("1-7-7", "missing_l_suppkey", "bad_quantity"), ("2-1-7-1", "missing_region")]
