@@ -8,7 +8,8 @@ Layout below a state folder:
 * ``base/snapshot=<id>/sale_date=<d>`` -- the fact as folded by ``compact``;
 * ``snapshots/``  -- one row per compaction: the deliveries folded in, and the folder in which
   each sale date stands;
-* ``keys/``       -- short lists of keys that come more than once, made while loads are applied and merged;
+* ``keys/``       -- short lists of keys that come more than once, made while loads are
+  applied and merged, and the order records of each delivery;
 * ``mart/sale_date=<d>`` -- the daily mart maintained from the fact.
 
 For every key the fact holds the row of the latest load that has one.  This equals applying the
@@ -48,15 +49,16 @@ SNAPSHOT_SCHEMA = ("number long, loads array<struct<load_date:date,delivery:stri
                    "dates array<struct<sale_date:date,snapshot:string>>")
 
 
-def load_increment(sources: RetailSources, lines: DataFrame | None = None, orders: DataFrame | None = None) -> DataFrame:
+def load_increment(sources: RetailSources, records: DataFrame | None = None, lines: DataFrame | None = None,
+                   orders: DataFrame | None = None) -> DataFrame:
     """Cleansed, conformed rows of every load in ``sources``, one per key within each load.
 
     Row rules, orphan lookups (against the whole master tables) and the
     region rule are those of the full build; only the survivor choice is made
-    per load.  ``lines`` and ``orders`` may list the ids that come more than once,
+    per load.  ``records`` may hold the order records of the pages, and ``lines`` and ``orders`` may list the ids that come more than once,
     so that all other sales stay in their tasks.
     """
-    api = flatten_order_pages(sources.order_api_pages)
+    api = flatten_order_pages(sources.order_api_pages) if records is None else records
     store = retail.cleanse_store_sales(sources.store_pos_lines, sources.store_directory,
                                        per_load=True, repeated=lines)
     online = retail.cleanse_online_sales(sources.web_orders, api, sources.product_master,
@@ -121,7 +123,7 @@ class IncrementalFact:
             return self.spark.read.schema(schema).parquet(path) if self._exists(path) else self.spark.createDataFrame([], schema)
 
     def _stored(self, keys: DataFrame) -> DataFrame:
-        """``keys`` as a stored table, whose size Spark knows when it plans a join with them."""
+        """``keys`` (or the order records of a load) as a stored table, whose size Spark knows when it plans a join with them."""
         path = f"{self.keys_path}/{uuid.uuid4().hex}"
         keys.write.parquet(path)
         return self.spark.read.schema(keys.schema).parquet(path)
@@ -234,10 +236,10 @@ class IncrementalFact:
         if not loads:
             return
         batch = sources.only_loads(loads)
-        ids = {"transaction_id": batch.store_pos_lines,
-               "order_id": retail.order_ids(batch.web_orders, flatten_order_pages(batch.order_api_pages))}
+        records = self._stored(flatten_order_pages(batch.order_api_pages))  # parsed once, read several times
+        ids = {"transaction_id": batch.store_pos_lines, "order_id": retail.order_ids(batch.web_orders, records)}
         repeated = [store_short_list(retail.repeated_ids(rows, key), f"{self.keys_path}/{uuid.uuid4().hex}") for key, rows in ids.items()]
-        delivery = self.stage(load_increment(batch, *repeated))
+        delivery = self.stage(load_increment(batch, records, *repeated))
         if refresh_mart:
             before = self.deliveries()
             self._refresh_mart(sources, before, before | dict.fromkeys(loads, delivery))

@@ -68,16 +68,20 @@ def run_concurrently(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
 
 
 def stored_model(sources: RetailSources, root: str) -> SalesModel:
-    """The model of one run with the ids that come more than once stored.
+    """The model of one run with its order records, and the ids that come more than once, stored.
 
-    They are few, and all other sales are then cleansed without being moved between tasks.
+    These ids are few, and all other sales are then cleansed without being moved between tasks.
+    The records are read several times, but their pages are parsed once.
     """
     model = SalesModel(sources)
+    records = overwrite_table(model.api_records, _path(root, "silver", "_order_records"))
+    model.api_records = sources.order_api_pages.sparkSession.read.schema(model.api_records.schema).parquet(records)
     ids = {"store": (sources.store_pos_lines, "transaction_id"),
            "online": (retail.order_ids(sources.web_orders, model.api_records), "order_id")}
-    lines, orders = [store_short_list(retail.repeated_ids(rows, key), _path(root, "silver", f"_repeated_{name}_ids"))
-                     for name, (rows, key) in ids.items()]
-    return SalesModel(sources, lines, orders)
+    model.repeated_lines, model.repeated_orders = [
+        store_short_list(retail.repeated_ids(rows, key), _path(root, "silver", f"_repeated_{name}_ids"))
+        for name, (rows, key) in ids.items()]
+    return model
 
 
 def write_silver(model: SalesModel, root: str) -> dict[str, str]:
